@@ -56,3 +56,29 @@ def checkpoint(df, eager: bool = True):
     """Reliable checkpoint of ``df`` in the shared folder (never a local one)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """Hadoop ``FileSystem`` and ``Path`` for ``path``, so that any cluster filesystem works."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its filesystem."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder``; empty when it does not exist."""
+    fs, hpath = _hadoop_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]

@@ -49,9 +49,14 @@ def stats_lines_from_pairs(enriched: DataFrame) -> DataFrame:
     )
 
 
+def scored_line() -> Column:
+    """``w1 w2 w3<TAB>p`` with p in Java double notation."""
+    return F.concat(trigram_text(), F.lit("\t"), java_double_string(F.col("probability")))
+
+
 def scored_lines(scored: DataFrame) -> DataFrame:
     """``line`` per trigram: ``w1 w2 w3<TAB>p`` with p in Java double notation."""
-    return scored.select(F.concat(trigram_text(), F.lit("\t"), java_double_string(F.col("probability"))).alias("line"))
+    return scored.select(scored_line().alias("line"))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -70,10 +75,7 @@ def write_single_file(lines: DataFrame, order: Sequence[Column], path: str) -> N
 
 def model_lines_in_order(model: DataFrame) -> DataFrame:
     """Model rows with their text line, keeping the order columns."""
-    return model.select(
-        "w1", "w2", "w3", "probability",
-        F.concat(trigram_text(), F.lit("\t"), java_double_string(F.col("probability"))).alias("line"),
-    )
+    return model.select("w1", "w2", "w3", "probability", scored_line().alias("line"))
 
 
 def write_model_text(model: DataFrame, path: str) -> None:
