@@ -9,7 +9,9 @@ field, while leading whitespace gives an empty first field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The six ASCII whitespace characters that separate fields: space, tab, LF, VT, FF, CR.
@@ -27,6 +29,24 @@ def split_fields(line: Column) -> Column:
     return F.split(F.regexp_replace(line, _TRAILING_WHITESPACE, ""), _WHITESPACE_RUN)
 
 
+def rows_from_fields(
+    lines: DataFrame,
+    line: Column,
+    build: Callable[[Column], Column],
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Rows ``(*keep, <fields of build's struct>)`` for lines whose struct has ``keep_row`` true.
+
+    ``build`` maps the split fields of one line to a struct with a boolean ``keep_row``
+    field. The split is bound once through a higher-order function and the rows are
+    filtered inside a generator, so neither the optimizer nor the filter can copy the
+    split into every place that reads a field.
+    """
+    built = F.transform(F.array(split_fields(line)), build)
+    kept = F.filter(built, lambda row: row["keep_row"])
+    return lines.select(*keep, F.inline(kept)).drop("keep_row")
+
+
 def field(fields: Column, index: int) -> Column:
     """Field ``index`` (0-based) of a split line, null when the line is shorter."""
     return F.get(fields, index)

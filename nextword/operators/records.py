@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextword.functions.alphabets import HEBREW, in_alphabet, long_enough
-from nextword.functions.text import field, is_readable_count, lenient_count, split_fields
+from nextword.functions.text import field, is_readable_count, lenient_count, rows_from_fields, split_fields
 
 WORDS = ("w1", "w2", "w3")
 MIN_FIELDS = 5  # three words, the year and the count
@@ -30,20 +30,26 @@ def filter_well_formed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(F.size(_fields(F.col(line_col))) >= MIN_FIELDS)
 
 
+def _words_and_count(fields: Column, keep_row: Column) -> Column:
+    return F.struct(
+        field(fields, 0).alias("w1"),
+        field(fields, 1).alias("w2"),
+        field(fields, 2).alias("w3"),
+        field(fields, 4).alias("count_text"),
+        keep_row.alias("keep_row"),
+    )
+
+
 def extract_records(lines: DataFrame, keep=("record_id",), line_col: str = "line") -> DataFrame:
     """Well-formed lines projected to ``(*keep, w1, w2, w3, occurrences)``.
 
     Words are fields 0-2 as stored. The count is field 4: a sign and ASCII digits within
     64 bits, or 0 when it cannot be read (the record stays). Nothing is validated here.
     """
-    parsed = with_fields(lines, line_col).where(F.size("_fields") >= MIN_FIELDS)
-    return parsed.select(
-        *keep,
-        field(F.col("_fields"), 0).alias("w1"),
-        field(F.col("_fields"), 1).alias("w2"),
-        field(F.col("_fields"), 2).alias("w3"),
-        lenient_count(field(F.col("_fields"), 4)).alias("occurrences"),
+    rows = rows_from_fields(
+        lines, F.col(line_col), lambda f: _words_and_count(f, F.size(f) >= MIN_FIELDS), keep=list(keep)
     )
+    return rows.select(*keep, "w1", "w2", "w3", lenient_count(F.col("count_text")).alias("occurrences"))
 
 
 def all_words(rule) -> Column:
@@ -75,7 +81,13 @@ def clean_records(
 ) -> DataFrame:
     """Valid trigram records ``(*keep, w1, w2, w3, occurrences)``; exact repeats stay."""
     keep = [c for c in keep if c in lines.columns]
-    return extract_records(lines, keep, line_col).where(valid_words(alphabet, min_length))
+
+    def valid(fields: Column) -> Column:
+        words = [in_alphabet(field(fields, i), alphabet, min_length) for i in range(3)]
+        return _words_and_count(fields, (F.size(fields) >= MIN_FIELDS) & words[0] & words[1] & words[2])
+
+    rows = rows_from_fields(lines, F.col(line_col), valid, keep=keep)
+    return rows.select(*keep, "w1", "w2", "w3", lenient_count(F.col("count_text")).alias("occurrences"))
 
 
 def fold_of(key: Column) -> Column:
@@ -122,12 +134,11 @@ def classify_lines(
 
 def unreadable_counts(lines: DataFrame, alphabet: str = HEBREW, min_length: int = 2) -> DataFrame:
     """Valid records whose count field cannot be read: ``(record_id, shard_id, count_text)``."""
-    parsed = with_fields(lines)
-    words = [field(F.col("_fields"), i) for i in range(3)]
-    valid = (F.size("_fields") >= MIN_FIELDS) & in_alphabet(words[0], alphabet, min_length) & in_alphabet(
-        words[1], alphabet, min_length
-    ) & in_alphabet(words[2], alphabet, min_length)
-    count_text = field(F.col("_fields"), 4)
-    return parsed.where(valid & ~is_readable_count(count_text)).select(
-        "record_id", "shard_id", count_text.alias("count_text")
-    )
+
+    def valid_unreadable(fields: Column) -> Column:
+        words = [in_alphabet(field(fields, i), alphabet, min_length) for i in range(3)]
+        ok = (F.size(fields) >= MIN_FIELDS) & words[0] & words[1] & words[2]
+        return _words_and_count(fields, ok & ~is_readable_count(field(fields, 4)))
+
+    rows = rows_from_fields(lines, F.col("line"), valid_unreadable, keep=["record_id", "shard_id"])
+    return rows.select("record_id", "shard_id", "count_text")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.functions.numbers import java_double_string
-from nextword.functions.text import field, split_fields, strict_double, strict_long
+from nextword.functions.text import field, rows_from_fields, split_fields, strict_double, strict_long
 
 MIN_FIELDS = {"step1": 5, "step2": 5, "step3": 4}
 
@@ -91,20 +91,26 @@ def parse_stage_lines(lines: DataFrame, stage: str, keep: Sequence[str] = (), li
     step1 gives ``(*keep, w1, w2, w3, r0, r1)``, step2 ``(*keep, w1, w2, w3, n_r, t_r)``
     and step3 ``(*keep, w1, w2, w3, probability)``.
     """
-    parsed = lines.select(*keep, split_fields(F.col(line_col)).alias("_fields"))
-    kept = parsed.where(F.size("_fields") >= MIN_FIELDS[stage])
-    words = [field(F.col("_fields"), i).alias(f"w{i + 1}") for i in range(3)]
+    if stage not in MIN_FIELDS:
+        raise ValueError(f"unknown stage {stage!r}")
+
+    def build(fields: Column) -> Column:
+        return F.struct(
+            *[field(fields, i).alias(f"w{i + 1}") for i in range(3)],
+            field(fields, 3).alias("v1"),
+            field(fields, 4).alias("v2"),
+            (F.size(fields) >= MIN_FIELDS[stage]).alias("keep_row"),
+        )
+
+    rows = rows_from_fields(lines, F.col(line_col), build, keep=list(keep))
+    words = ["w1", "w2", "w3"]
     if stage == "step1":
-        values = [strict_long(field(F.col("_fields"), 3), "r0").alias("r0"),
-                  strict_long(field(F.col("_fields"), 4), "r1").alias("r1")]
+        values = [strict_long(F.col("v1"), "r0").alias("r0"), strict_long(F.col("v2"), "r1").alias("r1")]
     elif stage == "step2":
-        values = [strict_long(field(F.col("_fields"), 3), "n_r").alias("n_r"),
-                  strict_long(field(F.col("_fields"), 4), "t_r").alias("t_r")]
-    elif stage == "step3":
-        values = [strict_double(field(F.col("_fields"), 3)).alias("probability")]
+        values = [strict_long(F.col("v1"), "n_r").alias("n_r"), strict_long(F.col("v2"), "t_r").alias("t_r")]
     else:
-        raise ValueError(f"unknown stage {stage!r}")
-    return kept.select(*keep, *words, *values)
+        values = [strict_double(F.col("v1")).alias("probability")]
+    return rows.select(*keep, *words, *values)
 
 
 def short_stage_lines(lines: DataFrame, by: Sequence[str] = ("run_id",), stage_col: str = "stage") -> DataFrame:

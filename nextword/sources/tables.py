@@ -6,5 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    A scan that yields fewer partitions than the cluster has cores (one small file with
+    one row group, say) is spread over the cores, since parsing lines costs far more
+    than moving them. A large table already has enough splits and is left as it is.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
