@@ -62,8 +62,15 @@ def materialized_classes(counts: DataFrame, by: Sequence[str] = ()) -> tuple[Dat
     return fold0, fold1, total_from_classes(classes, by)
 
 
-def enrich_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``counts`` with ``n0, t0, n1, t1`` and ``n_total``."""
+def enrich_counts(counts: DataFrame, by: Sequence[str] = (), materialize: bool = True) -> DataFrame:
+    """``counts`` with ``n0, t0, n1, t1`` and ``n_total``.
+
+    The counts feed both the class table and the join, so unless they are already
+    stored (``materialize=False``) they are checkpointed first: writing them once costs
+    far less than summing all records a second time.
+    """
+    if materialize:
+        counts = checkpoint(counts)
     fold0, fold1, total = materialized_classes(counts, by)
     enriched = with_class_stats(counts, fold0, fold1, by)
     return attach_corpus_total(enriched, total, by)
@@ -110,7 +117,7 @@ def build_model(
 def finish_from_counts(spark: SparkSession, out: str, settings: ModelSettings) -> DataFrame:
     """Stages 2 to 4 from the counts text in ``<out>/step1``."""
     counts = stages.read_stage_text(spark, f"{out}/step1", "step1")
-    enriched = enrich_counts(counts)
+    enriched = enrich_counts(counts, materialize=False)
     stages.write_lines(stages.stats_lines_from_pairs(enriched), f"{out}/step2")
     scored = score_trigrams(pooled_with_total(enriched), settings.estimator)
     stages.write_lines(stages.scored_lines(scored), f"{out}/step3")

@@ -22,17 +22,21 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs, from the session's settings."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and job outputs, from the session's settings.
+
+    ``spark.checkpoint.dir`` wins; else the context's checkpoint folder, if one was set.
+    On a local master with neither, a fresh temporary folder becomes the checkpoint
+    folder of the context.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder that every executor can reach"
             )
-        root = tempfile.mkdtemp(prefix="nextword-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="nextword-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

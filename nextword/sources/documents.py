@@ -12,32 +12,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORD = r"[^ \t\n\f\r]+"
+_SEPARATORS = r"[ \t\n\f\r]+"
 KEY_STRIDE = 1_000_000  # positions per document in the record key
 
 
 def document_words(text: Column) -> Column:
-    """Array of the lower-cased words of ``text``."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    """Array of the lower-cased words of ``text``.
+
+    Splitting on separator runs leaves an empty string only before a leading or after
+    a trailing separator; those are dropped.
+    """
+    return F.filter(F.split(F.lower(text), _SEPARATORS), lambda word: word != "")
 
 
 def documents_to_records(documents: DataFrame) -> DataFrame:
     """``(record_id, w1, w2, w3, occurrences)`` per document and distinct trigram."""
     words = documents.where(F.col("text").isNotNull()).select("doc_id", document_words(F.col("text")).alias("t"))
-    grams = words.where(F.size("t") >= 3).select(
-        "doc_id",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.size("t") - 3),
-                lambda i: F.struct(
-                    i.alias("pos"),
-                    F.element_at("t", i + 1).alias("w1"),
-                    F.element_at("t", i + 2).alias("w2"),
-                    F.element_at("t", i + 3).alias("w3"),
-                ),
-            )
-        ).alias("g"),
-    ).select("doc_id", "g.*")
+    # Word i with words i+1 and i+2; the last two positions lack a third word.
+    following = F.arrays_zip(
+        F.col("t").alias("w1"),
+        F.slice("t", 2, F.size("t")).alias("w2"),
+        F.slice("t", 3, F.size("t")).alias("w3"),
+    )
+    grams = (
+        words.where(F.size("t") >= 3)
+        .select("doc_id", F.posexplode(following).alias("pos", "g"))
+        .select("doc_id", "pos", "g.w1", "g.w2", "g.w3")
+        .where(F.col("w3").isNotNull())
+    )
     grouped = grams.groupBy("doc_id", "w1", "w2", "w3").agg(
         F.count(F.lit(1)).cast("bigint").alias("occurrences"), F.min("pos").alias("first_pos")
     )
