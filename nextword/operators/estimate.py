@@ -70,9 +70,15 @@ def pooled_from_counts(counts: DataFrame, classes_fold0: DataFrame, classes_fold
 
 
 def attach_corpus_total(pooled: DataFrame, total: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``pooled`` with ``n_total``; ``total`` has one row (per group), so it is broadcast."""
+    """``pooled`` with ``n_total``; ``total`` has one row, or one per group of ``by``.
+
+    A single row is broadcast as it is; a per-group table is broadcast after its size is
+    checked.
+    """
     if by:
-        return pooled.join(F.broadcast(total), list(by))
+        from nextword.operators.ordering import broadcast_if_small
+
+        return pooled.join(broadcast_if_small(total), list(by))
     return pooled.crossJoin(F.broadcast(total.select("n_total")))
 
 

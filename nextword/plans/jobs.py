@@ -170,8 +170,8 @@ def pooled_with_corpus_total(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_profile(spark: SparkSession, tables: str) -> DataFrame:
     lines = _lines(spark, tables)
-    counts = count_corpus(lines)
-    scored = score_trigrams(pooled_with_total(enrich_counts(counts)))
+    counts = checkpoint(count_corpus(lines))
+    scored = score_trigrams(pooled_with_total(enrich_counts(counts, materialize=False)))
     return audits.corpus_profile(lines, counts, frequency_classes(counts), scored)
 
 
@@ -348,8 +348,8 @@ def document_openings_predictions(spark: SparkSession, tables: str) -> DataFrame
 
 def document_profile(spark: SparkSession, tables: str) -> DataFrame:
     lines = documents_to_lines(_documents(spark, tables))
-    counts = count_corpus(lines, LATIN_COMPAT)
-    scored = score_trigrams(pooled_with_total(enrich_counts(counts)))
+    counts = checkpoint(count_corpus(lines, LATIN_COMPAT))
+    scored = score_trigrams(pooled_with_total(enrich_counts(counts, materialize=False)))
     return audits.corpus_profile(lines, counts, frequency_classes(counts), scored, LATIN, 2)
 
 

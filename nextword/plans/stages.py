@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.operators.counts import WORDS, frequency_classes, total_from_classes, unpivot_folds
-from nextword.operators.estimate import attach_class_stats, probability
+from nextword.operators.estimate import attach_class_stats, fold_class_columns, probability, with_class_stats
 from nextword.operators.ordering import broadcast_if_small
 from nextword.operators.ranking import model_order, quantize_scores, sort_model
-from nextword.plans.model import ModelSettings, count_corpus, enrich_counts, pooled_with_total
+from nextword.plans.model import ModelSettings, count_corpus, pooled_with_total
 from nextword.session import checkpoint
 from nextword.sources import stages
 
@@ -53,11 +53,15 @@ def stored_counts(runs: DataFrame, stage_lines: DataFrame) -> DataFrame:
     )
 
 
+def run_classes(counts: DataFrame) -> DataFrame:
+    """Checkpointed per-run class table of per-run counts, broadcast when small."""
+    return broadcast_if_small(checkpoint(frequency_classes(counts, RUN)))
+
+
 def class_stats_from_counts(runs: DataFrame, stage_lines: DataFrame) -> DataFrame:
     """``(run_id, w1, w2, w3, fold, n_r, t_r)`` for every step1 run, each run separately."""
     counts = stored_counts(runs, stage_lines)
-    classes = checkpoint(frequency_classes(counts, RUN))
-    return attach_class_stats(unpivot_folds(counts, RUN), broadcast_if_small(classes), RUN)
+    return attach_class_stats(unpivot_folds(counts, RUN), run_classes(counts), RUN)
 
 
 def write_per_run(lines: DataFrame, path: str) -> None:
@@ -67,7 +71,7 @@ def write_per_run(lines: DataFrame, path: str) -> None:
 
 def run_scores(pooled: DataFrame, runs: DataFrame) -> DataFrame:
     """Scores of ``(run_id, w1, w2, w3, n_sum, t_sum, n_total)`` with each run's own estimator."""
-    with_estimator = pooled.join(F.broadcast(runs.select("run_id", "estimator")), "run_id")
+    with_estimator = pooled.join(broadcast_if_small(runs.select("run_id", "estimator")), "run_id")
     score = F.when(F.col("estimator") == "deleted", probability("deleted")).otherwise(probability("compat"))
     return with_estimator.select(*RUN, *WORDS, score.alias("probability"))
 
@@ -79,18 +83,17 @@ def score_from_stats(runs: DataFrame, stage_lines: DataFrame) -> DataFrame:
         F.sum("n_r").cast("bigint").alias("n_sum"), F.sum("t_r").cast("bigint").alias("t_sum")
     )
     totals = runs_at(runs, "step2").select("run_id", "n_total")
-    return run_scores(pooled.join(F.broadcast(totals), "run_id"), runs)
+    return run_scores(pooled.join(broadcast_if_small(totals), "run_id"), runs)
 
 
-def scores_from_counts(runs: DataFrame, stage_lines: DataFrame) -> DataFrame:
-    """Scores for step1 runs: classes and pooling per run, N from the run or from its counts."""
-    counts = stored_counts(runs, stage_lines)
-    enriched = enrich_counts(counts, RUN).withColumnRenamed("n_total", "counted_total")
+def scores_from_counts(runs: DataFrame, counts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Scores for step1 runs: pooling per run, N from the run or else from its counts."""
+    enriched = with_class_stats(counts, fold_class_columns(classes, 0, RUN), fold_class_columns(classes, 1, RUN), RUN)
+    counted = total_from_classes(classes, RUN).withColumnRenamed("n_total", "counted_total")
     recorded = runs_at(runs, "step1").select("run_id", F.col("n_total").alias("recorded_total"))
-    with_total = enriched.join(F.broadcast(recorded), "run_id").withColumn(
-        "n_total", F.coalesce("recorded_total", "counted_total")
-    )
-    return run_scores(pooled_with_total(with_total, RUN), runs)
+    totals = broadcast_if_small(counted.join(recorded, "run_id").select(
+        "run_id", F.coalesce("recorded_total", "counted_total").alias("n_total")))
+    return run_scores(pooled_with_total(enriched.join(totals, "run_id"), RUN), runs)
 
 
 def stored_scores(runs: DataFrame, stage_lines: DataFrame) -> DataFrame:
@@ -127,11 +130,11 @@ def resume_stopped_runs(spark: SparkSession, runs: DataFrame, stage_lines: DataF
     deterministic and overwritten, so a rerun after a stop gives the same files.
     """
     out = out_dir.rstrip("/")
-    from_counts = checkpoint(scores_from_counts(runs, stage_lines))
-    stats = class_stats_from_counts(runs, stage_lines)
+    counts = checkpoint(stored_counts(runs, stage_lines))
+    classes = run_classes(counts)
+    stats = attach_class_stats(unpivot_folds(counts, RUN), classes, RUN)
     write_per_run(stats.select("run_id", stages.stats_line(F.col("n_r"), F.col("t_r")).alias("line")), f"{out}/step2")
-    from_stats = score_from_stats(runs, stage_lines)
-    scored = from_counts.unionByName(from_stats)
+    scored = checkpoint(scores_from_counts(runs, counts, classes).unionByName(score_from_stats(runs, stage_lines)))
     write_per_run(scored.select("run_id", stages.scored_line().alias("line")), f"{out}/step3")
     every_score = quantize_scores(scored).unionByName(quantize_scores(stored_scores(runs, stage_lines)))
     model = sort_model(every_score, by=RUN, quantized=False)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nextword.operators import audits
 from nextword.operators.counts import frequency_classes
 from nextword.operators.estimate import score_trigrams
-from nextword.operators.ranking import model_order
+from nextword.operators.ranking import model_order, quantize_scores
 from nextword.plans.delivery import merge_counts
 from nextword.plans.model import ModelSettings, count_corpus, enrich_counts, pooled_with_total
 from nextword.session import committed, list_names
@@ -45,11 +45,9 @@ def _empty_figures(spark: SparkSession) -> DataFrame:
 
 
 def score_table(counts: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Quantized (or exact) scores of every trigram of a counts table."""
-    scored = score_trigrams(pooled_with_total(enrich_counts(counts)), settings.estimator)
-    if settings.quantized:
-        scored = scored.withColumn("probability", F.lit(1.0) - (F.lit(1.0) - F.col("probability")))
-    return scored
+    """Quantized (or exact) scores of every trigram of a stored counts table."""
+    scored = score_trigrams(pooled_with_total(enrich_counts(counts, materialize=False)), settings.estimator)
+    return quantize_scores(scored) if settings.quantized else scored
 
 
 class CountsTable:
