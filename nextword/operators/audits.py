@@ -144,3 +144,36 @@ def approx_distinct_trigrams(records: DataFrame, by: str = "release", rsd: float
         F.approx_count_distinct(F.concat_ws(" ", "w1", "w2", "w3"), rsd).cast("double").alias("trigrams_est"),
         F.approx_count_distinct(F.concat_ws(" ", "w1", "w2"), rsd).cast("double").alias("contexts_est"),
     )
+
+
+def top_choice_agreement(counts: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
+    """How often each scoring's best continuation is the most frequent one in the corpus.
+
+    ``models`` maps a name (an estimator) to its scored rows. Per context, the most
+    frequent continuation has the largest ``r0 + r1`` (ties to the smaller w3); the best
+    scored one has the largest score (ties to the smaller w3, missing scores last). The
+    result has one row per name: ``contexts`` and ``agreeing`` contexts. Each side keeps
+    one row per context within every task before it is shuffled.
+    """
+    from pyspark.sql import Window
+
+    by_count = Window.partitionBy("w1", "w2").orderBy((F.col("r0") + F.col("r1")).desc(), F.col("w3"))
+    frequent = (
+        counts.withColumn("_pick", F.row_number().over(by_count))
+        .where(F.col("_pick") == 1)
+        .select("w1", "w2", F.col("w3").alias("frequent_w3"))
+    )
+    by_score = Window.partitionBy("w1", "w2").orderBy(F.col("probability").desc_nulls_last(), F.col("w3"))
+    results = None
+    for name, model in models.items():
+        best = (
+            model.withColumn("_pick", F.row_number().over(by_score))
+            .where(F.col("_pick") == 1)
+            .select("w1", "w2", F.col("w3").alias("best_w3"))
+        )
+        figures = best.join(frequent, ["w1", "w2"]).agg(
+            F.count(F.lit(1)).cast("bigint").alias("contexts"),
+            F.count_if(F.col("best_w3") == F.col("frequent_w3")).cast("bigint").alias("agreeing"),
+        ).select(F.lit(name).alias("estimator"), "contexts", "agreeing")
+        results = figures if results is None else results.unionByName(figures)
+    return results

@@ -175,6 +175,14 @@ def build_profile(spark: SparkSession, tables: str) -> DataFrame:
     return audits.corpus_profile(lines, counts, frequency_classes(counts), scored)
 
 
+def estimator_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """Per estimator, contexts whose best-scored continuation is also the most frequent one."""
+    counts = checkpoint(count_corpus(_lines(spark, tables)))
+    with_total = pooled_with_total(enrich_counts(counts, materialize=False))
+    models = {name: ranking.quantize_scores(score_trigrams(with_total, name)) for name in ("compat", "deleted")}
+    return audits.top_choice_agreement(counts, models)
+
+
 # Scores and ranking ------------------------------------------------------------------
 
 def compat_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -53,3 +53,15 @@ def test_request_stream_answers_each_request_once(spark, small_dir):
                                  f"{root}/checkpoint", max_files_per_trigger=2)
     query.awaitTermination()
     assert _rows(read_answers(spark, f"{root}/answers")) == _rows(serve_requests(model, requests))
+
+
+def test_counts_upsert_applies_each_shard_once(spark, small_dir):
+    from nextword.plans.delivery import upsert_counts
+
+    lines = read_table(spark, small_dir, "trigram_lines")
+    table = work_dir(spark, "upsert") + "/table"
+    first = _rows(upsert_counts(spark, table, lines.where("shard_id = 1000")))
+    again = _rows(upsert_counts(spark, table, lines))
+    rerun = _rows(upsert_counts(spark, table, lines))
+    assert first == _rows(count_corpus(lines.where("shard_id = 1000"), ModelSettings()))
+    assert again == rerun == _rows(count_corpus(lines, ModelSettings()))
