@@ -78,11 +78,36 @@ def model_lines_in_order(model: DataFrame) -> DataFrame:
     return model.select("w1", "w2", "w3", "probability", scored_line().alias("line"))
 
 
-def write_model_text(model: DataFrame, path: str) -> None:
-    """The final model as one file, in model order (w1, w2, probability desc, w3)."""
+def write_model_text(model: DataFrame, path: str, single_file: bool = True) -> None:
+    """The final model in model order (w1, w2, probability desc, w3).
+
+    With ``single_file`` the model is one file, written by one task; otherwise it is
+    written by many tasks as ordered parts (part 0 first), which suits large models.
+    """
     from nextword.operators.ranking import model_order
 
-    write_single_file(model_lines_in_order(model), model_order(), path)
+    lines = model_lines_in_order(model)
+    if single_file:
+        write_single_file(lines, model_order(), path)
+    else:
+        lines.orderBy(*model_order()).select("line").write.mode("overwrite").text(path)
+
+
+def write_stage_text(df: DataFrame, path: str, stage: str) -> None:
+    """Write counts (step1), class statistics (step2) or scores (step3) as stage text.
+
+    step2 takes either ``(w1, w2, w3, n_r, t_r)`` rows, one per trigram and fold, or
+    ``(w1, w2, w3, n0, t0, n1, t1)`` rows, one per trigram.
+    """
+    if stage == "step1":
+        lines = counts_lines(df)
+    elif stage == "step2":
+        lines = stats_lines_from_pairs(df) if "n0" in df.columns else stats_lines(df)
+    elif stage == "step3":
+        lines = scored_lines(df)
+    else:
+        raise ValueError(f"unknown stage {stage!r}")
+    write_lines(lines, path)
 
 
 def parse_stage_lines(lines: DataFrame, stage: str, keep: Sequence[str] = (), line_col: str = "line") -> DataFrame:

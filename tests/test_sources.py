@@ -75,3 +75,30 @@ def test_model_file_is_one_file_in_model_order(spark):
     assert written == [f"{r.w1} {r.w2} {r.w3}\t{r.probability!r}" for r in positioned]
     numbered = numbered_lines(spark, path).orderBy("line_no").collect()
     assert [r.line for r in numbered] == written and [r.line_no for r in numbered] == list(range(1, 301))
+
+
+def test_stage_text_round_trips(spark):
+    from nextword.sources.stages import read_stage_text, write_stage_text
+
+    counts = spark.createDataFrame([("a", "b", "c", 1, 2), ("a", "b", "d", 0, 7)], "w1 string, w2 string, w3 string, r0 bigint, r1 bigint")
+    scored = spark.createDataFrame([("a", "b", "c", 2.6471339734664265e-4), ("a", "b", "d", float("inf"))],
+                                   "w1 string, w2 string, w3 string, probability double")
+    for stage, df in (("step1", counts), ("step3", scored)):
+        path = work_dir(spark, stage)
+        write_stage_text(df, path, stage)
+        assert sorted(map(tuple, read_stage_text(spark, path, stage).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_ordered_parts_concatenate_in_model_order(spark):
+    scored = spark.createDataFrame(
+        [(f"w{i % 11}", "v", f"t{i:03d}", float(i % 4)) for i in range(200)],
+        "w1 string, w2 string, w3 string, probability double",
+    ).repartition(4)
+    path = work_dir(spark, "model-parts")
+    write_model_text(scored, path, single_file=False)
+    written = []
+    for name in sorted(f for f in os.listdir(path) if f.startswith("part-")):
+        with open(f"{path}/{name}", encoding="utf-8") as handle:
+            written += handle.read().splitlines()
+    positioned = sort_model(scored, quantized=False).orderBy("position").collect()
+    assert written == [f"{r.w1} {r.w2} {r.w3}\t{r.probability!r}" for r in positioned]
