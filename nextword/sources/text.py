@@ -15,13 +15,19 @@ _LINE_WITH_END = r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+"
 _LINE_END = r"[\r\n]+\z"
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
     """Scan text files under ``path`` into ``(record_id bigint, line string)``.
 
-    Hadoop's ``TextInputFormat`` gives each line with the byte offset where it starts,
-    and splits large files between tasks. As with SequenceFiles, rows pass through
-    Python workers once.
+    By default Hadoop's ``TextInputFormat`` gives each line with the byte offset where
+    it starts and splits large files between tasks; rows pass through Python workers
+    once. With ``whole_files`` each file is read as one value and split on the JVM,
+    one task per file, which suits many files of moderate size.
     """
+    if whole_files:
+        files = spark.read.text(path, wholetext=True).select(
+            F.input_file_name().alias("file"), F.col("value").alias("body")
+        )
+        return lines_from_bodies(files, key_cols=("file",)).select("record_id", "line")
     rdd = spark.sparkContext.newAPIHadoopFile(
         path,
         "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",

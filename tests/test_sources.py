@@ -41,6 +41,11 @@ def test_text_files_are_read_with_byte_offsets(spark):
     for shard, _ in BODIES:
         rows += [(shard, r.record_id, r.line) for r in read_text_lines(spark, f"{folder}/part-{shard}.txt").collect()]
     assert sorted(rows) == EXPECTED
+    whole = []
+    for shard, _ in BODIES:
+        path = f"{folder}/part-{shard}.txt"
+        whole += [(shard, r.record_id, r.line) for r in read_text_lines(spark, path, whole_files=True).collect()]
+    assert sorted(whole) == EXPECTED
 
 
 def test_sequence_files_keep_64_bit_keys_and_raw_text(spark):
