@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nextword.operators.counts import WORDS
 from nextword.operators.ordering import broadcast_if_small
 from nextword.plans.model import ModelSettings, count_corpus
-from nextword.session import committed, list_names
+from nextword.sources import versions
 
 
 def delivered_by(shards: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -50,20 +50,10 @@ def merge_counts(current: DataFrame, delta: DataFrame) -> DataFrame:
     return both.groupBy(*WORDS).agg(F.sum("r0").cast("bigint").alias("r0"), F.sum("r1").cast("bigint").alias("r1"))
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    found = []
-    for name in list_names(spark, table):
-        if name.startswith("v=") and name[2:].isdigit() and committed(spark, f"{table}/{name}/commit"):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
 def read_counts_table(spark: SparkSession, table: str) -> DataFrame | None:
     """Latest committed counts of the stored table at ``table``; None when there is none."""
-    versions = _versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table.rstrip('/')}/v={versions[-1]}/counts")
+    newest = versions.latest(spark, table)
+    return spark.read.parquet(f"{newest[1]}/counts") if newest else None
 
 
 def upsert_counts(
@@ -75,29 +65,26 @@ def upsert_counts(
 ) -> DataFrame:
     """Add the counts of shards not applied yet to the stored table and return its counts.
 
-    The table keeps numbered versions ``v=<n>``, each with its counts, the ids of the
-    shards applied so far and a commit marker written last; readers take the newest
-    committed version, so a version replaces the last one as one commit. A shard is
+    The table keeps numbered versions (see ``sources.versions``), each with its counts,
+    the ids of the shards applied so far and a commit marker written last; readers take
+    the newest committed version, so a version replaces the last one as one commit. A shard is
     applied once: lines of shards already recorded are left out, so a rerun adds
     nothing. ``seed`` gives the counts of a first version, when there is none yet.
     """
     table = table.rstrip("/")
-    versions = _versions(spark, table)
-    if versions:
-        last = f"{table}/v={versions[-1]}"
-        current = spark.read.parquet(f"{last}/counts")
-        applied = spark.read.parquet(f"{last}/applied")
+    newest = versions.latest(spark, table)
+    if newest:
+        current = spark.read.parquet(f"{newest[1]}/counts")
+        applied = spark.read.parquet(f"{newest[1]}/applied")
     else:
         current = seed if seed is not None else spark.createDataFrame([], "w1 string, w2 string, w3 string, r0 bigint, r1 bigint")
         applied = spark.createDataFrame([], "shard_id bigint")
     fresh = lines.join(broadcast_if_small(applied), "shard_id", "left_anti")
-    if versions and fresh.isEmpty():
+    if newest and fresh.isEmpty():
         return current
-    number = (versions[-1] if versions else 0) + 1
-    target = f"{table}/v={number}"
-    merge_counts(current, count_corpus(fresh, settings)).write.mode("overwrite").parquet(f"{target}/counts")
-    applied.unionByName(fresh.select("shard_id").distinct()).distinct().write.mode("overwrite").parquet(
-        f"{target}/applied"
-    )
-    spark.createDataFrame([(number,)], "version int").write.mode("overwrite").json(f"{target}/commit")
+    number = (newest[0] if newest else 0) + 1
+    target = versions.attempt_dir(table, number)
+    merge_counts(current, count_corpus(fresh, settings)).write.parquet(f"{target}/counts")
+    applied.unionByName(fresh.select("shard_id").distinct()).distinct().write.parquet(f"{target}/applied")
+    versions.commit(spark, target, number)
     return spark.read.parquet(f"{target}/counts")

@@ -116,7 +116,7 @@ def rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "quarantine")
     classify_lines(_lines(spark, tables)).select(
         "record_id", "shard_id", "line", "w1", "w2", "w3", "occurrences", "outcome"
-    ).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    ).write.partitionBy("outcome").parquet(out)
     rejected = spark.read.parquet(out).where(F.col("outcome") != "accepted")
     return rejected.select("record_id", "shard_id", "line", F.col("outcome").alias("reason"))
 

@@ -28,7 +28,7 @@ from nextword.operators.estimate import (
 from nextword.operators.ordering import broadcast_if_small
 from nextword.operators.ranking import quantize_scores
 from nextword.operators.records import assign_folds, clean_records
-from nextword.session import checkpoint
+from nextword.session import checkpoint, committed
 from nextword.sources import stages
 
 
@@ -106,27 +106,34 @@ def build_model(
     """Run the staged build into ``out_dir`` and return the model read from its file.
 
     Writes ``step1`` (counts), ``step2`` (class statistics), ``step3`` (scores) and
-    ``model`` (one ordered file). Each stage starts from the text of the one before, so
-    a failed stage leaves earlier stages usable and nothing later.
+    ``model`` (one ordered file). Each stage starts from the text of the one before. A
+    stage whose folder is already committed (it has Spark's ``_SUCCESS`` marker) is
+    taken as done, so running the same build again after a stop resumes after the last
+    finished stage; a stage folder left without the marker makes the write fail rather
+    than be replaced.
     """
     out = out_dir.rstrip("/")
-    stages.write_lines(stages.counts_lines(count_corpus(lines, settings)), f"{out}/step1")
+    if not committed(spark, f"{out}/step1"):
+        stages.write_lines(stages.counts_lines(count_corpus(lines, settings)), f"{out}/step1")
     return finish_from_counts(spark, out, settings)
 
 
 def finish_from_counts(spark: SparkSession, out: str, settings: ModelSettings) -> DataFrame:
     """Stages 2 to 4 from the counts text in ``<out>/step1``."""
-    counts = stages.read_stage_text(spark, f"{out}/step1", "step1")
-    enriched = enrich_counts(counts, materialize=False)
-    stages.write_lines(stages.stats_lines_from_pairs(enriched), f"{out}/step2")
-    scored = score_trigrams(pooled_with_total(enriched), settings.estimator)
-    stages.write_lines(stages.scored_lines(scored), f"{out}/step3")
+    if not committed(spark, f"{out}/step3"):
+        counts = stages.read_stage_text(spark, f"{out}/step1", "step1")
+        enriched = enrich_counts(counts, materialize=False)
+        if not committed(spark, f"{out}/step2"):
+            stages.write_lines(stages.stats_lines_from_pairs(enriched), f"{out}/step2")
+        scored = score_trigrams(pooled_with_total(enriched), settings.estimator)
+        stages.write_lines(stages.scored_lines(scored), f"{out}/step3")
     return finish_from_scores(spark, out, settings.quantized)
 
 
 def finish_from_scores(spark: SparkSession, out: str, quantized: bool = True) -> DataFrame:
     """Stage 4 from the scores text in ``<out>/step3``: one ordered model file."""
-    scored = stages.read_stage_text(spark, f"{out}/step3", "step3")
-    model = quantize_scores(scored) if quantized else scored
-    stages.write_model_text(model, f"{out}/model")
+    if not committed(spark, f"{out}/model"):
+        scored = stages.read_stage_text(spark, f"{out}/step3", "step3")
+        model = quantize_scores(scored) if quantized else scored
+        stages.write_model_text(model, f"{out}/model")
     return stages.read_stage_text(spark, f"{out}/model", "step3")

@@ -29,7 +29,7 @@ def count_and_split_corpus(spark: SparkSession, lines: DataFrame, out_dir: str,
     stages.write_lines(stages.counts_lines(count_corpus(lines, settings)), f"{out}/step1")
     counts = stages.read_stage_text(spark, f"{out}/step1", "step1")
     total = counts.agg(F.coalesce(F.sum(F.col("r0") + F.col("r1")), F.lit(0)).cast("bigint").alias("n_total"))
-    total.select(F.col("n_total").cast("string").alias("line")).coalesce(1).write.mode("overwrite").text(f"{out}/n_total")
+    total.select(F.col("n_total").cast("string").alias("line")).coalesce(1).write.text(f"{out}/n_total")
     n_total = spark.read.text(f"{out}/n_total").select(F.col("value").cast("bigint").alias("n_total"))
     return counts.crossJoin(F.broadcast(n_total))
 
@@ -66,7 +66,7 @@ def class_stats_from_counts(runs: DataFrame, stage_lines: DataFrame) -> DataFram
 
 def write_per_run(lines: DataFrame, path: str) -> None:
     """Write ``(run_id, line)`` as text partitioned by run: ``<path>/run_id=<id>/``."""
-    lines.select("run_id", "line").write.mode("overwrite").partitionBy("run_id").text(path)
+    lines.select("run_id", "line").write.partitionBy("run_id").text(path)
 
 
 def run_scores(pooled: DataFrame, runs: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def write_models_per_run(model: DataFrame, path: str) -> None:
         .repartition("run_id")
         .sortWithinPartitions("run_id", *model_order())
     )
-    ordered.select("run_id", "line").write.mode("overwrite").partitionBy("run_id").text(path)
+    ordered.select("run_id", "line").write.partitionBy("run_id").text(path)
 
 
 def sort_scored(spark: SparkSession, runs: DataFrame, stage_lines: DataFrame, out_dir: str) -> DataFrame:

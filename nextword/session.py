@@ -8,7 +8,6 @@ which is only safe when the driver and the executors share one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,12 +47,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder path under the shared root for one job's outputs."""
-    root = shared_root(spark)
-    path = f"{root}/jobs/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unused folder path under the shared root for one job's outputs.
+
+    The folder is not created; the first write into it does that.
+    """
+    return f"{shared_root(spark)}/jobs/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(df, eager: bool = True):

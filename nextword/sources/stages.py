@@ -61,7 +61,7 @@ def scored_lines(scored: DataFrame) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a ``line`` column as multi-part text into the folder ``path``."""
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.text(path)
 
 
 def write_single_file(lines: DataFrame, order: Sequence[Column], path: str) -> None:
@@ -70,7 +70,7 @@ def write_single_file(lines: DataFrame, order: Sequence[Column], path: str) -> N
     The rows are range-sorted by many tasks; one task then concatenates the sorted
     partitions in order while writing.
     """
-    lines.orderBy(*order).coalesce(1).select("line").write.mode("overwrite").text(path)
+    lines.orderBy(*order).coalesce(1).select("line").write.text(path)
 
 
 def model_lines_in_order(model: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def write_model_text(model: DataFrame, path: str, single_file: bool = True) -> N
     if single_file:
         write_single_file(lines, model_order(), path)
     else:
-        lines.orderBy(*model_order()).select("line").write.mode("overwrite").text(path)
+        lines.orderBy(*model_order()).select("line").write.text(path)
 
 
 def write_stage_text(df: DataFrame, path: str, stage: str) -> None:

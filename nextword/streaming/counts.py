@@ -1,10 +1,11 @@
 """Per-fold counts, the model and the data audit kept current while record lines arrive.
 
 Record lines are read from a folder as a file stream. Every micro-batch is merged into
-a stored, versioned counts table: version ``v=<epoch>`` holds the counts after that
-batch, the running line figures and, when asked for, the republished model; a commit
-marker is written last. A batch whose version is already committed is skipped, so a
-restart from the stream checkpoint neither loses nor repeats input.
+a stored, versioned counts table (see ``sources.versions``): the version numbered by
+the batch's epoch holds the counts after that batch, the running line figures and,
+when asked for, the republished model; a commit marker is written last. A batch whose
+version is already committed is skipped, so a restart from the stream checkpoint
+neither loses nor repeats input, and nothing is ever deleted.
 
 Classes and scores depend on every count, so republishing the model re-scores the
 whole table after each batch; that is inherent to the estimator.
@@ -22,20 +23,11 @@ from nextword.operators.estimate import score_trigrams
 from nextword.operators.ranking import model_order, quantize_scores
 from nextword.plans.delivery import merge_counts
 from nextword.plans.model import ModelSettings, count_corpus, enrich_counts, pooled_with_total
-from nextword.session import committed, list_names
+from nextword.sources import versions
 
 LINE_FIGURES = ("records_read", "records_well_formed", "records_valid")
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Epochs whose version of the table is complete, oldest first."""
-    versions = []
-    for name in list_names(spark, table):
-        if name.startswith("v=") and name[2:].isdigit() and committed(spark, f"{table}/{name}/commit"):
-            versions.append(int(name[2:]))
-    return sorted(versions)
-
-
 def _empty_counts(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "w1 string, w2 string, w3 string, r0 bigint, r1 bigint")
 
@@ -61,8 +53,8 @@ class CountsTable:
         self.publish_model = publish_model
 
     def latest(self) -> str | None:
-        versions = committed_versions(self.spark, self.path)
-        return f"{self.path}/v={versions[-1]}" if versions else None
+        newest = versions.latest(self.spark, self.path)
+        return newest[1] if newest else None
 
     def counts(self) -> DataFrame:
         latest = self.latest()
@@ -79,20 +71,22 @@ class CountsTable:
         return self.spark.read.parquet(f"{latest}/model")
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """Merge one micro-batch of record lines into a new committed version."""
-        target = f"{self.path}/v={epoch_id}"
-        if committed(self.spark, f"{target}/commit"):
+        """Merge one micro-batch of record lines into a new committed version.
+
+        A batch whose version is already committed (a replay after a restart) is skipped.
+        """
+        done = versions.committed_versions(self.spark, self.path)
+        if any(number == epoch_id for number, _ in done):
             return
-        earlier = [v for v in committed_versions(self.spark, self.path) if v < epoch_id]
+        earlier = [folder for number, folder in done if number < epoch_id]
         if earlier:
-            previous = f"{self.path}/v={earlier[-1]}"
-            counts = self.spark.read.parquet(f"{previous}/counts")
-            figures = self.spark.read.parquet(f"{previous}/figures")
+            counts = self.spark.read.parquet(f"{earlier[-1]}/counts")
+            figures = self.spark.read.parquet(f"{earlier[-1]}/figures")
         else:
             counts, figures = _empty_counts(self.spark), _empty_figures(self.spark)
+        target = versions.attempt_dir(self.path, epoch_id)
         lines = batch.select("record_id", "line")
-        merged = merge_counts(counts, count_corpus(lines, self.settings))
-        merged.write.mode("overwrite").parquet(f"{target}/counts")
+        merge_counts(counts, count_corpus(lines, self.settings)).write.parquet(f"{target}/counts")
         checked = audits.line_checks(lines, self.settings.alphabet, self.settings.min_length).agg(
             F.count(F.lit(1)).alias("records_read"),
             F.count_if("well_formed").alias("records_well_formed"),
@@ -101,13 +95,11 @@ class CountsTable:
         running = figures.unionByName(checked.select(*[F.col(c).cast("bigint") for c in LINE_FIGURES])).agg(
             *[F.sum(c).cast("bigint").alias(c) for c in LINE_FIGURES]
         )
-        running.write.mode("overwrite").parquet(f"{target}/figures")
+        running.write.parquet(f"{target}/figures")
         if self.publish_model:
             stored = self.spark.read.parquet(f"{target}/counts")
-            score_table(stored, self.settings).orderBy(*model_order()).write.mode("overwrite").parquet(
-                f"{target}/model"
-            )
-        self.spark.createDataFrame([(epoch_id,)], "epoch bigint").write.mode("overwrite").json(f"{target}/commit")
+            score_table(stored, self.settings).orderBy(*model_order()).write.parquet(f"{target}/model")
+        versions.commit(self.spark, target, epoch_id)
 
     def profile(self) -> DataFrame:
         """The seven audit figures of the current version."""

@@ -9,8 +9,8 @@ the RocksDB provider, which keeps the keys on disk.
 The model is ranked once before the stream starts. Ranks within a context come from
 a global sort with per-partition offsets, so a context with a huge number of
 continuations is spread over many tasks. Each micro-batch joins only the contexts it
-asks for and only down to its deepest k, and its answers are written to a folder of
-its own, which a replay overwrites.
+asks for and only down to its deepest k; its answers are written as a committed
+version numbered by the epoch, so a replayed batch is recognised and skipped.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nextword.operators.ordering import broadcast_if_small, with_position
+from nextword.sources import versions
 from nextword.operators.ranking import continuation_order
 
 REQUEST_SCHEMA = (
@@ -51,16 +52,19 @@ class AnswerWriter:
         self.results = results.rstrip("/")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        if any(number == epoch_id for number, _ in versions.committed_versions(batch.sparkSession, self.results)):
+            return
         k_max = batch.agg(F.max("k_used")).first()[0]
-        target = f"{self.results}/epoch={epoch_id}"
         if k_max is None:
             return
+        target = versions.attempt_dir(self.results, epoch_id)
         contexts = broadcast_if_small(batch.select("w1", "w2").distinct())
         candidates = self.ranked.where(F.col("rank") <= F.lit(int(k_max))).join(contexts, ["w1", "w2"], "left_semi")
         answers = batch.join(candidates, ["w1", "w2"]).where(F.col("rank") <= F.col("k_used"))
-        answers.select("request_id", "w1", "w2", "k_used", "rank", "w3", "probability").write.mode(
-            "overwrite"
-        ).parquet(target)
+        answers.select("request_id", "w1", "w2", "k_used", "rank", "w3", "probability").write.parquet(
+            f"{target}/answers"
+        )
+        versions.commit(batch.sparkSession, target, epoch_id)
 
 
 def start_request_stream(
@@ -85,8 +89,12 @@ def start_request_stream(
     )
 
 
+ANSWER_SCHEMA = "request_id bigint, w1 string, w2 string, k_used int, rank int, w3 string, probability double"
+
+
 def read_answers(spark: SparkSession, results: str) -> DataFrame:
-    """All answers written so far."""
-    return spark.read.schema(
-        "request_id bigint, w1 string, w2 string, k_used int, rank int, w3 string, probability double, epoch bigint"
-    ).parquet(results).drop("epoch")
+    """All answers of committed micro-batches."""
+    folders = [f"{folder}/answers" for _, folder in versions.committed_versions(spark, results)]
+    if not folders:
+        return spark.createDataFrame([], ANSWER_SCHEMA)
+    return spark.read.schema(ANSWER_SCHEMA).parquet(*folders)

@@ -97,3 +97,16 @@ def test_staged_build_writes_every_stage_and_one_ordered_file(spark, estimator):
         assert lines == [f"{a} {b} {c}\t{p!r}" for a, b, c, p in COMPAT_MODEL]
     with open(next(f"{out}/step2/{f}" for f in os.listdir(f"{out}/step2") if f.startswith("part-"))) as handle:
         assert all(line.endswith(" 0") for line in handle.read().splitlines())
+
+
+def test_rerun_resumes_after_the_last_finished_stage(spark):
+    import os
+
+    out = work_dir(spark, "golden-resume")
+    settings = ModelSettings(alphabet=LETTERS)
+    first = sorted(map(tuple, build_model(spark, lines_df(spark, GOLDEN), out, settings).collect()))
+    stamp = {stage: os.path.getmtime(f"{out}/{stage}/_SUCCESS") for stage in ("step1", "step2", "step3", "model")}
+    # Different input on the rerun shows that finished stages are reused, not recomputed.
+    again = sorted(map(tuple, build_model(spark, lines_df(spark, GOLDEN[:3]), out, settings).collect()))
+    assert first == again
+    assert stamp == {stage: os.path.getmtime(f"{out}/{stage}/_SUCCESS") for stage in stamp}

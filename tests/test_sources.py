@@ -32,7 +32,8 @@ def test_lines_from_bodies_keep_byte_offsets(spark):
 
 
 def test_text_files_are_read_with_byte_offsets(spark):
-    folder = work_dir(spark, "text-files")
+    folder = work_dir(spark, "text-files").removeprefix("file:")
+    os.makedirs(folder)
     for shard, body in BODIES:
         with open(f"{folder}/part-{shard}.txt", "wb") as handle:
             handle.write(body.encode("utf-8"))
