@@ -11,8 +11,9 @@ POSITIVE_INFINITY = float("inf")
 def quantize(probability: Column) -> Column:
     """The stored score ``1 - (1 - p)`` in double arithmetic.
 
-    The original model kept ``1 - p`` as its sort key and wrote 1 minus that value,
-    which rounds small scores to multiples of 2^-53 (and scores below about 1e-17 to 0).
+    Stored models were ordered by the text of ``1 - p`` and written as 1 minus that
+    value, which rounds small scores to multiples of 2^-53 (and scores below about 1e-17
+    to 0); keeping the same arithmetic keeps scores comparable with them.
     """
     return F.lit(1.0) - (F.lit(1.0) - probability)
 

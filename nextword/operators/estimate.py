@@ -3,7 +3,7 @@
 For a trigram g with fold counts r0 and r1:
 
     n_sum = N0[r0] + N1[r1]        t_sum = T0[r0] + T1[r1]
-    compat  p = n_sum / (N * t_sum)   (the original model's ratio)
+    compat  p = n_sum / (N * t_sum)   (the ratio of existing stored models)
     deleted p = t_sum / (N * n_sum)   (textbook held-out estimation)
 """
 

@@ -1,4 +1,4 @@
-"""Stage text files of a model build, in the layouts the original jobs wrote.
+"""Stage text files of a model build, in the layouts that stored runs use.
 
     step1  counts   ``w1 w2 w3<TAB>r0 r1``
     step2  stats    ``w1 w2 w3<TAB>n_r t_r 0``, two lines per trigram (the fold is not written)

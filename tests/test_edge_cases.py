@@ -1,4 +1,7 @@
-"""Edge cases of parsing, validity, folds, scoring and quantizing."""
+"""Edge cases of parsing, validity, folds, scoring and quantizing.
+
+All records here are made up for the tests, many of them malformed on purpose.
+"""
 
 from __future__ import annotations
 

@@ -13,6 +13,7 @@ from nextword.operators.ranking import model_order
 from nextword.plans.model import ModelSettings, build_model, count_corpus, model_frame
 from nextword.session import work_dir
 
+# Made-up records for the test; lines 8 to 11 are malformed or invalid on purpose.
 GOLDEN = [
     (0, "aa bb cc\t1990\t2\t1\t1"),
     (1, "aa bb cc\t1991\t3\t1\t1"),

@@ -12,6 +12,7 @@ from nextword.sources.sequence import read_sequence_lines, write_sequence_lines
 from nextword.sources.stages import write_model_text
 from nextword.sources.text import lines_from_bodies, numbered_lines, read_text_lines
 
+# Made-up file bodies for the test, with every kind of line ending.
 BODIES = [
     (1, "a\r\nbb\rccc\n\nd"),      # CR LF, CR, LF, an empty line, no final terminator
     (2, "אב גד\n\n"),              # two-byte letters; nothing follows the final terminator
