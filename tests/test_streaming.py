@@ -16,30 +16,43 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _run(spark, source, table, checkpoint):
+    for query in start_counts_stream(spark, source, table, checkpoint, 1, with_figures=True):
+        query.awaitTermination()
+
+
 def test_counts_stream_survives_a_restart(spark, small_dir):
+    from nextword.operators import audits
+
     lines = read_table(spark, small_dir, "trigram_lines")
     root = work_dir(spark, "stream-test")
     source = f"{root}/landing"
     halves = lines.withColumn("half", (F.col("record_id") % 2).cast("int"))
-    halves.where("half = 0").drop("half").repartition(2).write.parquet(f"{source}/a")
-    table = CountsTable(spark, f"{root}/table", ModelSettings(), publish_model=True)
-    start_counts_stream(spark, f"{source}/a", table, f"{root}/checkpoint", 1).awaitTermination()
+    halves.where("half = 0").drop("half").repartition(3).write.parquet(source)
+    table = CountsTable(spark, f"{root}/table", ModelSettings(), publish_model=True, snapshot_every=2)
+    _run(spark, source, table, f"{root}/checkpoint")
     first = _rows(table.counts())
     # The second half arrives in the same folder after a stop; the stream resumes there.
-    halves.where("half = 1").drop("half").repartition(2).write.mode("append").parquet(f"{source}/a")
-    start_counts_stream(spark, f"{source}/a", table, f"{root}/checkpoint", 1).awaitTermination()
-    start_counts_stream(spark, f"{source}/a", table, f"{root}/checkpoint", 1).awaitTermination()
+    halves.where("half = 1").drop("half").repartition(3).write.mode("append").parquet(source)
+    _run(spark, source, table, f"{root}/checkpoint")
+    _run(spark, source, table, f"{root}/checkpoint")
     assert _rows(table.counts()) == _rows(count_corpus(lines, ModelSettings()))
     assert _rows(table.model()) == _rows(model_frame(lines, ModelSettings()))
     assert first != _rows(table.counts())
+    counts = count_corpus(lines, ModelSettings())
+    scored = model_frame(lines, ModelSettings())
+    from nextword.operators.counts import frequency_classes
+    want = audits.corpus_profile(lines, counts, frequency_classes(counts), scored)
+    assert _rows(table.profile()) == _rows(want)
 
 
-def test_replayed_batch_is_not_applied_twice(spark, small_dir):
+def test_replayed_epoch_is_not_applied_twice(spark, small_dir):
     lines = read_table(spark, small_dir, "trigram_lines")
+    counts = count_corpus(lines, ModelSettings())
     table = CountsTable(spark, work_dir(spark, "replay") + "/table", ModelSettings())
-    table.apply_batch(lines, 0)
-    table.apply_batch(lines, 0)
-    assert _rows(table.counts()) == _rows(count_corpus(lines, ModelSettings()))
+    table.apply_changes(counts, 1)
+    table.apply_changes(counts.limit(3).withColumn("r0", F.lit(999).cast("bigint")), 1)
+    assert _rows(table.counts()) == _rows(counts)
 
 
 def test_request_stream_answers_each_request_once(spark, small_dir):
