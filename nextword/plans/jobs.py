@@ -183,6 +183,18 @@ def estimator_agreement(spark: SparkSession, tables: str) -> DataFrame:
     return audits.top_choice_agreement(counts, models)
 
 
+def held_out_hit_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Top-5 hit rate on held-out records of models built from the other records."""
+    from nextword.operators.evaluation import held_out_hit_rates
+
+    return held_out_hit_rates(
+        _lines(spark, tables),
+        build=lambda training, estimator: model_frame(training, ModelSettings(estimator=estimator)),
+        clean=lambda held_out: clean_records(held_out, keep=("record_id",)),
+        k=TOP_K,
+    )
+
+
 # Scores and ranking ------------------------------------------------------------------
 
 def compat_scores(spark: SparkSession, tables: str) -> DataFrame:
