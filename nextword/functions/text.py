@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 # The six ASCII whitespace characters that separate fields: space, tab, LF, VT, FF, CR.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 
-_TRAILING_WHITESPACE = WHITESPACE_CLASS + r"+\z"
+# The same six characters, for trimming without a regular expression.
+_WHITESPACE_CHARS = " \t\n\x0b\f\r"
 _WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 
 # An optional sign and ASCII digits; the value must also fit in 64 bits.
@@ -25,8 +26,12 @@ _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """Array of whitespace-separated fields of ``line`` after trailing whitespace is dropped."""
-    return F.split(F.regexp_replace(line, _TRAILING_WHITESPACE, ""), _WHITESPACE_RUN)
+    """Array of whitespace-separated fields of ``line`` after trailing whitespace is dropped.
+
+    Trailing whitespace is trimmed as a set of characters, which is cheaper than a
+    regular expression; only the split itself needs one.
+    """
+    return F.split(F.rtrim(line, F.lit(_WHITESPACE_CHARS)), _WHITESPACE_RUN)
 
 
 def rows_from_fields(

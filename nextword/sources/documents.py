@@ -27,7 +27,16 @@ def document_words(text: Column) -> Column:
 
 def documents_to_records(documents: DataFrame) -> DataFrame:
     """``(record_id, w1, w2, w3, occurrences)`` per document and distinct trigram."""
-    words = documents.where(F.col("text").isNotNull()).select("doc_id", document_words(F.col("text")).alias("t"))
+    # Hash-partitioning the documents by id moves their text once; a document's trigrams
+    # are then born in the task that groups them, so grouping by (doc_id, trigram) needs
+    # no second shuffle of the far larger exploded rows. One document is one row, so no
+    # task holds more than whole documents.
+    words = (
+        documents.where(F.col("text").isNotNull())
+        .select("doc_id", "text")
+        .repartition("doc_id")
+        .select("doc_id", document_words(F.col("text")).alias("t"))
+    )
     # Word i with words i+1 and i+2; the last two positions lack a third word.
     following = F.arrays_zip(
         F.col("t").alias("w1"),
