@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from nextword.operators.counts import frequency_classes
 from nextword.operators.estimate import attach_class_stats

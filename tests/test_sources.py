@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from nextword.operators.ranking import sort_model
 from nextword.session import work_dir
