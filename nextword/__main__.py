@@ -37,6 +37,7 @@ def _lines(spark: SparkSession, path: str, kind: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the command and print the number of model rows."""
     parser = argparse.ArgumentParser(prog="nextword", description=__doc__.split("\n\n")[0])
     commands = parser.add_subparsers(dest="command", required=True)
     build = commands.add_parser("build", help="staged model build")

@@ -80,30 +80,37 @@ def _requests(spark: SparkSession, tables: str) -> DataFrame:
 # Record cleaning ---------------------------------------------------------------------
 
 def well_formed_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Record lines with at least five fields, unchanged and with repeats."""
     return filter_well_formed(_lines(spark, tables)).select("record_id", "shard_id", "line")
 
 
 def extracted_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Well-formed lines as three words and a count (0 when unreadable), not yet validated."""
     return extract_records(_lines(spark, tables))
 
 
 def hebrew_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Extracted records whose three words are wholly Hebrew letters."""
     return filter_alphabet(extract_records(_lines(spark, tables)), HEBREW)
 
 
 def latin_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Extracted records whose three words are wholly lower-case Latin letters."""
     return filter_alphabet(extract_records(_lines(spark, tables)), LATIN)
 
 
 def long_word_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Extracted records whose three words have at least two code points."""
     return filter_word_length(extract_records(_lines(spark, tables)), 2)
 
 
 def valid_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid Hebrew records: well formed, in the alphabet, words of two or more letters."""
     return clean_records(_lines(spark, tables))
 
 
 def folded_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid records with their fold, the parity of the record key."""
     return assign_folds(clean_records(_lines(spark, tables), keep=("record_id",)))
 
 
@@ -122,53 +129,65 @@ def rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unreadable_count_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid records whose count field cannot be read and so counts as 0."""
     return unreadable_counts(_lines(spark, tables))
 
 
 def repeated_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Record keys held by more than one row, with copies, distinct lines and shards."""
     return audits.repeated_record_audit(_lines(spark, tables))
 
 
 # Counts and classes --------------------------------------------------------------------
 
 def per_fold_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of every valid trigram in fold 0 and fold 1."""
     return _counts(spark, tables)
 
 
 def total_occurrences(spark: SparkSession, tables: str) -> DataFrame:
+    """N: all occurrences of valid trigrams over both folds."""
     return corpus_total(_counts(spark, tables))
 
 
 def fold_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Two rows per trigram, one per fold, with its count there and in the other fold."""
     return unpivot_folds(_counts(spark, tables))
 
 
 def class_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """N_r: how many trigrams occur exactly r times in each fold."""
     return count_of_counts(unpivot_folds(_counts(spark, tables)))
 
 
 def class_held_out_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """T_r: the other fold's occurrences of the trigrams with count r."""
     return held_out_totals(unpivot_folds(_counts(spark, tables)))
 
 
 def class_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The class table (fold, r, n_r, t_r)."""
     return frequency_classes(_counts(spark, tables))
 
 
 def trigram_class_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Each trigram and fold with the statistics of its class."""
     counts = _counts(spark, tables)
     return attach_class_stats(unpivot_folds(counts), _classes(counts))
 
 
 def pooled_class_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Each trigram's class statistics added over both folds."""
     return _with_total(spark, tables).drop("n_total")
 
 
 def pooled_with_corpus_total(spark: SparkSession, tables: str) -> DataFrame:
+    """Pooled statistics with N on every row, ready for scoring."""
     return _with_total(spark, tables)
 
 
 def build_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """The seven audit figures of a Hebrew model build."""
     lines = _lines(spark, tables)
     counts = checkpoint(count_corpus(lines))
     scored = score_trigrams(pooled_with_total(enrich_counts(counts, materialize=False)))
@@ -198,45 +217,55 @@ def held_out_hit_rate(spark: SparkSession, tables: str) -> DataFrame:
 # Scores and ranking ------------------------------------------------------------------
 
 def compat_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Scores of the stored models' ratio, n_sum / (N * t_sum), not quantized."""
     return score_trigrams(_with_total(spark, tables), "compat")
 
 
 def deleted_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out (deleted) estimation scores, t_sum / (N * n_sum), not quantized."""
     return score_trigrams(_with_total(spark, tables), "deleted")
 
 
 def sorted_model(spark: SparkSession, tables: str) -> DataFrame:
+    """The final model: quantized scores in model order with 1-based positions."""
     return ranking.sort_model(compat_scores(spark, tables))
 
 
 def sorted_model_exact(spark: SparkSession, tables: str) -> DataFrame:
+    """The model order with exact scores."""
     return ranking.sort_model(compat_scores(spark, tables), quantized=False)
 
 
 def best_continuations(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best third words of every context (stored models' ratio)."""
     return ranking.top_continuations(model_frame(_lines(spark, tables), HEBREW_COMPAT), TOP_K)
 
 
 def best_continuations_deleted(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best third words of every context (held-out estimation)."""
     return ranking.top_continuations(model_frame(_lines(spark, tables), HEBREW_DELETED), TOP_K)
 
 
 def requested_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Ranked next words for each distinct context in the request log."""
     model = model_frame(_lines(spark, tables), HEBREW_COMPAT)
     return ranking.predict_next(model, ranking.requested_contexts(_requests(spark, tables)), TOP_K)
 
 
 def requested_predictions_deleted(spark: SparkSession, tables: str) -> DataFrame:
+    """Ranked next words for the requested contexts under held-out estimation."""
     model = model_frame(_lines(spark, tables), HEBREW_DELETED)
     return ranking.predict_next(model, ranking.requested_contexts(_requests(spark, tables)), TOP_K)
 
 
 def served_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Every logged request answered once with its k best continuations."""
     model = model_frame(_lines(spark, tables), HEBREW_COMPAT)
     return ranking.serve_requests(model, _requests(spark, tables), TOP_K)
 
 
 def requested_context_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per requested context: how often it was asked and how many continuations exist."""
     model = model_frame(_lines(spark, tables), HEBREW_COMPAT)
     return ranking.context_coverage(model, _requests(spark, tables))
 
@@ -256,10 +285,12 @@ def stored_counts_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stored_stats_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed class-statistics (step2) lines of every run."""
     return stages.parse_stage_lines(_stage_lines(spark, tables, "step2"), "step2", keep=["run_id"])
 
 
 def stored_scores_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed score (step3) lines of every run."""
     return stages.parse_stage_lines(_stage_lines(spark, tables, "step3"), "step3", keep=["run_id"])
 
 
@@ -270,18 +301,22 @@ def _written_back(spark: SparkSession, lines: DataFrame, label: str) -> DataFram
 
 
 def counts_text_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """The counts written as step1 text and read back."""
     return _written_back(spark, stages.counts_lines(_counts(spark, tables)), "step1")
 
 
 def stats_text_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """The class statistics written as step2 text, two lines per trigram, read back."""
     return _written_back(spark, stages.stats_lines_from_pairs(enrich_counts(_counts(spark, tables))), "step2")
 
 
 def scores_text_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """The scores written as step3 text in Java double notation and read back."""
     return _written_back(spark, stages.scored_lines(compat_scores(spark, tables)), "step3")
 
 
 def model_file_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The model written as one ordered file, read back with line numbers."""
     path = work_dir(spark, "model")
     stages.write_model_text(model_frame(_lines(spark, tables), HEBREW_COMPAT), path)
     return numbered_lines(spark, path)
@@ -290,23 +325,28 @@ def model_file_lines(spark: SparkSession, tables: str) -> DataFrame:
 # Whole builds --------------------------------------------------------------------------
 
 def latin_model(spark: SparkSession, tables: str) -> DataFrame:
+    """The staged build with the Latin alphabet as the word rule."""
     return build_model(spark, _lines(spark, tables), work_dir(spark, "latin-model"), LATIN_COMPAT)
 
 
 def text_shard_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of the stored text shards keyed by their byte offsets."""
     return _text_lines(spark, tables)
 
 
 def text_shard_model(spark: SparkSession, tables: str) -> DataFrame:
+    """A model over the stored text shards, folds by line offset parity."""
     return build_model(spark, _text_lines(spark, tables), work_dir(spark, "text-model"), HEBREW_COMPAT)
 
 
 def all_shards_model(spark: SparkSession, tables: str) -> DataFrame:
+    """A model over SequenceFile records and text-shard lines as one corpus."""
     lines = delivery.all_shard_lines(_lines(spark, tables), _text_lines(spark, tables))
     return model_frame(lines, HEBREW_COMPAT)
 
 
 def counts_and_total(spark: SparkSession, tables: str) -> DataFrame:
+    """Stage one alone: counts text and N written, counts returned with N."""
     return stage_jobs.count_and_split_corpus(spark, _lines(spark, tables), work_dir(spark, "stage1"))
 
 
@@ -315,6 +355,7 @@ def _runs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
 
 
 def class_stats_of_stored_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Stage two alone for runs stopped after step1, written per run."""
     runs, lines = _runs(spark, tables)
     stats = checkpoint(stage_jobs.class_stats_from_counts(runs, lines))
     stage_jobs.write_per_run(
@@ -325,6 +366,7 @@ def class_stats_of_stored_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scores_of_stored_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Stage three alone for runs stopped after step2, written per run."""
     runs, lines = _runs(spark, tables)
     scored = checkpoint(stage_jobs.score_from_stats(runs, lines))
     stage_jobs.write_per_run(scored.select("run_id", stages.scored_line().alias("line")),
@@ -333,11 +375,13 @@ def scores_of_stored_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def models_of_stored_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Stage four alone for runs stopped after step3: one ordered file per run."""
     runs, lines = _runs(spark, tables)
     return stage_jobs.sort_scored(spark, runs, lines, work_dir(spark, "stage4"))
 
 
 def resumed_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stopped run finished from the stage after its last finished one."""
     runs, lines = _runs(spark, tables)
     return stage_jobs.resume_stopped_runs(spark, runs, lines, work_dir(spark, "resume"))
 
@@ -349,24 +393,29 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Prose documents as keyed trigram record lines."""
     return documents_to_lines(_documents(spark, tables))
 
 
 def document_model(spark: SparkSession, tables: str) -> DataFrame:
+    """The model of the prose corpus (Latin alphabet)."""
     return model_frame(documents_to_lines(_documents(spark, tables)), LATIN_COMPAT)
 
 
 def document_continuations(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best next words of every context of the prose corpus."""
     return ranking.top_continuations(document_model(spark, tables), TOP_K)
 
 
 def document_openings_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Ranked next words for the first two words of every document."""
     docs = _documents(spark, tables)
     model = model_frame(documents_to_lines(docs), LATIN_COMPAT)
     return ranking.predict_next(model, document_openings(docs), TOP_K)
 
 
 def document_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """The audit figures of a model build over the prose corpus."""
     lines = documents_to_lines(_documents(spark, tables))
     counts = checkpoint(count_corpus(lines, LATIN_COMPAT))
     scored = score_trigrams(pooled_with_total(enrich_counts(counts, materialize=False)))
@@ -380,31 +429,37 @@ def _shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def shard_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per delivered shard: records, valid records and their occurrences."""
     return audits.shard_delivery_audit(_shards(spark, tables), _lines(spark, tables), _text_lines(spark, tables))
 
 
 def stage_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per stopped run: stage lines, short lines, distinct trigrams and stage agreement."""
     runs, lines = _runs(spark, tables)
     return audits.stage_line_audit(runs, lines)
 
 
 def distinct_per_release(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct trigrams and contexts per release."""
     with_release = delivery.lines_with_release(_lines(spark, tables), _shards(spark, tables))
     records = clean_records(with_release, keep=("release",))
     return audits.approx_distinct_trigrams(records, "release")
 
 
 def late_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-fold counts of the shards delivered after the cutoff, to patch a model."""
     late = delivery.lines_of_shards(_lines(spark, tables), delivery.delivered_after(_shards(spark, tables), DELIVERY_CUTOFF))
     return count_corpus(late)
 
 
 def snapshot_model(spark: SparkSession, tables: str) -> DataFrame:
+    """The model of exactly the shards delivered by the cutoff."""
     early = delivery.lines_of_shards(_lines(spark, tables), delivery.delivered_by(_shards(spark, tables), DELIVERY_CUTOFF))
     return model_frame(early, HEBREW_COMPAT)
 
 
 def release_models(spark: SparkSession, tables: str) -> DataFrame:
+    """One independent model per corpus release, in one pass."""
     with_release = delivery.lines_with_release(_lines(spark, tables), _shards(spark, tables))
     return model_frame(with_release, HEBREW_COMPAT, by=["release"])
 

@@ -77,6 +77,7 @@ def enrich_counts(counts: DataFrame, by: Sequence[str] = (), materialize: bool =
 
 
 def pooled_with_total(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, w1, w2, w3, n_sum, t_sum, n_total)`` from counts enriched with both folds' statistics."""
     return enriched.select(
         *by,
         *WORDS,

@@ -35,6 +35,7 @@ def count_and_split_corpus(spark: SparkSession, lines: DataFrame, out_dir: str,
 
 
 def runs_at(runs: DataFrame, stage: str) -> DataFrame:
+    """Runs whose last finished stage is ``stage``."""
     return runs.where(F.col("last_stage") == stage)
 
 

@@ -23,6 +23,7 @@ MIN_FIELDS = {"step1": 5, "step2": 5, "step3": 4}
 
 
 def trigram_text() -> Column:
+    """``w1 w2 w3`` joined by single spaces."""
     return F.concat_ws(" ", "w1", "w2", "w3")
 
 
@@ -34,6 +35,7 @@ def counts_lines(counts: DataFrame) -> DataFrame:
 
 
 def stats_line(n_r: Column, t_r: Column) -> Column:
+    """``w1 w2 w3<TAB>n_r t_r 0``."""
     return F.concat(trigram_text(), F.lit("\t"), n_r.cast("string"), F.lit(" "), t_r.cast("string"), F.lit(" 0"))
 
 

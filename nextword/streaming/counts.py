@@ -60,6 +60,7 @@ class CountsTable:
 
     @property
     def figures_path(self) -> str:
+        """Folder of the running line figures, one committed version per epoch."""
         return f"{self.path}/_figures"
 
     def _counts_from(self, done: list[tuple[int, str]], pending: tuple[int, str] | None = None) -> DataFrame:
@@ -116,6 +117,7 @@ class CountsTable:
         return self.spark.read.parquet(f"{newest[1]}/model")
 
     def figures(self) -> DataFrame:
+        """The running line figures after the newest committed epoch."""
         newest = versions.latest(self.spark, self.figures_path)
         if newest is None:
             return self.spark.createDataFrame([(0, 0, 0)], ", ".join(f"{c} bigint" for c in LINE_FIGURES))
@@ -136,6 +138,7 @@ class CountsTable:
         return wide.select(F.expr(f"stack({len(audits.PROFILE_METRICS)}, {pairs}) as (metric, value)"))
 
     def counts_with_total(self) -> DataFrame:
+        """The current counts with N on every row."""
         counts = self.counts()
         total = counts.agg(F.coalesce(F.sum(F.col("r0") + F.col("r1")), F.lit(0)).cast("bigint").alias("n_total"))
         return counts.crossJoin(F.broadcast(total))
