@@ -359,8 +359,10 @@ def class_stats_of_stored_counts(spark: SparkSession, tables: str) -> DataFrame:
     runs, lines = _runs(spark, tables)
     stats = checkpoint(stage_jobs.class_stats_from_counts(runs, lines))
     stage_jobs.write_per_run(
+        spark,
         stats.select("run_id", stages.stats_line(F.col("n_r"), F.col("t_r")).alias("line")),
-        work_dir(spark, "stage2") + "/step2",
+        stage_jobs.run_folders(stage_jobs.runs_at(runs, "step1"), work_dir(spark, "stage2")),
+        "step2",
     )
     return stats
 
@@ -369,8 +371,12 @@ def scores_of_stored_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Stage three alone for runs stopped after step2, written per run."""
     runs, lines = _runs(spark, tables)
     scored = checkpoint(stage_jobs.score_from_stats(runs, lines))
-    stage_jobs.write_per_run(scored.select("run_id", stages.scored_line().alias("line")),
-                             work_dir(spark, "stage3") + "/step3")
+    stage_jobs.write_per_run(
+        spark,
+        scored.select("run_id", stages.scored_line().alias("line")),
+        stage_jobs.run_folders(stage_jobs.runs_at(runs, "step2"), work_dir(spark, "stage3")),
+        "step3",
+    )
     return scored
 
 

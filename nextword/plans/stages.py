@@ -3,7 +3,7 @@
 Stopped runs are described by a run table (``run_id``, ``last_stage``, ``n_total``,
 ``estimator``, ...) and the text lines of their last finished stage. All runs that
 stopped at the same stage are processed together, keyed by ``run_id``, so that many
-runs cost one pass; per-run outputs are written partitioned by ``run_id``.
+runs cost one pass; each run's outputs then go to that run's own folder.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from nextword.operators.estimate import attach_class_stats, fold_class_columns,
 from nextword.operators.ordering import broadcast_if_small
 from nextword.operators.ranking import model_order, quantize_scores, sort_model
 from nextword.plans.model import ModelSettings, count_corpus, pooled_with_total
-from nextword.session import checkpoint
+from nextword.session import checkpoint, committed, work_dir
 from nextword.sources import stages
 
 RUN = ["run_id"]
@@ -65,9 +65,38 @@ def class_stats_from_counts(runs: DataFrame, stage_lines: DataFrame) -> DataFram
     return attach_class_stats(unpivot_folds(counts, RUN), run_classes(counts), RUN)
 
 
-def write_per_run(lines: DataFrame, path: str) -> None:
-    """Write ``(run_id, line)`` as text partitioned by run: ``<path>/run_id=<id>/``."""
-    lines.select("run_id", "line").write.partitionBy("run_id").text(path)
+def run_folders(runs: DataFrame, out_dir: str | None = None) -> dict[int, str]:
+    """Output folder of every run: its ``output_path``, or a folder of that name under ``out_dir``.
+
+    The run table is a small control table, one row per run, so it is read on the driver.
+    """
+    folders = {}
+    for row in runs.select("run_id", "output_path").collect():
+        path = row["output_path"].rstrip("/")
+        folders[row["run_id"]] = f"{out_dir.rstrip('/')}/{path.rsplit('/', 1)[-1]}" if out_dir else path
+    return folders
+
+
+def write_per_run(spark: SparkSession, rows: DataFrame, folders: dict[int, str], stage: str,
+                  ordered: bool = False) -> None:
+    """Write ``(run_id, line[, order columns])`` as ``<run folder>/<stage>`` for every run.
+
+    The rows are first stored once as a table partitioned by run in a fresh folder of the
+    shared root; each run's text is then written from its own partition alone. With
+    ``ordered`` each run's lines form one file in model order. A run whose stage folder
+    is already committed is left as it is.
+    """
+    staged = work_dir(spark, f"runs-{stage}")
+    rows.write.partitionBy("run_id").parquet(staged)
+    for run_id, folder in sorted(folders.items()):
+        target = f"{folder}/{stage}"
+        if committed(spark, target):
+            continue
+        part = spark.read.parquet(staged).where(F.col("run_id") == F.lit(run_id))
+        if ordered:
+            part.orderBy(*model_order()).coalesce(1).select("line").write.text(target)
+        else:
+            part.select("line").write.text(target)
 
 
 def run_scores(pooled: DataFrame, runs: DataFrame) -> DataFrame:
@@ -102,42 +131,41 @@ def stored_scores(runs: DataFrame, stage_lines: DataFrame) -> DataFrame:
     return run_stage_lines(runs, stage_lines, "step3")
 
 
-def write_models_per_run(model: DataFrame, path: str) -> None:
-    """One model file per run, in model order, under ``<path>/run_id=<id>/``.
+def model_rows(model: DataFrame) -> DataFrame:
+    """``(run_id, w1, w2, w3, probability, line)`` of per-run models, ready for ``write_per_run``."""
+    return model.select(*RUN, *WORDS, "probability", stages.scored_line().alias("line"))
 
-    All of a run's rows go to one task, which is what a single ordered file needs.
-    """
-    ordered = (
-        model.select(*RUN, *WORDS, "probability", stages.scored_line().alias("line"))
-        .repartition("run_id")
-        .sortWithinPartitions("run_id", *model_order())
-    )
-    ordered.select("run_id", "line").write.partitionBy("run_id").text(path)
 
-
-def sort_scored(spark: SparkSession, runs: DataFrame, stage_lines: DataFrame, out_dir: str) -> DataFrame:
+def sort_scored(spark: SparkSession, runs: DataFrame, stage_lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Stage four alone for step3 runs: quantized, ordered, one model file per run."""
     model = sort_model(stored_scores(runs, stage_lines), by=RUN)
-    write_models_per_run(model, f"{out_dir.rstrip('/')}/model")
+    write_per_run(spark, model_rows(model), run_folders(runs_at(runs, "step3"), out_dir), "model", ordered=True)
     return model
 
 
-def resume_stopped_runs(spark: SparkSession, runs: DataFrame, stage_lines: DataFrame, out_dir: str) -> DataFrame:
+def resume_stopped_runs(spark: SparkSession, runs: DataFrame, stage_lines: DataFrame,
+                        out_dir: str | None = None) -> DataFrame:
     """Finish every stopped run from the stage after its last finished one.
 
     step1 runs get class statistics, scores and a model; step2 runs scores and a model;
-    step3 runs a model. Stage outputs go to ``<out_dir>/<stage>/run_id=<id>/``; earlier
-    stages are not recomputed and the alphabet is not applied again. Outputs are
-    deterministic and overwritten, so a rerun after a stop gives the same files.
+    step3 runs a model. Each run's remaining stages go to its own output folder (its
+    ``output_path``, or a folder of that name under ``out_dir``): ``step2``, ``step3``
+    and ``model`` (one ordered file). Earlier stages are not recomputed and the alphabet
+    is not applied again. Stages already committed in a run's folder are kept, and the
+    outputs are deterministic, so a rerun after a stop gives the same files.
     """
-    out = out_dir.rstrip("/")
+    folders = run_folders(runs, out_dir)
+    from_counts_runs = set(run_folders(runs_at(runs, "step1")))
+    from_stats_runs = set(run_folders(runs_at(runs, "step2")))
     counts = checkpoint(stored_counts(runs, stage_lines))
     classes = run_classes(counts)
     stats = attach_class_stats(unpivot_folds(counts, RUN), classes, RUN)
-    write_per_run(stats.select("run_id", stages.stats_line(F.col("n_r"), F.col("t_r")).alias("line")), f"{out}/step2")
+    write_per_run(spark, stats.select("run_id", stages.stats_line(F.col("n_r"), F.col("t_r")).alias("line")),
+                  {r: f for r, f in folders.items() if r in from_counts_runs}, "step2")
     scored = checkpoint(scores_from_counts(runs, counts, classes).unionByName(score_from_stats(runs, stage_lines)))
-    write_per_run(scored.select("run_id", stages.scored_line().alias("line")), f"{out}/step3")
+    write_per_run(spark, scored.select("run_id", stages.scored_line().alias("line")),
+                  {r: f for r, f in folders.items() if r in from_counts_runs | from_stats_runs}, "step3")
     every_score = quantize_scores(scored).unionByName(quantize_scores(stored_scores(runs, stage_lines)))
     model = sort_model(every_score, by=RUN, quantized=False)
-    write_models_per_run(model, f"{out}/model")
+    write_per_run(spark, model_rows(model), folders, "model", ordered=True)
     return model

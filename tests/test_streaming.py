@@ -78,3 +78,24 @@ def test_counts_upsert_applies_each_shard_once(spark, small_dir):
     rerun = _rows(upsert_counts(spark, table, lines))
     assert first == _rows(count_corpus(lines.where("shard_id = 1000"), ModelSettings()))
     assert again == rerun == _rows(count_corpus(lines, ModelSettings()))
+
+
+def test_resumed_runs_write_into_their_own_folders(spark, small_dir):
+    import os
+
+    from nextword.plans.stages import resume_stopped_runs
+
+    runs = read_table(spark, small_dir, "runs")
+    out = work_dir(spark, "resume-test")
+    first = _rows(resume_stopped_runs(spark, runs, read_table(spark, small_dir, "stage_lines"), out))
+    local = out.removeprefix("file:")
+    stages_of = {r.output_path.rstrip("/").rsplit("/", 1)[-1]: r.last_stage for r in runs.collect()}
+    expected = {"step1": ["step2", "step3", "model"], "step2": ["step3", "model"], "step3": ["model"]}
+    for name, last in stages_of.items():
+        assert sorted(os.listdir(f"{local}/{name}")) == sorted(expected[last])
+        parts = [f for f in os.listdir(f"{local}/{name}/model") if f.startswith("part-")]
+        assert len(parts) == 1
+    stamps = {name: os.path.getmtime(f"{local}/{name}/model/_SUCCESS") for name in stages_of}
+    again = _rows(resume_stopped_runs(spark, runs, read_table(spark, small_dir, "stage_lines"), out))
+    assert first == again
+    assert stamps == {name: os.path.getmtime(f"{local}/{name}/model/_SUCCESS") for name in stages_of}
