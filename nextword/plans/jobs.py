@@ -37,10 +37,18 @@ from nextword.operators.records import (
 )
 from nextword.plans import delivery
 from nextword.plans import stages as stage_jobs
-from nextword.plans.model import ModelSettings, build_model, count_corpus, enrich_counts, model_frame, pooled_with_total
+from nextword.plans.model import (
+    ModelSettings,
+    build_model,
+    count_corpus,
+    enrich_counts,
+    model_frame,
+    model_from_records,
+    pooled_with_total,
+)
 from nextword.session import checkpoint, work_dir
 from nextword.sources import stages
-from nextword.sources.documents import document_openings, documents_to_lines
+from nextword.sources.documents import document_openings, documents_to_lines, valid_document_records
 from nextword.sources.tables import read_table
 from nextword.sources.text import lines_from_bodies, numbered_lines
 
@@ -405,7 +413,7 @@ def document_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_model(spark: SparkSession, tables: str) -> DataFrame:
     """The model of the prose corpus (Latin alphabet)."""
-    return model_frame(documents_to_lines(_documents(spark, tables)), LATIN_COMPAT)
+    return model_from_records(valid_document_records(_documents(spark, tables), LATIN), LATIN_COMPAT)
 
 
 def document_continuations(spark: SparkSession, tables: str) -> DataFrame:
@@ -416,7 +424,7 @@ def document_continuations(spark: SparkSession, tables: str) -> DataFrame:
 def document_openings_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Ranked next words for the first two words of every document."""
     docs = _documents(spark, tables)
-    model = model_frame(documents_to_lines(docs), LATIN_COMPAT)
+    model = model_from_records(valid_document_records(docs, LATIN), LATIN_COMPAT)
     return ranking.predict_next(model, document_openings(docs), TOP_K)
 
 

@@ -49,6 +49,12 @@ def count_corpus(lines: DataFrame, settings: ModelSettings = ModelSettings(), by
     return fold_counts(assign_folds(records), by)
 
 
+def model_from_records(records: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """The model rows from valid records ``(record_id, w1, w2, w3, occurrences)``."""
+    scored = score_counts(fold_counts(assign_folds(records)), settings.estimator)
+    return quantize_scores(scored) if settings.quantized else scored
+
+
 def materialized_classes(counts: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Checkpointed class table split into fold-0 and fold-1 lookups, plus N per group.
 

@@ -58,9 +58,8 @@ def documents_to_records(documents: DataFrame) -> DataFrame:
     )
 
 
-def documents_to_lines(documents: DataFrame) -> DataFrame:
-    """``(record_id, line)`` with line ``w1 w2 w3<TAB>2000<TAB>count<TAB>1<TAB>1``."""
-    records = documents_to_records(documents)
+def record_lines(records: DataFrame) -> DataFrame:
+    """``(record_id, line)`` of document records in the corpus layout."""
     return records.select(
         "record_id",
         F.concat_ws("\t", F.concat_ws(" ", "w1", "w2", "w3"), F.lit("2000"),
@@ -68,6 +67,27 @@ def documents_to_lines(documents: DataFrame) -> DataFrame:
     )
 
 
+def documents_to_lines(documents: DataFrame) -> DataFrame:
+    """``(record_id, line)`` with line ``w1 w2 w3<TAB>2000<TAB>count<TAB>1<TAB>1``."""
+    return record_lines(documents_to_records(documents))
+
+
+def valid_document_records(documents: DataFrame, alphabet: str, min_length: int = 2) -> DataFrame:
+    """The valid records of ``documents_to_lines``, without writing and re-parsing every line.
+
+    A word never holds a space, tab, LF, FF or CR, so a record's line splits back into
+    its own words and count, unless a word holds a vertical tab: the line parser splits
+    on it, the tokenizer does not. Only such records go through their text line.
+    """
+    from nextword.operators.records import clean_records, valid_words
+
+    records = documents_to_records(documents)
+    has_vt = (F.col("w1").contains("\x0b") | F.col("w2").contains("\x0b") | F.col("w3").contains("\x0b"))
+    direct = records.where(~has_vt & valid_words(alphabet, min_length))
+    through_text = clean_records(record_lines(records.where(has_vt)), alphabet, min_length, keep=("record_id",))
+    return direct.unionByName(through_text)
+
+
 def document_openings(documents: DataFrame) -> DataFrame:
     """Distinct ``(w1, w2)``: the first two words of each document, as tokenized above."""
     words = documents.where(F.col("text").isNotNull()).select(document_words(F.col("text")).alias("t"))

@@ -108,3 +108,20 @@ def test_ordered_parts_concatenate_in_model_order(spark):
             written += handle.read().splitlines()
     positioned = sort_model(scored, quantized=False).orderBy("position").collect()
     assert written == [f"{r.w1} {r.w2} {r.w3}\t{r.probability!r}" for r in positioned]
+
+
+def test_document_records_skip_the_text_round_trip_exactly(spark, small_dir):
+    from nextword.functions.alphabets import LATIN
+    from nextword.operators.records import clean_records
+    from nextword.sources.documents import documents_to_lines, valid_document_records
+    from nextword.sources.tables import read_table
+
+    # Made-up documents: a vertical tab inside a word shifts the fields of its line.
+    made_up = spark.createDataFrame(
+        [(1, "ab\x0bcd ef gh ij kl"), (2, "Mixed case words here and here"), (3, None), (4, "one two")],
+        "doc_id bigint, text string",
+    )
+    for docs in (made_up, read_table(spark, small_dir, "documents").select("doc_id", "text")):
+        direct = valid_document_records(docs, LATIN)
+        through_lines = clean_records(documents_to_lines(docs), LATIN, keep=("record_id",))
+        assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, through_lines.collect()))
