@@ -24,12 +24,18 @@ RUN = ["run_id"]
 
 def count_and_split_corpus(spark: SparkSession, lines: DataFrame, out_dir: str,
                            settings: ModelSettings = ModelSettings()) -> DataFrame:
-    """Stage one alone: write the counts text and N, return counts with ``n_total`` on every row."""
+    """Stage one alone: write the counts text and N, return counts with ``n_total`` on every row.
+
+    N is kept as one line in ``<out>/n_total`` for the later stages. Outputs already
+    committed in ``out_dir`` are reused.
+    """
     out = out_dir.rstrip("/")
-    stages.write_lines(stages.counts_lines(count_corpus(lines, settings)), f"{out}/step1")
+    if not committed(spark, f"{out}/step1"):
+        stages.write_lines(stages.counts_lines(count_corpus(lines, settings)), f"{out}/step1")
     counts = stages.read_stage_text(spark, f"{out}/step1", "step1")
-    total = counts.agg(F.coalesce(F.sum(F.col("r0") + F.col("r1")), F.lit(0)).cast("bigint").alias("n_total"))
-    total.select(F.col("n_total").cast("string").alias("line")).coalesce(1).write.text(f"{out}/n_total")
+    if not committed(spark, f"{out}/n_total"):
+        total = counts.agg(F.coalesce(F.sum(F.col("r0") + F.col("r1")), F.lit(0)).cast("bigint").alias("n_total"))
+        total.select(F.col("n_total").cast("string").alias("line")).coalesce(1).write.text(f"{out}/n_total")
     n_total = spark.read.text(f"{out}/n_total").select(F.col("value").cast("bigint").alias("n_total"))
     return counts.crossJoin(F.broadcast(n_total))
 
