@@ -28,3 +28,18 @@ def test_delivery_cutoff_reaches_the_shard_scan(spark, small_dir):
     df = jobs.late_counts(spark, small_dir)
     optimized = df._jdf.queryExecution().executedPlan().toString()
     assert "delivered_at" in optimized and "PushedFilters" in optimized
+
+
+def test_counting_reads_only_the_key_and_the_line(spark, small_dir):
+    from nextword.plans.model import count_corpus
+
+    text = plan_text(count_corpus(read_table(spark, small_dir, "trigram_lines", spread=False), ModelSettings()))
+    assert "ReadSchema: struct<record_id:bigint,line:string>" in text or "struct<record_id:bigint,line:string>" in text
+    assert "shard_id" not in text.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_counts_are_summed_inside_each_task_before_the_shuffle(spark, small_dir):
+    from nextword.plans.model import count_corpus
+
+    text = plan_text(count_corpus(read_table(spark, small_dir, "trigram_lines"), ModelSettings()))
+    assert "partial_sum" in text
