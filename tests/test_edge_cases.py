@@ -125,3 +125,21 @@ def test_repeats_add_and_results_ignore_partitioning(spark):
     one = count_corpus(lines(spark, rows).repartition(1), ModelSettings()).collect()
     many = count_corpus(lines(spark, rows).repartition(7), ModelSettings()).collect()
     assert one == many and one[0].r0 == sum(i % 3 + 1 for i in range(0, 40, 2)) + 1
+
+
+def test_java_double_text_without_the_shortest_formatter(spark):
+    from nextword.functions import numbers
+
+    key = spark.sparkContext.applicationId
+    saved = numbers._formatter_found.get(key)
+    numbers._formatter_found[key] = False
+    try:
+        df = spark.createDataFrame([(0.001,), (1e-4,), (1e23,)], "p double")
+        got = [r.s for r in df.select(java_double_string(F.col("p")).alias("s")).collect()]
+    finally:
+        if saved is None:
+            numbers._formatter_found.pop(key, None)
+        else:
+            numbers._formatter_found[key] = saved
+    # Double.toString of Java 17: same layout, one digit more for 1e23.
+    assert got == ["0.001", "1.0E-4", "9.999999999999999E22"]
