@@ -285,10 +285,15 @@ def _stage_lines(spark: SparkSession, tables: str, stage: str) -> DataFrame:
 
 
 def stored_counts_text(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed step1 lines of every run; the short lines skipped are counted per run and logged."""
+    """Typed step1 lines of every run; the short lines skipped are counted per run.
+
+    The counts are stored as a small report table (one row per run) and logged.
+    """
     lines = _stage_lines(spark, tables, "step1")
-    for row in stages.short_stage_lines(lines).where(F.col("skipped") > 0).collect():
-        log.warning("run %s: %s short counts lines skipped", row["run_id"], row["skipped"])
+    report = work_dir(spark, "step1-skipped")
+    stages.short_stage_lines(lines).write.parquet(report)
+    for row in spark.read.parquet(report).where(F.col("skipped") > 0).collect():
+        log.warning("run %s: %s short counts lines skipped (report %s)", row["run_id"], row["skipped"], report)
     return stages.parse_stage_lines(lines, "step1", keep=["run_id"])
 
 
