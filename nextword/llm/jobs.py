@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextword.llm.decontamination import find_contamination
+from nextword.llm.line_duplicates import remove_repeated_lines
 from nextword.llm.near_duplicates import near_duplicate_groups
 from nextword.llm.packing import pack_documents
 from nextword.llm.quality import judge_quality
@@ -39,3 +41,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in the training sequences."""
     return pack_documents(_table(spark, folder, "documents"), _vocabulary(spark, "word_bpe_49k.json"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that another holds already."""
+    return remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages inside every document."""
+    return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -109,14 +109,16 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     pairs = left.join(right, ["probe", "kept"]).where("a < b")
     differing = F.col("a").bitwiseXOR(F.col("b"))
     pairs = pairs.where(F.bit_count(differing) <= max_bits)
-    # The chain from the segment that the probe started at; any later probe finds the same pair again.
-    first = {}
-    for i, (start, _, _) in enumerate(probes):
-        first.setdefault(start, i)
-    holds = F.lit(False)
-    for start, low in first.items():
-        high = low + sum(1 for s, _, _ in probes if s == start)
-        holds = holds | (F.col("probe").between(low, high - 1) & _chain_holds(differing, segments, start, max_bits))
+    # A probe follows the chain from its own segment. It reports a pair that differs in its free bit;
+    # of probes for which the second segment is equal, only the first does, not all of them.
+    holds, low = F.lit(False), 0
+    for start in range(len(segments)):
+        following = segments[(start + 1) % len(segments)]
+        high = low + following.bit_count()
+        own = (F.col("probe") == low) | (differing.bitwiseAND(F.lit(_signed(following))) != 0)
+        chain = _chain_holds(differing, segments, start, max_bits)
+        holds = holds | (F.col("probe").between(low, high - 1) & own & chain)
+        low = high
     return pairs.where(holds).select("a", "b").distinct()
 
 

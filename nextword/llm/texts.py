@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,16 @@ def each_text(batch: pa.RecordBatch, column: str = "text") -> Iterator[str]:
         yield value.as_py() or ""
 
 
-def ascii_lower(column):
+def ascii_lower(column: Column) -> Column:
     """Lower-case A-Z only, as byte-wise comparison of words needs it; other letters stay."""
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once a row, however often ``body`` and its lambdas use it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """96 bits that tell rows apart by id and text, for joins that rows with repeated or null ids survive."""
+    return F.struct(F.xxhash64(doc_id, text).alias("a"), F.crc32(F.encode(text, "UTF-8")).alias("b"))
