@@ -15,6 +15,9 @@ from nextword.llm.texts import ascii_lower, let, row_key
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
+#: Enough for the words of the longest string there can be.
+_PLACE_BITS = 29
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -23,24 +26,31 @@ def word_array(text: Column) -> Column:
     return F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), _BETWEEN_WORDS), lambda w: w != "")
 
 
-def _grams(words: Column, length: int) -> Column:
-    """Hash and 1-based place of every run of ``length`` words."""
-    places = lambda n: F.when(n >= length, F.sequence(F.lit(1), F.greatest(n - length + 1, F.lit(1)))).otherwise(
-        F.array().cast("array<int>")
-    )
-    gram = lambda h, i: F.struct(F.xxhash64(*[F.element_at(h, i + j) for j in range(length)]).alias("key"), i.alias("at"))
+def _place(gram: str) -> Column:
+    return F.col(gram).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
+
+
+def _up_to(last: Column) -> Column:
+    """1 to ``last``; nothing where that is less than 1."""
+    return F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+
+
+def all_grams(words: Column, length: int) -> Column:
+    """Every run of ``length`` words as one number: 35 bits of its hash, then its 1-based place."""
+
+    def gram(h: Column, i: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*[F.get(h, i + j) for j in range(length)]), _PLACE_BITS).bitwiseOR(i + F.lit(1))
+
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return let(hashes, lambda h: F.transform(places(F.size(h)), lambda i: gram(h, i)))
+    return let(hashes, lambda h: F.transform(_up_to(F.size(h) - length + 1), lambda i: gram(h, i - 1)))
 
 
 def winnowed(words: Column, window: int = WINDOW_WORDS, length: int = GRAM_WORDS) -> Column:
-    """The smallest hash of each run of ``window - length + 1`` grams, with its place, each once."""
+    """The smallest of ``all_grams``, the leftmost among equal hashes, of each window; each once."""
     run = window - length + 1
-    starts = lambda g: F.when(F.size(g) >= run, F.sequence(F.lit(1), F.greatest(F.size(g) - run + 1, F.lit(1)))).otherwise(
-        F.array().cast("array<int>")
-    )
-    least = lambda g: F.transform(starts(g), lambda i: F.array_min(F.slice(g, i, run)))
-    return F.array_distinct(let(_grams(words, length), least))
+    least = lambda g, i: F.least(*[F.get(g, i + j) for j in range(run)])
+    chosen = lambda g: F.transform(_up_to(F.size(g) - run + 1), lambda i: least(g, i - 1))
+    return F.array_distinct(let(all_grams(words, length), chosen))
 
 
 def contaminated_windows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -51,15 +61,14 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame, window: int = WI
     """
     items = benchmark.select("item_id", word_array(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
     lengths = [r[0] for r in items.where(F.size("item_words") < window).select(F.size("item_words")).distinct().collect()]
-    marks = lambda frame, words, chosen: frame.select("*", F.explode(chosen).alias("g"))
     sides = [(F.size("item_words") >= window, lambda w: winnowed(w, window))]
-    sides += [(F.size("item_words") == n, lambda w, n=n: _grams(w, n)) for n in sorted(lengths)]
+    sides += [(F.size("item_words") == n, lambda w, n=n: all_grams(w, n)) for n in sorted(lengths)]
     hits = None
     for which, chosen in sides:
-        own = marks(items.where(which).select("item_id", "item_words"), "item_words", chosen(F.col("item_words")))
-        own = own.select("item_id", "item_words", F.col("g.key").alias("key"), F.col("g.at").alias("item_at"))
+        own = items.where(which).select("item_id", "item_words", F.explode(chosen(F.col("item_words"))).alias("g"))
+        own = own.select("item_id", "item_words", F.shiftright("g", _PLACE_BITS).alias("key"), _place("g").alias("item_at"))
         theirs = docs.select("row", F.explode(chosen(word_array(F.col("text")))).alias("g"))
-        met = theirs.select("row", F.col("g.key").alias("key"), F.col("g.at").alias("at")).join(own, "key")
+        met = theirs.select("row", F.shiftright("g", _PLACE_BITS).alias("key"), _place("g").alias("at")).join(own, "key")
         met = met.select("row", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift"))
         hits = met if hits is None else hits.union(met)
     hits = hits.distinct().groupBy("row").agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("hits"))
@@ -103,7 +112,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     spans = spans.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0)))
     new = F.greatest(F.lit(0), F.col("end") - F.greatest("start", "reached"))
     hit = spans.groupBy("row").agg(F.sum(new).alias("n_hit")).join(items, "row")
-    counted = rows.select("doc_id", row_key().alias("row"), F.size(word_array(F.col("text"))).cast("bigint").alias("n_words"))
+    counted = rows.select("doc_id", row_key().alias("row"), F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     return counted.join(hit, "row", "left").select(
         "doc_id",
