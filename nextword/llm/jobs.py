@@ -5,13 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nextword.llm.conversations import link_quotations
 from nextword.llm.decontamination import find_contamination
+from nextword.llm.language_model import score_texts
 from nextword.llm.line_duplicates import remove_repeated_lines
 from nextword.llm.near_duplicates import near_duplicate_groups
 from nextword.llm.packing import pack_documents
 from nextword.llm.quality import judge_quality
 from nextword.llm.token_counts import count_tokens, read_vocabulary
+from nextword.llm.toxicity import held_out, score_toxicity, train_weights
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +55,21 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages inside every document."""
     return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four labelled documents in five."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(~held_out(F.col("doc_id"), 5))
+    scores = score_toxicity(docs, *train_weights(docs, labels))
+    return scores.select("doc_id", held_out(F.col("doc_id"), 5).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a backoff model of the corpus."""
+    return score_texts(_table(spark, folder, "documents"))
+
+
+def linked_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation in order of reply, without quotes."""
+    return link_quotations(_table(spark, folder, "conversations"))
