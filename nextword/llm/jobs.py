@@ -14,6 +14,7 @@ from nextword.llm.line_duplicates import remove_repeated_lines
 from nextword.llm.near_duplicates import near_duplicate_groups
 from nextword.llm.packing import pack_documents
 from nextword.llm.quality import judge_quality
+from nextword.llm.repeated_passages import remove_repeated_passages
 from nextword.llm.token_counts import count_tokens, read_vocabulary
 from nextword.llm.toxicity import held_out, score_toxicity, train_weights
 
@@ -73,3 +74,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def linked_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation in order of reply, without quotes."""
     return link_quotations(_table(spark, folder, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of earlier ones are gone, as sizes and a digest."""
+    return remove_repeated_passages(_table(spark, folder, "documents")).drop("kept")
