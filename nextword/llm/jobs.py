@@ -19,63 +19,63 @@ from nextword.llm.token_counts import count_tokens, read_vocabulary
 from nextword.llm.toxicity import held_out, score_toxicity, train_weights
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _vocabulary(spark: SparkSession, name: str) -> str:
+def vocabulary(spark: SparkSession, name: str) -> str:
     """A vocabulary file's content; TOKENIZER_DIR names the folder that holds it."""
     return read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under the byte-level vocabulary."""
-    return count_tokens(_table(spark, folder, "documents"), _vocabulary(spark, "byte_bpe_50k.json"))
+    return count_tokens(table(spark, folder, "documents"), vocabulary(spark, "byte_bpe_50k.json"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document by SimHash."""
-    return near_duplicate_groups(_table(spark, folder, "documents"))
+    return near_duplicate_groups(table(spark, folder, "documents"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    return judge_quality(_table(spark, folder, "documents"))
+    return judge_quality(table(spark, folder, "documents"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in the training sequences."""
-    return pack_documents(_table(spark, folder, "documents"), _vocabulary(spark, "word_bpe_49k.json"))
+    return pack_documents(table(spark, folder, "documents"), vocabulary(spark, "word_bpe_49k.json"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that another holds already."""
-    return remove_repeated_lines(_table(spark, folder, "documents"))
+    return remove_repeated_lines(table(spark, folder, "documents"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages inside every document."""
-    return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four labelled documents in five."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").where(~held_out(F.col("doc_id"), 5))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where(~held_out(F.col("doc_id"), 5))
     scores = score_toxicity(docs, *train_weights(docs, labels))
     return scores.select("doc_id", held_out(F.col("doc_id"), 5).alias("held_out"), "score", "predicted")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a backoff model of the corpus."""
-    return score_texts(_table(spark, folder, "documents"))
+    return score_texts(table(spark, folder, "documents"))
 
 
 def linked_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation in order of reply, without quotes."""
-    return link_quotations(_table(spark, folder, "conversations"))
+    return link_quotations(table(spark, folder, "conversations"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of earlier ones are gone, as sizes and a digest."""
-    return remove_repeated_passages(_table(spark, folder, "documents")).drop("kept")
+    return remove_repeated_passages(table(spark, folder, "documents")).drop("kept")
