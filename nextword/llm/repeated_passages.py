@@ -116,7 +116,7 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shard(group: pd.DataFrame) -> pd.DataFrame:
     found = first_holders(group["string"].tolist(), group["holder"].to_numpy())
-    return pd.DataFrame({"key": group["key"], "string": group["string"], "holders": found})
+    return pd.DataFrame({"key": group["key"], "own": group["own"], "holders": found})
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,14 +159,15 @@ def remove_repeated_passages(docs: DataFrame, shard_bytes: int = BLOCK_BYTES) ->
     strings = named.join(wanted, "row").mapInArrow(
         _strings, "row bigint, doc_id bigint, key bigint, start bigint, string binary"
     )
-    strings.write.parquet(f"{folder}/strings")
+    # From here on, a string goes by its gram's hash and its own; its bytes travel once, to its shard.
+    strings.withColumn("own", F.xxhash64("string")).write.option("compression", "zstd").parquet(f"{folder}/strings")
     strings = spark.read.parquet(f"{folder}/strings")
-    distinct = strings.groupBy("key", "string").agg(F.min("doc_id").alias("holder"))
+    distinct = strings.groupBy("key", "own").agg(F.min("doc_id").alias("holder"), F.first("string").alias("string"))
     total = strings.agg(F.coalesce(F.sum(F.octet_length("string")), F.lit(0))).first()[0]
     shard = F.pmod(F.xxhash64("key"), F.lit(1 + total // shard_bytes))
-    held = distinct.groupBy(shard.alias("shard")).applyInPandas(_shard, "key bigint, string binary, holders array<bigint>")
+    held = distinct.groupBy(shard.alias("shard")).applyInPandas(_shard, "key bigint, own bigint, holders array<bigint>")
     earlier = F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull())
-    places = strings.join(held, ["key", "string"]).select("row", earlier.alias("starts")).where(F.size("starts") > 0)
+    places = strings.drop("string").join(held, ["key", "own"]).select("row", earlier.alias("starts")).where(F.size("starts") > 0)
     places = places.groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.join(places, "row", "left").select("doc_id", "text", "starts").mapInArrow(
