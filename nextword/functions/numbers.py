@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 POSITIVE_INFINITY = float("inf")
 
 _SHORTEST_FORMATTER = "com.fasterxml.jackson.core.io.NumberOutput"
-_formatter_found: dict[str, bool] = {}
 
 
 def _shortest(value: Column) -> Column:
@@ -17,21 +16,6 @@ def _shortest(value: Column) -> Column:
     )
 
 
-def shortest_formatter_available() -> bool:
-    """Whether the JVM offers the shortest-digit formatter; probed once per application."""
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        return True
-    key = spark.sparkContext.applicationId
-    if key not in _formatter_found:
-        try:
-            spark.range(1).select(_shortest(F.lit(0.5))).collect()
-            _formatter_found[key] = True
-        except Exception:  # an older Jackson without the method: fall back to Double.toString
-            _formatter_found[key] = False
-    return _formatter_found[key]
-
-
 def quantize(probability: Column) -> Column:
     """The stored score ``1 - (1 - p)`` in double arithmetic.
 
@@ -49,10 +33,10 @@ def java_double_string(value: Column) -> Column:
     ``cast(v as string)`` uses the JVM's ``Double.toString``, which before Java 19 can
     print one digit more than needed (1e23 becomes 9.999999999999999E22). Jackson, which
     ships with Spark, exposes the shortest-digit algorithm of later JVMs with the same
-    layout, and calling it keeps the work on the JVM. Where that Jackson method is
-    missing, ``Double.toString`` is used as it is.
+    layout, and calling it keeps the work on the JVM. Where that Jackson method is missing, the
+    query fails and names it, rather than write other digits.
     """
     as_double = value.cast("double")
-    text = _shortest(as_double) if shortest_formatter_available() else as_double.cast("string")
+    text = _shortest(as_double)
     # A missing score is written as NaN, which is what the JVM gives for 0/0.
     return F.when(as_double.isNull(), F.lit("NaN")).otherwise(text)

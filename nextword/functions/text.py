@@ -24,6 +24,12 @@ _WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 # An optional sign and ASCII digits; the value must also fit in 64 bits.
 _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
+# What Java reads as a double: NaN, Infinity, decimal or hexadecimal notation, with or without a type letter.
+_JAVA_DOUBLE = (
+    r"\A[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)\z"
+)
+
 
 def split_fields(line: Column) -> Column:
     """Array of whitespace-separated fields of ``line`` after trailing whitespace is dropped.
@@ -78,4 +84,6 @@ def strict_long(text: Column, what: str) -> Column:
 
 def strict_double(text: Column) -> Column:
     """Double read as Java's ``Double.parseDouble`` does; malformed text fails the job."""
-    return text.cast("double")
+    return F.when(text.rlike(_JAVA_DOUBLE), text.try_cast("double")).otherwise(
+        F.raise_error(F.concat(F.lit("unreadable score: '"), F.coalesce(text, F.lit("")), F.lit("'")))
+    ).cast("double")

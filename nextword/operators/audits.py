@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from nextword.functions.alphabets import HEBREW
 from nextword.functions.text import field, lenient_count, split_fields
+from nextword.operators.ordering import broadcast_if_small
 from nextword.operators.records import MIN_FIELDS, valid_words
+from nextword.session import checkpoint
 
 PROFILE_METRICS = (
     "records_read",
@@ -123,14 +125,16 @@ def stage_line_audit(runs: DataFrame, stage_lines: DataFrame) -> DataFrame:
 
 def repeated_record_audit(lines: DataFrame) -> DataFrame:
     """Record keys held by two or more rows, with copies, distinct lines and distinct shards."""
+    # Keys alone find the repeats; the text of the few rows that have one is compared after that.
+    repeated = checkpoint(lines.groupBy("record_id").count().where("count >= 2").select("record_id"))
     return (
-        lines.groupBy("record_id")
+        lines.join(broadcast_if_small(repeated), "record_id", "left_semi")
+        .groupBy("record_id")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("copies"),
             F.count_distinct("line").cast("bigint").alias("distinct_lines"),
             F.count_distinct("shard_id").cast("bigint").alias("shards"),
         )
-        .where(F.col("copies") >= 2)
     )
 
 

@@ -30,13 +30,6 @@ def attach_class_stats(folds: DataFrame, classes: DataFrame, by: Sequence[str] =
     return folds.join(classes, [*by, "fold", "r"]).select(*by, *WORDS, "fold", "n_r", "t_r")
 
 
-def pool_fold_stats(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, w1, w2, w3, n_sum, t_sum)``: a trigram's class statistics added over its folds."""
-    return stats.groupBy(*by, *WORDS).agg(
-        F.sum("n_r").cast("bigint").alias("n_sum"), F.sum("t_r").cast("bigint").alias("t_sum")
-    )
-
-
 def fold_class_columns(classes: DataFrame, fold: int, by: Sequence[str] = ()) -> DataFrame:
     """One fold of the class table, keyed by that fold's count column (``r0`` or ``r1``)."""
     return classes.where(F.col("fold") == fold).select(
@@ -57,18 +50,6 @@ def with_class_stats(counts: DataFrame, classes_fold0: DataFrame, classes_fold1:
     return counts.join(classes_fold0, [*by, "r0"]).join(classes_fold1, [*by, "r1"])
 
 
-def pooled_from_counts(counts: DataFrame, classes_fold0: DataFrame, classes_fold1: DataFrame,
-                       by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, w1, w2, w3, n_sum, t_sum)`` straight from the counts."""
-    enriched = with_class_stats(counts, classes_fold0, classes_fold1, by)
-    return enriched.select(
-        *by,
-        *WORDS,
-        (F.col("n0") + F.col("n1")).cast("bigint").alias("n_sum"),
-        (F.col("t0") + F.col("t1")).cast("bigint").alias("t_sum"),
-    )
-
-
 def attach_corpus_total(pooled: DataFrame, total: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``pooled`` with ``n_total``; ``total`` has one row, or one per group of ``by``.
 
@@ -103,3 +84,20 @@ def probability(estimator: str = "compat"):
 def score_trigrams(with_total: DataFrame, estimator: str = "compat", by: Sequence[str] = ()) -> DataFrame:
     """``(*by, w1, w2, w3, probability)``: one score per trigram, none dropped."""
     return with_total.select(*by, *WORDS, probability(estimator).alias("probability"))
+
+
+def context_probability_mass(pooled: DataFrame) -> DataFrame:
+    """``(w1, w2, <estimator>_count, <estimator>_mass)``: scores of a context's trigrams, counted and summed.
+
+    ``pooled`` has ``n_sum``, ``t_sum`` and ``n_total`` on every trigram. Missing scores are left out, and a context with
+    none has a null mass; an infinite score makes the mass infinite.
+    """
+    figures = [
+        figure
+        for name in ESTIMATORS
+        for figure in (
+            F.count(probability(name)).cast("bigint").alias(f"{name}_count"),
+            F.sum(probability(name)).alias(f"{name}_mass"),
+        )
+    ]
+    return pooled.groupBy("w1", "w2").agg(*figures)

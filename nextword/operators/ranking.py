@@ -56,8 +56,8 @@ def requested_contexts(requests: DataFrame) -> DataFrame:
 
 def predict_next(model: DataFrame, contexts: DataFrame, k: int = 5) -> DataFrame:
     """Ranked next words for each context of ``contexts``; an unknown context gives no row."""
-    ranked = top_continuations(model, k)
-    return ranked.join(contexts.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi")
+    asked = model.join(contexts.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi")
+    return top_continuations(asked, k)
 
 
 def serve_requests(model: DataFrame, requests: DataFrame, default_k: int = 5) -> DataFrame:
@@ -86,7 +86,7 @@ def answer_requests(model: DataFrame, asked: DataFrame) -> DataFrame:
     if k_max is None:
         return asked.select("request_id", "w1", "w2", "k_used").withColumn("rank", F.lit(None).cast("int")).withColumn(
             "w3", F.lit(None).cast("string")).withColumn("probability", F.lit(None).cast("double")).where(F.lit(False))
-    ranked = top_continuations(model, int(k_max))
+    ranked = top_continuations(model.join(asked.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi"), int(k_max))
     # Each context's answer list is built once per distinct k, then fanned out to requests.
     wanted = asked.select("w1", "w2", "k_used").distinct()
     answers = ranked.join(wanted, ["w1", "w2"]).where(F.col("rank") <= F.col("k_used"))
@@ -95,16 +95,33 @@ def answer_requests(model: DataFrame, asked: DataFrame) -> DataFrame:
     )
 
 
-def context_coverage(model: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per requested context: how often it was asked and how many continuations it has."""
+def context_coverage(trigrams: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per requested context: how often it was asked and how many continuations it has in ``trigrams``."""
     asked = (
         requests.where(F.col("w1").isNotNull() & F.col("w2").isNotNull())
         .groupBy("w1", "w2")
         .agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
     )
-    known = model.groupBy("w1", "w2").agg(F.count(F.lit(1)).cast("bigint").alias("continuations"))
+    known = trigrams.groupBy("w1", "w2").agg(F.count(F.lit(1)).cast("bigint").alias("continuations"))
     joined = asked.join(known, ["w1", "w2"], "left")
     continuations = F.coalesce(F.col("continuations"), F.lit(0).cast("bigint"))
     return joined.select(
         "w1", "w2", "requests", continuations.alias("continuations"), (continuations > 0).alias("in_model")
     )
+
+
+def model_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Trigrams whose score or rank within their context differs between two models, or that only one has.
+
+    Scores are compared exactly. The ranks come from a global sort, so a context with very many
+    continuations is not ranked by one task.
+    """
+    sides = []
+    for name, model in (("old", old), ("new", new)):
+        ranked = with_position(model.select("w1", "w2", "w3", "probability"), continuation_order(), by=["w1", "w2"], name="rank")
+        sides.append(ranked.select(
+            "w1", "w2", "w3", F.col("probability").alias(f"{name}_probability"), F.col("rank").cast("int").alias(f"{name}_rank")
+        ))
+    both = sides[0].join(sides[1], ["w1", "w2", "w3"], "full")
+    same = F.col("old_probability").eqNullSafe(F.col("new_probability")) & F.col("old_rank").eqNullSafe(F.col("new_rank"))
+    return both.where(~same).select("w1", "w2", "w3", "old_probability", "new_probability", "old_rank", "new_rank")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.operators.counts import WORDS
@@ -18,14 +18,19 @@ from nextword.plans.model import ModelSettings, count_corpus
 from nextword.sources import versions
 
 
+def _as_stored(cutoff: dt.datetime) -> Column:
+    """``cutoff`` as a time without zone, which is how deliveries are stamped."""
+    return F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def delivered_by(shards: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Shards with a known delivery time at or before ``cutoff``."""
-    return shards.where(F.col("delivered_at").isNotNull() & (F.col("delivered_at") <= F.lit(cutoff)))
+    return shards.where(F.col("delivered_at").isNotNull() & (F.col("delivered_at") <= _as_stored(cutoff)))
 
 
 def delivered_after(shards: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Shards with a known delivery time after ``cutoff``."""
-    return shards.where(F.col("delivered_at").isNotNull() & (F.col("delivered_at") > F.lit(cutoff)))
+    return shards.where(F.col("delivered_at").isNotNull() & (F.col("delivered_at") > _as_stored(cutoff)))
 
 
 def lines_of_shards(lines: DataFrame, shards: DataFrame) -> DataFrame:
@@ -88,3 +93,44 @@ def upsert_counts(
     applied.unionByName(fresh.select("shard_id").distinct()).distinct().write.parquet(f"{target}/applied")
     versions.commit(spark, target, number)
     return spark.read.parquet(f"{target}/counts")
+
+
+def newest_deliveries(redelivered: DataFrame) -> DataFrame:
+    """Rows of ``redelivered(shard_id, delivery, ...)`` that belong to their shard's last delivery."""
+    last = redelivered.groupBy("shard_id").agg(F.max("delivery").alias("delivery"))
+    return redelivered.join(broadcast_if_small(last), ["shard_id", "delivery"], "left_semi")
+
+
+def current_lines(first: DataFrame, redelivered: DataFrame) -> DataFrame:
+    """``(shard_id, record_id, line)`` as last delivered: a later delivery replaces its whole shard."""
+    columns = ["shard_id", "record_id", "line"]
+    replaced = broadcast_if_small(redelivered.select("shard_id").distinct())
+    kept = first.join(replaced, "shard_id", "left_anti")
+    return kept.select(columns).unionByName(newest_deliveries(redelivered).select(columns))
+
+
+def replace_redelivered(
+    spark: SparkSession, table: str, first: DataFrame, redelivered: DataFrame, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Counts of the first delivery, stored in ``table``, corrected by later ones as one commit.
+
+    Counts are stored by shard, version 0 for the first delivery and version 1 with the redelivered shards
+    replaced, so a correction counts the new lines alone. A run that finds version 1 changes nothing.
+    """
+
+    def store(counts: DataFrame, number: int) -> None:
+        target = versions.attempt_dir(table, number)
+        counts.write.parquet(f"{target}/counts")
+        versions.commit(spark, target, number)
+
+    newest = versions.latest(spark, table)
+    if not newest:
+        store(count_corpus(first, settings, by=["shard_id"]), 0)
+        newest = versions.latest(spark, table)
+    if newest[0] == 0:
+        stored = spark.read.parquet(f"{newest[1]}/counts")
+        kept = stored.join(broadcast_if_small(redelivered.select("shard_id").distinct()), "shard_id", "left_anti")
+        store(kept.unionByName(count_corpus(newest_deliveries(redelivered), settings, by=["shard_id"])), 1)
+        newest = versions.latest(spark, table)
+    current = spark.read.parquet(f"{newest[1]}/counts")
+    return current.groupBy(*WORDS).agg(F.sum("r0").cast("bigint").alias("r0"), F.sum("r1").cast("bigint").alias("r1"))

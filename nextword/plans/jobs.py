@@ -23,7 +23,7 @@ from nextword.operators.counts import (
     held_out_totals,
     unpivot_folds,
 )
-from nextword.operators.estimate import attach_class_stats, score_trigrams
+from nextword.operators.estimate import attach_class_stats, context_probability_mass, score_trigrams
 from nextword.operators.ordering import broadcast_if_small
 from nextword.operators.records import (
     assign_folds,
@@ -123,17 +123,18 @@ def folded_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Split lines into accepted records and rejected lines with one pass, return the rejects.
+    """Store accepted records and rejected lines apart, return the rejects.
 
-    The split is written partitioned by outcome: ``outcome=accepted`` holds the records,
-    every other folder the rejected lines of one reason.
+    The two are tables of their own, ``accepted`` and ``rejected``, in one folder.
     """
     out = work_dir(spark, "quarantine")
-    classify_lines(_lines(spark, tables)).select(
-        "record_id", "shard_id", "line", "w1", "w2", "w3", "occurrences", "outcome"
-    ).write.partitionBy("outcome").parquet(out)
-    rejected = spark.read.parquet(out).where(F.col("outcome") != "accepted")
-    return rejected.select("record_id", "shard_id", "line", F.col("outcome").alias("reason"))
+    classified = classify_lines(_lines(spark, tables))
+    accepted = classified.where(F.col("outcome") == "accepted")
+    accepted.select("record_id", "shard_id", "w1", "w2", "w3", "occurrences").write.parquet(f"{out}/accepted")
+    rejected = classified.where(F.col("outcome") != "accepted")
+    rejected = rejected.select("record_id", "shard_id", "line", F.col("outcome").alias("reason"))
+    rejected.write.parquet(f"{out}/rejected")
+    return spark.read.schema(rejected.schema).parquet(f"{out}/rejected")
 
 
 def unreadable_count_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -180,7 +181,7 @@ def class_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def trigram_class_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Each trigram and fold with the statistics of its class."""
-    counts = _counts(spark, tables)
+    counts = checkpoint(_counts(spark, tables))
     return attach_class_stats(unpivot_folds(counts), _classes(counts))
 
 
@@ -212,11 +213,13 @@ def estimator_agreement(spark: SparkSession, tables: str) -> DataFrame:
 
 def held_out_hit_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Top-5 hit rate on held-out records of models built from the other records."""
-    from nextword.operators.evaluation import held_out_hit_rates
+    from nextword.operators.evaluation import held_out_hit_rates, split_held_out
 
+    lines = _lines(spark, tables)
+    with_total = pooled_with_total(enrich_counts(count_corpus(split_held_out(lines)[0])))
     return held_out_hit_rates(
-        _lines(spark, tables),
-        build=lambda training, estimator: model_frame(training, ModelSettings(estimator=estimator)),
+        lines,
+        build=lambda _, estimator: ranking.quantize_scores(score_trigrams(with_total, estimator)),
         clean=lambda held_out: clean_records(held_out, keep=("record_id",)),
         k=TOP_K,
     )
@@ -274,8 +277,12 @@ def served_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 def requested_context_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per requested context: how often it was asked and how many continuations exist."""
-    model = model_frame(_lines(spark, tables), HEBREW_COMPAT)
-    return ranking.context_coverage(model, _requests(spark, tables))
+    return ranking.context_coverage(_counts(spark, tables), _requests(spark, tables))
+
+
+def probability_mass(spark: SparkSession, tables: str) -> DataFrame:
+    """Per context, the sum and number of its scores under each estimator; a distribution would sum to 1."""
+    return context_probability_mass(_with_total(spark, tables))
 
 
 # Stage text ----------------------------------------------------------------------------
@@ -490,3 +497,17 @@ def upserted_counts(spark: SparkSession, tables: str) -> DataFrame:
     first = hebrew_step1.agg(F.min("run_id").alias("run_id"))
     base = stage_jobs.stored_counts(hebrew_step1.join(first, "run_id", "left_semi"), lines).drop("run_id")
     return delivery.upsert_counts(spark, work_dir(spark, "counts-table"), _lines(spark, tables), seed=base)
+
+
+def current_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts in which a shard that was delivered again replaces what it held before."""
+    redelivered = read_table(spark, tables, "redelivered_lines")
+    table = work_dir(spark, "current-counts")
+    return delivery.replace_redelivered(spark, table, _lines(spark, tables), redelivered)
+
+
+def changed_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Trigrams whose score or rank changed once shards were delivered again."""
+    lines = _lines(spark, tables)
+    current = delivery.current_lines(lines, read_table(spark, tables, "redelivered_lines"))
+    return ranking.model_changes(model_frame(lines, HEBREW_COMPAT), model_frame(current, HEBREW_COMPAT))

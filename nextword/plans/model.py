@@ -11,8 +11,9 @@ checked; N is derived from it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from nextword.operators.estimate import (
 from nextword.operators.ordering import broadcast_if_small
 from nextword.operators.ranking import quantize_scores
 from nextword.operators.records import assign_folds, clean_records
-from nextword.session import checkpoint, committed
-from nextword.sources import stages
+from nextword.session import checkpoint
+from nextword.sources import stages, versions
 
 
 @dataclass(frozen=True)
@@ -104,6 +105,26 @@ def model_frame(lines: DataFrame, settings: ModelSettings = ModelSettings(), by:
     return quantize_scores(scored) if settings.quantized else scored
 
 
+def keep_settings(spark: SparkSession, out: str, settings: ModelSettings) -> None:
+    """Store ``settings`` with the build in ``out``; refuse a folder that holds a build with others."""
+    own = json.dumps(asdict(settings), sort_keys=True)
+    if stored := versions.finished(spark, f"{out}/settings"):
+        found = spark.read.text(stored).first()[0]
+        if found != own:
+            raise ValueError(f"{out} holds a model built with {found}, not {own}; choose another folder")
+    else:
+        spark.createDataFrame([(own,)], "value string").coalesce(1).write.text(versions.unused(spark, f"{out}/settings"))
+
+
+def stage_folder(spark: SparkSession, out: str, stage: str, write: Callable[[str], None]) -> str:
+    """Folder of a finished stage in ``out``; ``write`` makes it, in a folder it is given, where there is none."""
+    if found := versions.finished(spark, f"{out}/{stage}"):
+        return found
+    target = versions.unused(spark, f"{out}/{stage}")
+    write(target)
+    return target
+
+
 def build_model(
     spark: SparkSession,
     lines: DataFrame,
@@ -112,35 +133,43 @@ def build_model(
 ) -> DataFrame:
     """Run the staged build into ``out_dir`` and return the model read from its file.
 
-    Writes ``step1`` (counts), ``step2`` (class statistics), ``step3`` (scores) and
-    ``model`` (one ordered file). Each stage starts from the text of the one before. A
-    stage whose folder is already committed (it has Spark's ``_SUCCESS`` marker) is
-    taken as done, so running the same build again after a stop resumes after the last
-    finished stage; a stage folder left without the marker makes the write fail rather
-    than be replaced.
+    Writes ``settings``, ``step1`` (counts), ``step2`` (class statistics), ``step3`` (scores) and
+    ``model`` (one ordered file). Each stage starts from the text of the one before. A stage
+    that was written to the end (it has Spark's ``_SUCCESS`` marker) is taken as done, so the same
+    build run again after a stop goes on from there. What an interrupted write left is neither
+    read nor replaced; the stage is then written to ``<stage>.retry-<id>`` beside it. A
+    folder that holds a build with other settings is refused.
     """
     out = out_dir.rstrip("/")
-    if not committed(spark, f"{out}/step1"):
-        stages.write_lines(stages.counts_lines(count_corpus(lines, settings)), f"{out}/step1")
-    return finish_from_counts(spark, out, settings)
-
-
-def finish_from_counts(spark: SparkSession, out: str, settings: ModelSettings) -> DataFrame:
-    """Stages 2 to 4 from the counts text in ``<out>/step1``."""
-    if not committed(spark, f"{out}/step3"):
-        counts = stages.read_stage_text(spark, f"{out}/step1", "step1")
-        enriched = enrich_counts(counts, materialize=False)
-        if not committed(spark, f"{out}/step2"):
-            stages.write_lines(stages.stats_lines_from_pairs(enriched), f"{out}/step2")
+    keep_settings(spark, out, settings)
+    step1 = stage_folder(
+        spark, out, "step1", lambda to: stages.write_lines(stages.counts_lines(count_corpus(lines, settings)), to)
+    )
+    return finish_from_counts(spark, out, step1, settings)
+
+
+def finish_from_counts(spark: SparkSession, out: str, step1: str, settings: ModelSettings) -> DataFrame:
+    """Stages 2 to 4 from the counts text in the folder ``step1``."""
+    step3 = versions.finished(spark, f"{out}/step3")
+    if not step3:
+        enriched = enrich_counts(stages.read_stage_text(spark, step1, "step1"), materialize=False)
+        stage_folder(spark, out, "step2", lambda to: stages.write_lines(stages.stats_lines_from_pairs(enriched), to))
         scored = score_trigrams(pooled_with_total(enriched), settings.estimator)
-        stages.write_lines(stages.scored_lines(scored), f"{out}/step3")
-    return finish_from_scores(spark, out, settings.quantized)
+        step3 = stage_folder(spark, out, "step3", lambda to: stages.write_lines(stages.scored_lines(scored), to))
+    return finish_from_scores(spark, out, step3, settings.quantized)
+
+
+def stored_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores from their text; a missing one, which is written as NaN, is null again."""
+    scored = stages.read_stage_text(spark, folder, "step3")
+    return scored.withColumn("probability", F.when(~F.isnan("probability"), F.col("probability")))
+
+
+def finish_from_scores(spark: SparkSession, out: str, step3: str, quantized: bool = True) -> DataFrame:
+    """Stage 4 from the scores text in the folder ``step3``: one ordered model file."""
 
+    def write(to: str) -> None:
+        scored = stored_scores(spark, step3)
+        stages.write_model_text(quantize_scores(scored) if quantized else scored, to)
 
-def finish_from_scores(spark: SparkSession, out: str, quantized: bool = True) -> DataFrame:
-    """Stage 4 from the scores text in ``<out>/step3``: one ordered model file."""
-    if not committed(spark, f"{out}/model"):
-        scored = stages.read_stage_text(spark, f"{out}/step3", "step3")
-        model = quantize_scores(scored) if quantized else scored
-        stages.write_model_text(model, f"{out}/model")
-    return stages.read_stage_text(spark, f"{out}/model", "step3")
+    return stored_scores(spark, stage_folder(spark, out, "model", write))

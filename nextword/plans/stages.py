@@ -15,9 +15,9 @@ from nextword.operators.counts import WORDS, frequency_classes, total_from_class
 from nextword.operators.estimate import attach_class_stats, fold_class_columns, probability, with_class_stats
 from nextword.operators.ordering import broadcast_if_small
 from nextword.operators.ranking import model_order, quantize_scores, sort_model
-from nextword.plans.model import ModelSettings, count_corpus, pooled_with_total
-from nextword.session import checkpoint, committed, work_dir
-from nextword.sources import stages
+from nextword.plans.model import ModelSettings, count_corpus, keep_settings, pooled_with_total, stage_folder
+from nextword.session import checkpoint, work_dir
+from nextword.sources import stages, versions
 
 RUN = ["run_id"]
 
@@ -30,13 +30,13 @@ def count_and_split_corpus(spark: SparkSession, lines: DataFrame, out_dir: str,
     committed in ``out_dir`` are reused.
     """
     out = out_dir.rstrip("/")
-    if not committed(spark, f"{out}/step1"):
-        stages.write_lines(stages.counts_lines(count_corpus(lines, settings)), f"{out}/step1")
-    counts = stages.read_stage_text(spark, f"{out}/step1", "step1")
-    if not committed(spark, f"{out}/n_total"):
-        total = counts.agg(F.coalesce(F.sum(F.col("r0") + F.col("r1")), F.lit(0)).cast("bigint").alias("n_total"))
-        total.select(F.col("n_total").cast("string").alias("line")).coalesce(1).write.text(f"{out}/n_total")
-    n_total = spark.read.text(f"{out}/n_total").select(F.col("value").cast("bigint").alias("n_total"))
+    keep_settings(spark, out, settings)
+    step1 = stage_folder(
+        spark, out, "step1", lambda to: stages.write_lines(stages.counts_lines(count_corpus(lines, settings)), to)
+    )
+    counts = stages.read_stage_text(spark, step1, "step1")
+    total = counts.agg(F.coalesce(F.sum(F.col("r0") + F.col("r1")), F.lit(0)).cast("bigint").cast("string").alias("line"))
+    n_total = spark.read.text(stage_folder(spark, out, "n_total", lambda to: total.coalesce(1).write.text(to))).select(F.col("value").cast("bigint").alias("n_total"))
     return counts.crossJoin(F.broadcast(n_total))
 
 
@@ -67,19 +67,20 @@ def run_classes(counts: DataFrame) -> DataFrame:
 
 def class_stats_from_counts(runs: DataFrame, stage_lines: DataFrame) -> DataFrame:
     """``(run_id, w1, w2, w3, fold, n_r, t_r)`` for every step1 run, each run separately."""
-    counts = stored_counts(runs, stage_lines)
+    counts = checkpoint(stored_counts(runs, stage_lines))
     return attach_class_stats(unpivot_folds(counts, RUN), run_classes(counts), RUN)
 
 
 def run_folders(runs: DataFrame, out_dir: str | None = None) -> dict[int, str]:
-    """Output folder of every run: its ``output_path``, or a folder of that name under ``out_dir``.
+    """Output folder of every run: its ``output_path``, or ``<run_id>/<that path>`` under ``out_dir``.
 
     The run table is a small control table, one row per run, so it is read on the driver.
     """
     folders = {}
     for row in runs.select("run_id", "output_path").collect():
         path = row["output_path"].rstrip("/")
-        folders[row["run_id"]] = f"{out_dir.rstrip('/')}/{path.rsplit('/', 1)[-1]}" if out_dir else path
+        place = path.split(":", 1)[-1].lstrip("/")
+        folders[row["run_id"]] = f"{out_dir.rstrip('/')}/{row['run_id']}/{place}" if out_dir else path
     return folders
 
 
@@ -89,18 +90,18 @@ def write_per_run(spark: SparkSession, rows: DataFrame, folders: dict[int, str],
 
     The rows are first stored once as a table partitioned by run in a fresh folder of the
     shared root; each run's text is then written from its own partition alone. With
-    ``ordered`` each run's lines form one file in model order. A run whose stage folder
-    is already committed is left as it is.
+    ``ordered`` each run's lines form one file in model order. A run whose stage was written to the
+    end is left as it is; what an interrupted write left is passed over (see ``versions.unused``).
     """
     staged = work_dir(spark, f"runs-{stage}")
     rows.write.partitionBy("run_id").parquet(staged)
     for run_id, folder in sorted(folders.items()):
-        target = f"{folder}/{stage}"
-        if committed(spark, target):
+        if versions.finished(spark, f"{folder}/{stage}"):
             continue
-        part = spark.read.parquet(staged).where(F.col("run_id") == F.lit(run_id))
+        target = versions.unused(spark, f"{folder}/{stage}")
+        part = spark.read.schema(rows.schema).parquet(staged).where(F.col("run_id") == F.lit(run_id))
         if ordered:
-            part.orderBy(*model_order()).coalesce(1).select("line").write.text(target)
+            part.repartition(1).sortWithinPartitions(*model_order()).select("line").write.text(target)
         else:
             part.select("line").write.text(target)
 
@@ -155,7 +156,7 @@ def resume_stopped_runs(spark: SparkSession, runs: DataFrame, stage_lines: DataF
 
     step1 runs get class statistics, scores and a model; step2 runs scores and a model;
     step3 runs a model. Each run's remaining stages go to its own output folder (its
-    ``output_path``, or a folder of that name under ``out_dir``): ``step2``, ``step3``
+    ``output_path``, or a folder for it under ``out_dir``): ``step2``, ``step3``
     and ``model`` (one ordered file). Earlier stages are not recomputed and the alphabet
     is not applied again. Stages already committed in a run's folder are kept, and the
     outputs are deterministic, so a rerun after a stop gives the same files.

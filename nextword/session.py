@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -78,6 +78,15 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
+def consume(batch: DataFrame) -> None:
+    """Compute ``batch`` and keep nothing.
+
+    A streaming batch with state must be read to its end even if its result is stored already: its state is
+    committed only then.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder``; empty when it does not exist."""
     fs, hpath = _hadoop_path(spark, folder)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextword.functions.text import lenient_count, split_fields
+
 _SEPARATORS = r"[ \t\n\f\r]+"
 KEY_STRIDE = 1_000_000  # positions per document in the record key
 
@@ -77,15 +79,18 @@ def valid_document_records(documents: DataFrame, alphabet: str, min_length: int
 
     A word never holds a space, tab, LF, FF or CR, so a record's line splits back into
     its own words and count, unless a word holds a vertical tab: the line parser splits
-    on it, the tokenizer does not. Only such records go through their text line.
+    on it, the tokenizer does not. Only such a record's text is split again, in place.
     """
-    from nextword.operators.records import clean_records, valid_words
-
-    records = documents_to_records(documents)
-    has_vt = (F.col("w1").contains("\x0b") | F.col("w2").contains("\x0b") | F.col("w3").contains("\x0b"))
-    direct = records.where(~has_vt & valid_words(alphabet, min_length))
-    through_text = clean_records(record_lines(records.where(has_vt)), alphabet, min_length, keep=("record_id",))
-    return direct.unionByName(through_text)
+    from nextword.operators.records import valid_words
+
+    has_vt = F.concat("w1", "w2", "w3").contains("\x0b")
+    count = F.col("occurrences").cast("string")
+    line = F.concat_ws(" ", "w1", "w2", "w3", F.lit("2000"), count, F.lit("1"), F.lit("1"))
+    fields = F.when(has_vt, split_fields(line)).otherwise(F.array("w1", "w2", "w3", F.lit("2000"), count))
+    parsed = documents_to_records(documents).select("record_id", fields.alias("f")).select(
+        "record_id", *[F.get("f", i).alias(f"w{i + 1}") for i in range(3)], lenient_count(F.get("f", 4)).alias("occurrences")
+    )
+    return parsed.where(valid_words(alphabet, min_length))
 
 
 def document_openings(documents: DataFrame) -> DataFrame:

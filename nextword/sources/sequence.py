@@ -10,6 +10,7 @@ is read more than once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LINES_SCHEMA = "record_id bigint, line string"
 
@@ -27,13 +28,18 @@ def read_sequence_lines(spark: SparkSession, path: str, min_partitions: int | No
         "org.apache.hadoop.io.Text",
         minSplits=min_partitions,
     )
-    return spark.createDataFrame(rdd, LINES_SCHEMA)
+    return spark.createDataFrame(rdd, LINES_SCHEMA, verifySchema=False)
 
 
 def write_sequence_lines(lines: DataFrame, path: str) -> None:
     """Write ``(record_id, line)`` rows as SequenceFiles, one file per partition.
 
     PySpark picks the Writable type of a key from its value: keys that fit in 32 bits
-    are stored as ``IntWritable`` and larger ones as ``LongWritable``.
+    are stored as ``IntWritable`` and larger ones as ``LongWritable``. A file holds one type, so
+    lines with both kinds of key are refused.
     """
+    small = F.col("record_id").between(-(1 << 31), (1 << 31) - 1)
+    kinds = lines.agg(F.bool_or(small), F.bool_or(~small)).first()
+    if all(kinds):
+        raise ValueError("keys within 32 bits and beyond cannot go into one SequenceFile folder; write them apart")
     lines.select("record_id", "line").rdd.map(tuple).saveAsSequenceFile(path)

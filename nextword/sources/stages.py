@@ -69,10 +69,10 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def write_single_file(lines: DataFrame, order: Sequence[Column], path: str) -> None:
     """Write ``lines`` in ``order`` as exactly one text file in the folder ``path``.
 
-    The rows are range-sorted by many tasks; one task then concatenates the sorted
-    partitions in order while writing.
+    One task sorts and writes all rows. Joining partitions that were sorted before would not do: Spark
+    promises no order among those that one task reads.
     """
-    lines.orderBy(*order).coalesce(1).select("line").write.text(path)
+    lines.repartition(1).sortWithinPartitions(*order).select("line").write.text(path)
 
 
 def model_lines_in_order(model: DataFrame) -> DataFrame:

@@ -5,22 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Tables whose rows are parsed or tokenized, so that spreading a thin scan pays off.
-PARSED_TABLES = frozenset({"trigram_lines", "stage_lines", "documents", "prediction_requests"})
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``.
 
-    With ``spread`` (by default for tables whose rows are parsed), a scan that yields
-    fewer partitions than the cluster has cores (one small file with one row group,
-    say) is spread over the cores, since parsing lines costs far more than moving them.
-    A large table already has enough splits and is left as it is.
+    ``partitions`` deals the rows out anew, for a caller who knows that the file has too few row
+    groups for the work to come. Without it the scan's own splits are used.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread is None:
-        spread = name in PARSED_TABLES
-    cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return df.repartition(partitions) if partitions else df

@@ -34,7 +34,7 @@ def read_text_lines(spark: SparkSession, path: str, whole_files: bool = False) -
         "org.apache.hadoop.io.LongWritable",
         "org.apache.hadoop.io.Text",
     )
-    return spark.createDataFrame(rdd, "record_id bigint, line string")
+    return spark.createDataFrame(rdd, "record_id bigint, line string", verifySchema=False)
 
 
 def lines_from_bodies(files: DataFrame, key_cols=("shard_id",), body_col: str = "body") -> DataFrame:

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from nextword.session import committed, list_names
+from nextword.session import committed, list_names, path_exists
 
 
 def attempt_dir(table: str, number: int) -> str:
@@ -38,6 +38,22 @@ def committed_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]
     return sorted(found.items())
 
 
+def finished(spark: SparkSession, folder: str) -> str | None:
+    """Where the output ``folder`` was written to the end: there, or in a retry beside it; None if nowhere."""
+    folder = folder.rstrip("/")
+    if committed(spark, folder):
+        return folder
+    parent, name = folder.rsplit("/", 1)
+    retries = (f"{parent}/{x}" for x in sorted(list_names(spark, parent)) if x.startswith(f"{name}.retry-"))
+    return next((x for x in retries if committed(spark, x)), None)
+
+
+def unused(spark: SparkSession, folder: str) -> str:
+    """``folder``, or a fresh retry beside it where an interrupted write left something behind."""
+    folder = folder.rstrip("/")
+    return f"{folder}.retry-{uuid.uuid4().hex[:12]}" if path_exists(spark, folder) else folder
+
+
 def latest(spark: SparkSession, table: str, before: int | None = None) -> tuple[int, str] | None:
     """The newest committed version, optionally only among those numbered below ``before``."""
     versions = [v for v in committed_versions(spark, table) if before is None or v[0] < before]

@@ -13,7 +13,7 @@ a global aggregation over the same files. Republishing the model after a batch
 re-scores the whole table, since classes and scores depend on every count.
 
 A restart from the stream checkpoints replays at most the last epoch, whose version
-is then found already committed and skipped: no input is lost or counted twice, and
+is then found already committed; the batch is read, so that its state is kept, and stored no more: no input is lost or counted twice, and
 nothing is deleted.
 """
 
@@ -29,6 +29,7 @@ from nextword.operators.estimate import score_trigrams
 from nextword.operators.ranking import model_order, quantize_scores
 from nextword.operators.records import assign_folds, clean_records
 from nextword.plans.model import ModelSettings, enrich_counts, pooled_with_total
+from nextword.session import consume
 from nextword.sources import versions
 
 LINE_FIGURES = ("records_read", "records_well_formed", "records_valid")
@@ -88,6 +89,7 @@ class CountsTable:
         """Store one epoch's changed trigrams (with their new totals) as a committed version."""
         done = versions.committed_versions(self.spark, self.path)
         if any(number == epoch_id for number, _ in done):
+            consume(changed)
             return
         target = versions.attempt_dir(self.path, epoch_id)
         changed.select(*WORDS, "r0", "r1").write.parquet(f"{target}/changes")
@@ -104,6 +106,7 @@ class CountsTable:
     def apply_figures(self, figures: DataFrame, epoch_id: int) -> None:
         """Store the running line figures after one epoch."""
         if any(number == epoch_id for number, _ in versions.committed_versions(self.spark, self.figures_path)):
+            consume(figures)
             return
         target = versions.attempt_dir(self.figures_path, epoch_id)
         figures.write.parquet(f"{target}/figures")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nextword.operators.ordering import broadcast_if_small, with_position
+from nextword.session import consume
 from nextword.sources import versions
 from nextword.operators.ranking import continuation_order
 
@@ -53,7 +54,16 @@ class AnswerWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         if any(number == epoch_id for number, _ in versions.committed_versions(batch.sparkSession, self.results)):
+            consume(batch)
             return
+        # The batch comes from the state store; it is read there once and used three times.
+        batch = batch.persist()
+        try:
+            self._answer(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    def _answer(self, batch: DataFrame, epoch_id: int) -> None:
         k_max = batch.agg(F.max("k_used")).first()[0]
         if k_max is None:
             return

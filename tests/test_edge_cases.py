@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from nextword.functions.numbers import java_double_string, quantize
@@ -127,19 +128,9 @@ def test_repeats_add_and_results_ignore_partitioning(spark):
     assert one == many and one[0].r0 == sum(i % 3 + 1 for i in range(0, 40, 2)) + 1
 
 
-def test_java_double_text_without_the_shortest_formatter(spark):
+def test_java_double_text_needs_the_shortest_formatter(spark, monkeypatch):
     from nextword.functions import numbers
 
-    key = spark.sparkContext.applicationId
-    saved = numbers._formatter_found.get(key)
-    numbers._formatter_found[key] = False
-    try:
-        df = spark.createDataFrame([(0.001,), (1e-4,), (1e23,)], "p double")
-        got = [r.s for r in df.select(java_double_string(F.col("p")).alias("s")).collect()]
-    finally:
-        if saved is None:
-            numbers._formatter_found.pop(key, None)
-        else:
-            numbers._formatter_found[key] = saved
-    # Double.toString of Java 17: same layout, one digit more for 1e23.
-    assert got == ["0.001", "1.0E-4", "9.999999999999999E22"]
+    monkeypatch.setattr(numbers, "_SHORTEST_FORMATTER", "org.example.Missing")
+    with pytest.raises(Exception, match="org.example.Missing"):
+        spark.range(1).select(numbers.java_double_string(F.lit(0.5))).collect()

@@ -89,7 +89,7 @@ def test_resumed_runs_write_into_their_own_folders(spark, small_dir):
     out = work_dir(spark, "resume-test")
     first = _rows(resume_stopped_runs(spark, runs, read_table(spark, small_dir, "stage_lines"), out))
     local = out.removeprefix("file:")
-    stages_of = {r.output_path.rstrip("/").rsplit("/", 1)[-1]: r.last_stage for r in runs.collect()}
+    stages_of = {f"{r.run_id}/{r.output_path.split(':', 1)[-1].strip('/')}": r.last_stage for r in runs.collect()}
     expected = {"step1": ["step2", "step3", "model"], "step2": ["step3", "model"], "step3": ["model"]}
     for name, last in stages_of.items():
         assert sorted(os.listdir(f"{local}/{name}")) == sorted(expected[last])
