@@ -88,8 +88,12 @@ class BackoffModel:
         """``counted(before, word, times)`` has one row per pair seen in training."""
         words = checkpoint(counted.groupBy("word").agg(F.sum("times").alias("count")))
         self.tokens, self.distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-        self.words = words.withColumn("p", _discounted(words) / F.lit(float(max(self.tokens, 1))))
-        self.unknown = 1.0 - (self.words.agg(F.sum("p")).first()[0] or 0.0)
+        kept = _discounted(words)
+        given = words.agg(F.sum(kept)).first()[0] or 0.0
+        # Unknown words get what discounting frees; where all counts are trusted, one more token makes room.
+        total = float(self.tokens + (given >= self.tokens))
+        self.words = words.withColumn("p", kept / F.lit(total))
+        self.unknown = 1.0 - given / total
         pairs = counted.withColumn("kept", _discounted(counted, "times"))
         pairs = pairs.join(self.words, "word")
         contexts = pairs.groupBy("before").agg(
