@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,13 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, stretches))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> WordTokenizer:
+    """One tokenizer a process, so that what it remembers serves every task that the process runs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores already
+    return WordTokenizer(vocabulary)
+
+
 def tokenized_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``(doc_id, start, length, ids_crc32, doc_tokens)``: each document cut after every ``size`` tokens.
 
@@ -52,7 +61,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKE
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = _tokenizer(vocabulary)
         end = END_TOKEN.to_bytes(4, "little")
         for batch in batches:
             rows, pieces = [], []

@@ -10,6 +10,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -117,6 +118,12 @@ class TokenCounter(dict):
         return self._merged(first) + sum(n if n >= 0 else self._merged(" " + x) for x, n in zip(rest, known))
 
 
+@lru_cache(maxsize=1)
+def _counter(vocabulary: str) -> TokenCounter:
+    """One counter a process, so that what it remembers serves every task that the process runs."""
+    return TokenCounter(vocabulary)
+
+
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """Content of one vocabulary file, read through Spark so that any store will do."""
     return spark.read.text(path, wholetext=True).first()[0]
@@ -131,7 +138,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKENS)
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(vocabulary)
+        counter = _counter(vocabulary)
         for batch in batches:
             counts = pa.array([counter.count(text) for text in each_text(batch)], pa.int64())
             yield pa.RecordBatch.from_arrays(
