@@ -122,12 +122,12 @@ def _shard(group: pd.DataFrame) -> pd.DataFrame:
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, starts in zip(each_text(batch), batch.column("starts").to_pylist()):
+        runs = (batch.column(name).to_pylist() for name in ("begins", "ends"))
+        for text, begins, ends in zip(each_text(batch), *runs):
             data = np.frombuffer(text.encode(), np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
-            places = np.unique(np.array(starts or [], np.int64))
-            edges[places] += 1
-            edges[places + LENGTH] -= 1
+            np.add.at(edges, np.array(begins or [], np.int64), 1)
+            np.add.at(edges, np.array(ends or [], np.int64) + LENGTH - 1, -1)
             gone = np.cumsum(edges)[:-1] > 0
             spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
             out.append((len(data), int(gone.sum()), int(spans), data[~gone].tobytes()))
@@ -166,10 +166,16 @@ def remove_repeated_passages(docs: DataFrame, shard_bytes: int = BLOCK_BYTES) ->
     total = strings.agg(F.coalesce(F.sum(F.octet_length("string")), F.lit(0))).first()[0]
     shard = F.pmod(F.xxhash64("key"), F.lit(1 + total // shard_bytes))
     held = distinct.groupBy(shard.alias("shard")).applyInPandas(_shard, "key bigint, own bigint, holders array<bigint>")
-    earlier = F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull())
-    places = strings.drop("string").join(held, ["key", "own"]).select("row", earlier.alias("starts")).where(F.size("starts") > 0)
-    places = places.groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    # Where runs of strings that an earlier document holds begin, and the places just after their last starts.
+    is_earlier = lambda i: F.coalesce(F.get("holders", i) < F.col("doc_id"), F.lit(False))
+    places = F.sequence(F.lit(0), F.size("holders"))
+    begins = F.filter(places, lambda i: is_earlier(i) & ~is_earlier(i - 1))
+    ends = F.filter(places, lambda i: ~is_earlier(i) & is_earlier(i - 1))
+    shifted = lambda found: F.transform(found, lambda i: i + F.col("start"))
+    runs = strings.drop("string").join(held, ["key", "own"]).select("row", shifted(begins).alias("begins"), shifted(ends).alias("ends"))
+    runs = runs.where(F.size("begins") > 0).groupBy("row")
+    runs = runs.agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("begins", "ends")])
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.join(places, "row", "left").select("doc_id", "text", "starts").mapInArrow(
+    return rows.join(runs, "row", "left").select("doc_id", "text", "begins", "ends").mapInArrow(
         _kept, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     )
