@@ -46,7 +46,7 @@ from nextword.plans.model import (
     model_from_records,
     pooled_with_total,
 )
-from nextword.session import checkpoint, work_dir
+from nextword.session import checkpoint, work_dir, wrapping_sums
 from nextword.sources import stages
 from nextword.sources.documents import document_openings, documents_to_lines, valid_document_records
 from nextword.sources.tables import read_table
@@ -503,11 +503,13 @@ def current_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Counts in which a shard that was delivered again replaces what it held before."""
     redelivered = read_table(spark, tables, "redelivered_lines")
     table = work_dir(spark, "current-counts")
-    return delivery.replace_redelivered(spark, table, _lines(spark, tables), redelivered)
+    with wrapping_sums(spark):  # redelivered counts reach the 64-bit limit
+        return delivery.replace_redelivered(spark, table, _lines(spark, tables), redelivered)
 
 
 def changed_model(spark: SparkSession, tables: str) -> DataFrame:
     """Trigrams whose score or rank changed once shards were delivered again."""
     lines = _lines(spark, tables)
     current = delivery.current_lines(lines, read_table(spark, tables, "redelivered_lines"))
-    return ranking.model_changes(model_frame(lines, HEBREW_COMPAT), model_frame(current, HEBREW_COMPAT))
+    with wrapping_sums(spark):  # redelivered counts reach the 64-bit limit
+        return ranking.model_changes(model_frame(lines, HEBREW_COMPAT), model_frame(current, HEBREW_COMPAT))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +89,17 @@ def consume(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
+@contextmanager
+def wrapping_sums(spark: SparkSession) -> Iterator[None]:
+    """Sums in DataFrames made inside wrap beyond 64 bits, as in stored builds, and do not fail the job."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder``; empty when it does not exist."""
     fs, hpath = _hadoop_path(spark, folder)
