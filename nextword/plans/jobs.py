@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.functions.alphabets import HEBREW, LATIN
-from nextword.operators import audits, ranking
+from nextword.operators import audits, ranking, smoothing
 from nextword.operators.counts import (
     corpus_total,
     count_of_counts,
@@ -285,6 +285,24 @@ def probability_mass(spark: SparkSession, tables: str) -> DataFrame:
     return context_probability_mass(_with_total(spark, tables))
 
 
+def smoothed_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Next-word probabilities that sum to 1 in every context."""
+    return smoothing.smoothed_model(_counts(spark, tables).withColumn("count", F.col("r0") + F.col("r1")))
+
+
+def held_out_perplexity(spark: SparkSession, tables: str) -> DataFrame:
+    """Perplexity of a smoothed model of one fold on the other."""
+    counts = checkpoint(_counts(spark, tables))
+    model = smoothing.smoothed_model(counts.withColumn("count", F.col("r0")))
+    return smoothing.perplexity(model, counts.select("w1", "w2", "w3", F.col("r1").alias("count")))
+
+
+def backoff_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Best next words of every requested context, from shorter contexts where it is unknown."""
+    counts = _counts(spark, tables).withColumn("count", F.col("r0") + F.col("r1"))
+    return smoothing.predict_with_backoff(counts, ranking.requested_contexts(_requests(spark, tables)), TOP_K)
+
+
 # Stage text ----------------------------------------------------------------------------
 
 def _stage_lines(spark: SparkSession, tables: str, stage: str) -> DataFrame:
