@@ -23,7 +23,7 @@ from nextword.session import work_dir
 LENGTH = 50
 GRAM_BYTES = 16
 #: Suffixes are sorted in blocks of so many bytes; a shard's blocks are merged by binary search.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 _PLACE_BITS = np.uint64(31)
 _MULTIPLIERS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 

@@ -20,8 +20,9 @@ def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first = np.zeros(size, np.uint64)
     for i in range(8):
         first = (first << np.uint64(8)) | padded[i : i + size]
-    order = np.argsort(first, kind="stable")
-    begins = np.concatenate(([True], first[order][1:] != first[order][:-1]))
+    order = np.argsort(first)
+    first = first[order]
+    begins = np.concatenate(([True], first[1:] != first[:-1]))
     rank = np.empty(size, np.int64)
     rank[order] = np.maximum.accumulate(np.where(begins, np.arange(size), 0))
     reach = 8
@@ -32,11 +33,11 @@ def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return order, rank
         open_ = order[places]
         after = np.where(open_ + reach < size, rank[np.minimum(open_ + reach, size - 1)] + 1, 0)
-        group = rank[open_]
-        sorting = np.lexsort((after, group))
-        open_, after, group = open_[sorting], after[sorting], group[sorting]
+        both = rank[open_] << 32 | after  # one number sorts much faster than two columns
+        sorting = np.argsort(both)
+        open_, both = open_[sorting], both[sorting]
         order[places] = open_
-        begins[places] = np.concatenate(([True], (group[1:] != group[:-1]) | (after[1:] != after[:-1])))
+        begins[places] = np.concatenate(([True], both[1:] != both[:-1]))
         rank[open_] = np.maximum.accumulate(np.where(begins[places], places, 0))
         reach *= 2
 
