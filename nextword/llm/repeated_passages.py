@@ -11,7 +11,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,9 +113,25 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _shard(group: pd.DataFrame) -> pd.DataFrame:
-    found = first_holders(group["string"].tolist(), group["holder"].to_numpy())
-    return pd.DataFrame({"key": group["key"], "own": group["own"], "holders": found})
+def _shard(group: pa.Table) -> pa.Table:
+    """``(key, own, places, holders)``: where in each string the smallest holder changes, and to which.
+
+    A last place just behind the string's starts has no holder, which is written as the greatest number.
+    """
+    found = first_holders(group.column("string").to_pylist(), group.column("holder").to_numpy())
+    sizes = np.array([len(x) + 1 for x in found])
+    ends = np.cumsum(sizes)
+    firsts = ends - sizes
+    flat = np.empty(ends[-1], np.int64)
+    last = np.zeros(len(flat), bool)
+    last[ends - 1] = True
+    flat[last], flat[~last] = np.iinfo(np.int64).max, np.concatenate(found)
+    changed = np.concatenate(([True], flat[1:] != flat[:-1])) | last
+    changed[firsts] = True
+    offsets = pa.array(np.concatenate(([0], np.cumsum(changed)[ends - 1])), pa.int32())
+    places = (np.arange(len(flat)) - np.repeat(firsts, sizes))[changed]
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (places, flat[changed])]
+    return pa.table([group.column("key"), group.column("own"), *lists], names=["key", "own", "places", "holders"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,14 +180,18 @@ def remove_repeated_passages(docs: DataFrame, shard_bytes: int = BLOCK_BYTES) ->
     distinct = strings.groupBy("key", "own").agg(F.min("doc_id").alias("holder"), F.first("string").alias("string"))
     total = strings.agg(F.coalesce(F.sum(F.octet_length("string")), F.lit(0))).first()[0]
     shard = F.pmod(F.xxhash64("key"), F.lit(1 + total // shard_bytes))
-    held = distinct.groupBy(shard.alias("shard")).applyInPandas(_shard, "key bigint, own bigint, holders array<bigint>")
+    held = distinct.groupBy(shard.alias("shard")).applyInArrow(
+        _shard, "key bigint, own bigint, places array<bigint>, holders array<bigint>"
+    )
     # Where runs of strings that an earlier document holds begin, and the places just after their last starts.
     is_earlier = lambda i: F.coalesce(F.get("holders", i) < F.col("doc_id"), F.lit(False))
-    places = F.sequence(F.lit(0), F.size("holders"))
-    begins = F.filter(places, lambda i: is_earlier(i) & ~is_earlier(i - 1))
-    ends = F.filter(places, lambda i: ~is_earlier(i) & is_earlier(i - 1))
-    shifted = lambda found: F.transform(found, lambda i: i + F.col("start"))
-    runs = strings.drop("string").join(held, ["key", "own"]).select("row", shifted(begins).alias("begins"), shifted(ends).alias("ends"))
+    changes = F.sequence(F.lit(0), F.size("holders") - 1)
+    begins = F.filter(changes, lambda i: is_earlier(i) & ~is_earlier(i - 1))
+    ends = F.filter(changes, lambda i: ~is_earlier(i) & is_earlier(i - 1))
+    shifted = lambda found: F.transform(found, lambda i: F.get("places", i) + F.col("start"))
+    # A string's first holder keeps it all, unless parts of it stand in other strings of earlier documents.
+    later = strings.drop("string").join(held, ["key", "own"]).where(F.array_min("holders") < F.col("doc_id"))
+    runs = later.select("row", shifted(begins).alias("begins"), shifted(ends).alias("ends"))
     runs = runs.where(F.size("begins") > 0).groupBy("row")
     runs = runs.agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("begins", "ends")])
     kind = rows.schema["doc_id"].dataType.simpleString()
