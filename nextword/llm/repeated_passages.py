@@ -93,10 +93,11 @@ def first_holders(strings: list[bytes], holders: np.ndarray, length: int = LENGT
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, doc_id, text in zip(batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), each_text(batch)):
-            keys = np.unique(filed_strings(np.frombuffer(text.encode(), np.uint8))[0])
-            columns = [np.full(len(keys), row), np.full(len(keys), doc_id), keys]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["row", "doc_id", "key"])
+        found = [np.unique(filed_strings(np.frombuffer(text.encode(), np.uint8))[0]) for text in each_text(batch)]
+        sizes = np.array([len(keys) for keys in found], np.int64)
+        columns = [np.repeat(batch.column(name).to_numpy(), sizes) for name in ("row", "doc_id")]
+        columns.append(np.concatenate([np.zeros(0, np.int64), *found]))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["row", "doc_id", "key"])
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
