@@ -23,6 +23,7 @@ from nextword.session import checkpoint
 TRUSTED_COUNT = 5
 HELD_OUT_PARTS = 10
 _END = 0
+_MIXER = np.int64(0x1E3779B97F4A7C15)
 
 
 def word_pairs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -32,9 +33,12 @@ def word_pairs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     hashed = xxhash.xxh64_intdigest
     words = np.array([_END, *map(hashed, text.encode().lower().split()), _END], np.uint64).view(np.int64)
-    both = np.ascontiguousarray(np.stack([words[:-1], words[1:]], 1)).view("i8,i8").ravel()
-    both, times = np.unique(both, return_counts=True)
-    return both["f0"], both["f1"], times
+    before, word = words[:-1], words[1:]
+    # Equal pairs have equal sums, and one number sorts much faster than two columns.
+    order = np.argsort(before * _MIXER + word)
+    before, word = before[order], word[order]
+    firsts = np.flatnonzero(np.concatenate(([True], (before[1:] != before[:-1]) | (word[1:] != word[:-1]))))
+    return before[firsts], word[firsts], np.diff(firsts, append=len(word))
 
 
 def document_pairs(docs: DataFrame) -> DataFrame:
