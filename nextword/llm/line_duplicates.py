@@ -1,7 +1,7 @@
 """Removal of multi-line passages that the corpus repeats.
 
-Lines are grouped into chunks whose ends depend on the lines around them alone, so that a
-passage falls into the same chunks wherever it stands in a document.
+Two neighbouring lines are the shortest passage. Every pair of neighbours is looked up, so a repeated
+passage is found whole wherever it stands and whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -10,86 +10,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextword.llm.texts import let
+from nextword.operators.ordering import broadcast_if_small
+from nextword.session import checkpoint
 
-#: A chunk ends after one line in so many, on average.
-LINES_PER_CHUNK = 4
-#: A chunk with fewer lines that hold a word is never removed.
-MIN_LINES = 2
+_SPACES = " \t\n\v\f\r"
 
 
-def line_chunks(text: Column, lines_per_chunk: int = LINES_PER_CHUNK) -> Column:
-    """``text`` cut into an array of ``(no, text, lines, key)``; joined by line ends, the chunks give the text.
+def _holds_word(line: Column) -> Column:
+    return F.btrim(line, F.lit(_SPACES)) != ""
 
-    A cyclic-polynomial hash rolls over the hashes of two lines, and a chunk ends where it is
-    divisible by ``lines_per_chunk``. ``lines`` counts those with a character other than white space.
+
+def line_pairs(text: Column) -> Column:
+    """Every two neighbouring lines of ``text`` as an array of ``(no, end, key)``.
+
+    Lines of white space alone are no neighbours but belong to the pair around them. ``no`` and ``end`` are
+    the numbers of its first and last line, from 1, and ``key`` is the SHA-256 digest of its bytes.
     """
 
-    def is_end(hashes: Column, i: Column) -> Column:
-        before = F.when(i > 1, F.element_at(hashes, F.greatest(i - 1, F.lit(1)))).otherwise(F.lit(0))
-        rolled = F.shiftleft(before, 1).bitwiseXOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(F.element_at(hashes, i))
-        return F.pmod(rolled, F.lit(lines_per_chunk)) == 0
-
-    def chunk(lines: Column, ends: Column, k: Column) -> Column:
-        start = F.when(k > 1, F.element_at(ends, F.greatest(k - 1, F.lit(1)))).otherwise(F.lit(0))
-        own = F.slice(lines, start + 1, F.element_at(ends, k) - start)
-        return let(
-            own,
-            lambda part: F.struct(
-                k.alias("no"),
-                F.array_join(part, "\n").alias("text"),
-                F.size(F.filter(part, lambda line: F.trim(line) != "")).alias("lines"),
-                F.xxhash64(F.array_join(part, "\n")).alias("key"),
-            ),
-        )
+    def pair(lines: Column, no: Column, end: Column) -> Column:
+        own = F.array_join(F.slice(lines, no, end - no + 1), "\n")
+        return F.struct(no.alias("no"), end.alias("end"), F.unhex(F.sha2(own, 256)).alias("key"))
 
-    def chunks(lines: Column, ends: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(ends)), lambda k: chunk(lines, ends, k))
+    def pairs(lines: Column, filled: Column) -> Column:
+        count = F.greatest(F.size(filled) - 1, F.lit(0))
+        return F.zip_with(F.slice(filled, F.lit(1), count), F.slice(filled, F.lit(2), count), lambda i, j: pair(lines, i, j))
 
-    def cut(lines: Column, hashes: Column) -> Column:
-        last = F.size(lines)
-        ends = F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | is_end(hashes, i))
-        return let(ends, lambda found: chunks(lines, found))
+    def numbers(lines: Column) -> Column:
+        marked = F.transform(lines, lambda line, i: F.when(_holds_word(line), i + 1))
+        return F.filter(marked, lambda i: i.isNotNull())
 
-    return let(
-        F.split(text, "\n"), lambda lines: let(F.transform(lines, lambda x: F.xxhash64(x)), lambda h: cut(lines, h))
-    )
+    return let(F.split(text, "\n"), lambda lines: let(numbers(lines), lambda filled: pairs(lines, filled)))
 
 
-def remove_repeated_lines(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """``docs`` with every repeated multi-line chunk left only in its first place.
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with every passage of two or more lines left only in its first place.
 
-    The first place is that of the smallest ``doc_id``, then the earliest in the text. Hashes
-    of chunks find the candidates, and only chunks that are equal byte for byte are removed. All
-    columns are kept, ``text`` is shortened and ``n_removed_lines`` is added. Null texts stay null.
-    Rows with the same ``doc_id`` count as one document; those with a null one are left as they are and
-    take no part. A document may lose all its text but never its row.
+    The first place is that of the smallest ``doc_id``, then the earliest in the text. A line is removed if it and
+    a neighbour stand together, byte for byte, at an earlier place, so a line that is repeated alone stays. All
+    columns are kept, ``text`` is shortened and ``n_removed_lines``, without those of white space alone, is added.
+    Null texts stay null. Rows with the same ``doc_id`` and text count as one document; those with a null
+    ``doc_id`` are left as they are and take no part. A document may lose all its text but never its row.
     """
-    chunks = line_chunks(F.coalesce("text", F.lit("")), lines_per_chunk)
-    multiple = F.filter(chunks, lambda c: c["lines"] >= MIN_LINES)
-    places = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(multiple).alias("c"))
-    keys = places.select("doc_id", F.col("c.no").alias("no"), F.col("c.key").alias("key"))
-    spread = keys.groupBy("key").agg(F.min(F.struct("doc_id", "no")).alias("low"), F.max(F.struct("doc_id", "no")).alias("high"))
-    repeated = spread.where("low <> high").select("key")
-    found = places.select("doc_id", "c.*").join(repeated, "key", "left_semi")
-    first = found.groupBy("key", "text").agg(F.min(F.struct("doc_id", "no")).alias("first"))
-    later = found.join(first, ["key", "text"]).where(F.struct("doc_id", "no") != F.col("first"))
-    removed = later.groupBy("doc_id").agg(F.collect_set(F.struct("no", "key")).alias("_removed"))
-    removed = removed.withColumnRenamed("doc_id", "_removed_from")
-
-    def shortened(parts: Column) -> Column:
-        is_left = lambda c: ~F.array_contains(F.col("_removed"), F.struct(c["no"], c["key"]))
-        return let(
-            F.filter(parts, is_left),
-            lambda left: F.struct(
-                F.array_join(F.transform(left, lambda c: c["text"]), "\n").alias("text"),
-                F.aggregate(parts, F.lit(0), lambda n, c: n + c["lines"]).alias("before"),
-                F.aggregate(left, F.lit(0), lambda n, c: n + c["lines"]).alias("after"),
-            ),
+    known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    pairs = known.select("doc_id", F.xxhash64("text").alias("version"), F.explode(line_pairs(F.col("text"))).alias("p"))
+    pairs = pairs.select("p.key", F.struct("doc_id", "version", "p.no", "p.end").alias("place"))
+    spread = pairs.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    repeated = checkpoint(spread.where("first <> last").select("key", "first"))
+    later = pairs.join(broadcast_if_small(repeated), "key").where("place <> first")
+    # Of equal lines in a row, the first two are the first place, which the next pair overlaps.
+    same = (F.col("place.doc_id") == F.col("first.doc_id")) & (F.col("place.version") == F.col("first.version"))
+    start = F.when(same, F.greatest("place.no", F.col("first.end") + 1)).otherwise(F.col("place.no"))
+    removed = later.groupBy(F.col("place.doc_id").alias("_id"), F.col("place.version").alias("_version")).agg(
+        F.flatten(F.collect_list(F.sequence(start, F.col("place.end")))).alias("_removed")
+    )
+
+    def shortened(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("_removed"))
+        gone = F.array_intersect(F.sequence(F.lit(1), F.size(lines)), F.col("_removed"))
+        return F.struct(
+            F.array_join(F.transform(left, lambda i: F.element_at(lines, i)), "\n").alias("text"),
+            F.size(F.filter(gone, lambda i: _holds_word(F.element_at(lines, i)))).alias("lost"),
         )
 
-    joined = docs.join(removed, docs["doc_id"] == removed["_removed_from"], "left")
-    joined = joined.withColumn("_short", F.when(F.col("_removed").isNotNull(), let(chunks, shortened)))
+    joined = docs.join(removed, (docs["doc_id"] == removed["_id"]) & (F.xxhash64(docs["text"]) == removed["_version"]), "left")
+    joined = joined.withColumn("_short", F.when(F.col("_removed").isNotNull(), let(F.split("text", "\n"), shortened)))
     text = F.when(F.col("_short").isNull(), F.col("text")).otherwise(F.col("_short.text"))
-    lost = F.coalesce(F.col("_short.before") - F.col("_short.after"), F.lit(0))
     columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "n_removed_lines"]
-    return joined.select(*columns, lost.alias("n_removed_lines"))
+    return joined.select(*columns, F.coalesce("_short.lost", F.lit(0)).alias("n_removed_lines"))

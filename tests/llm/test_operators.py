@@ -219,6 +219,21 @@ def test_repeated_lines_stay_in_their_first_place_only(docs, rows):
     assert len(unchanged) == 14
 
 
+def test_short_passages_shared_by_other_texts_are_removed_whole(spark):
+    # Made-up texts: each passage of 2 to 5 lines stands between lines that no other text holds.
+    own = lambda i: _prose(3000 + i, 9)
+    passages = [[_prose(2000 + 10 * n + i, 9) for i in range(n % 4 + 2)] for n in range(24)]
+    made = [(n, "\n".join([own(n), *lines, own(100 + n)])) for n, lines in enumerate(passages)]
+    made += [(50 + n, "\n".join([own(200 + n), "", *lines, own(300 + n)])) for n, lines in enumerate(passages)]
+    alone = f"{own(400)}\n{passages[3][0]}\n{own(401)}\n{passages[3][2]}"
+    gap = [own(500), "", own(501), " \t", own(502)]
+    made += [(90, alone), (91, "\n".join(gap)), (92, "\n".join([*gap, own(503)])), (93, "x\nx\nx\nx"), (94, passages[0][0]), (95, f"{own(1)}\n{own(2)}"), (95, f"{own(2)}\n{own(1)}")]
+    got = {(r.doc_id, r.text, r.n_removed_lines) for r in remove_repeated_lines(spark.createDataFrame(made, "doc_id bigint, text string")).collect()}
+    want = {(i, text, 0) for i, text in made if i < 50 or i in (90, 91, 94, 95)}
+    want |= {(50 + n, f"{own(200 + n)}\n\n{own(300 + n)}", len(lines)) for n, lines in enumerate(passages)}
+    assert got == want | {(92, own(503), 3), (93, "x\nx", 2)}
+
+
 def test_quality_counts_equal_brute_force(docs, rows):
     want = Counter()
     for row in rows:
