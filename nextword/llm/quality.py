@@ -16,12 +16,16 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 SYMBOLS = "#*$%&|<>"
-#: Texts shorter than this say too little about their distribution to be judged by it.
+#: Texts shorter than this say too little about their distribution to be judged by it alone.
 MIN_CHARACTERS_COMPARED = 200
 MIN_WORDS_COMPARED = 100
 #: Greatest Jensen-Shannon distance (0 to 1) from the language's reference.
 MAX_CHARACTER_DISTANCE = 0.34
 MAX_WORD_DISTANCE = 0.45
+#: A text with fewer common words than usual may lie this share as far from the reference as one with none.
+MAX_SHARE_OF_BARE = 0.5
+#: Added to that share, divided by the square root of the number of common words to expect, for chance.
+CHANCE_ALLOWANCE = 1.5
 
 #: The most common words of each language.
 COMMON_WORDS = {
@@ -149,8 +153,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than MIN_WORDS words, or over MAX_REPEAT_PERCENT percent of them in repeated
     windows. Other texts are ``kept`` unless their characters or common words lie too far from the
-    reference of their language, the mean distribution of all its long enough texts. Short texts are not
-    compared; a text whose language has no list of common words is compared by characters alone.
+    reference of their language, the mean distribution of all its long enough texts. Too few common words
+    are told by how far a text with none would lie, with more room the shorter the text, so that menus and
+    lists of keywords go and short prose stays. Other differences are not judged in short texts; a text whose
+    language has no list of common words is compared by characters alone.
     Null texts count as empty, null languages as one of their own. Rows are judged one by one, so
     repeated rows and null ids keep their row.
     """
@@ -165,13 +171,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             mean("common", _WORD_BINS).alias("usual_words"),
         )
     )
+    bare = F.array(*[F.lit(0.0)] * (_WORD_BINS - 1), F.lit(1.0))
+    references = references.withColumn("bare_distance", jensen_shannon(bare, F.col("usual_words")))
+    others, usual_others = F.col("common")[_WORD_BINS - 1], F.col("usual_words")[_WORD_BINS - 1]
+    expected = F.col("n_words") * (1 - usual_others)
+    allowed = F.col("bare_distance") * (MAX_SHARE_OF_BARE + F.try_divide(F.lit(CHANCE_ALLOWANCE), F.sqrt(F.greatest(expected, F.lit(0.0)))))
+    word_distance = jensen_shannon(F.col("common"), F.col("usual_words"))
     judged = found.join(references, "lang", "left").select(
         "doc_id", *_COUNTS,
         F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words").alias("base_failed"),
         F.when(long_enough, jensen_shannon(F.col("classes"), F.col("usual_classes"))).alias("character_distance"),
-        F.when(F.col("n_words") >= MIN_WORDS_COMPARED, jensen_shannon(F.col("common"), F.col("usual_words"))).alias("word_distance"),
+        F.when(F.col("n_words") >= MIN_WORDS, word_distance).alias("word_distance"),
+        F.when(others > usual_others, allowed).alias("_allowed"),
     )
-    far = (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE) | (
-        F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE
-    )
-    return judged.withColumn("kept", ~F.col("base_failed") & ~far)
+    too_far = [
+        F.col("character_distance") > MAX_CHARACTER_DISTANCE,
+        (F.col("n_words") >= MIN_WORDS_COMPARED) & (F.col("word_distance") > MAX_WORD_DISTANCE),
+        F.col("word_distance") > F.col("_allowed"),
+    ]
+    far = F.greatest(*[F.coalesce(test, F.lit(False)) for test in too_far])
+    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("_allowed")

@@ -250,6 +250,19 @@ def test_quality_counts_equal_brute_force(docs, rows):
     assert not any(r.kept and r.base_failed for r in got)
 
 
+def test_texts_without_common_words_are_rejected_and_prose_is_kept(spark):
+    # Made-up prose, one word in four a common one, and made-up menus of the same words with none or few.
+    def text(seed, words, share):
+        chance, rare = random.Random(seed), _prose(seed, words).split()
+        return " ".join(chance.choice("the of and to in is that for".split()) if chance.random() < share else f"{w}x" for w in rare)
+
+    made = [(i, text(i, 60 + 10 * i, 0.25), "en") for i in range(60)]
+    made += [(100 + i, text(100 + i, 60 + 40 * i, 0), "en") for i in range(5)]
+    made += [(200, " | ".join(text(200, 150, 0.02).split()), "en"), (201, text(201, 20, 0), "en"), (202, text(202, 300, 0), "xx"), (203, text(203, 300, 0), None)]
+    kept = {r.doc_id for r in judge_quality(spark.createDataFrame(made, "doc_id bigint, text string, lang string")).collect() if r.kept}
+    assert kept == {*range(60), 201, 202, 203}
+
+
 def test_language_model_contexts_sum_to_one(spark):
     texts = [(i, True, " ".join(random.Random(i).choices("a b c d e f g".split(), [30, 20, 9, 5, 3, 2, 1], k=25))) for i in range(40)]
     pairs = document_pairs(spark.createDataFrame(texts, "row bigint, trained boolean, text string"))
