@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextword.llm.conversations import link_quotations
+from nextword.llm.centroids import cluster_vectors
 from nextword.llm.decontamination import find_contamination
+from nextword.llm.hard_negatives import mine_hard_negatives
 from nextword.llm.language_model import score_texts
 from nextword.llm.line_duplicates import remove_repeated_lines
 from nextword.llm.near_duplicates import near_duplicate_groups
@@ -71,11 +72,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(table(spark, folder, "documents"))
 
 
-def linked_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation in order of reply, without quotes."""
-    return link_quotations(table(spark, folder, "conversations"))
-
-
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of earlier ones are gone, as sizes and a digest."""
     return remove_repeated_passages(table(spark, folder, "documents")).drop("kept")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of one embedding in fifty. One row in seven counts as of the next label, as if mislabelled."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with its distance from the centroid."""
+    return cluster_vectors(table(spark, folder, "embeddings"))
