@@ -6,13 +6,15 @@ task, so a skewed key costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextword.functions.alphabets import HEBREW
-from nextword.functions.text import field, lenient_count, split_fields
+from nextword.functions.alphabets import HEBREW, in_alphabet
+from nextword.functions.text import field, lenient_count, rows_from_fields, split_fields
+from nextword.operators.counts import frequency_classes
+from nextword.operators.estimate import score_trigrams
 from nextword.operators.ordering import broadcast_if_small
-from nextword.operators.records import MIN_FIELDS, valid_words
+from nextword.operators.records import MIN_FIELDS, WORDS, fold_of, valid_words
 from nextword.session import checkpoint
 
 PROFILE_METRICS = (
@@ -45,26 +47,50 @@ def line_checks(lines: DataFrame, alphabet: str = HEBREW, min_length: int = 2) -
     ).drop("_fields")
 
 
-def corpus_profile(lines: DataFrame, counts: DataFrame, classes: DataFrame, scored: DataFrame,
-                   alphabet: str = HEBREW, min_length: int = 2) -> DataFrame:
-    """``(metric, value)``: the seven audit figures of one model build."""
-    checked = line_checks(lines, alphabet, min_length)
-    line_figures = checked.agg(
-        F.count(F.lit(1)).cast("bigint").alias("records_read"),
-        F.count_if("well_formed").cast("bigint").alias("records_well_formed"),
-        F.count_if("valid").cast("bigint").alias("records_valid"),
-    )
-    model_figures = (
-        counts.agg(
-            F.count(F.lit(1)).cast("bigint").alias("distinct_trigrams"),
+def counted_outcomes(lines: DataFrame, alphabet: str = HEBREW, min_length: int = 2) -> DataFrame:
+    """``(w1, w2, w3, well_formed, records, r0, r1)``: keyed record lines, parsed once, counted by trigram.
+
+    The words are null for lines that hold no valid record, which so make two rows at most. Spark counts within each
+    task first, so the many lines of one row cost no more than others.
+    """
+
+    def outcome(fields: Column) -> Column:
+        words = [field(fields, i) for i in range(3)]
+        well_formed = F.size(fields) >= MIN_FIELDS
+        valid = well_formed & in_alphabet(words[0], alphabet, min_length) & in_alphabet(words[1], alphabet, min_length)
+        valid = F.coalesce(valid & in_alphabet(words[2], alphabet, min_length), F.lit(False))
+        own = [F.when(valid, word).alias(name) for name, word in zip(WORDS, words)]
+        return F.struct(*own, well_formed.alias("well_formed"), field(fields, 4).alias("count_text"), F.lit(True).alias("keep_row"))
+
+    rows = rows_from_fields(lines, F.col("line"), outcome, keep=["record_id"])
+    occurrences = F.when(F.col("w1").isNotNull(), lenient_count(F.col("count_text"))).otherwise(F.lit(0).cast("bigint"))
+    rows = rows.select(*WORDS, "well_formed", fold_of(F.col("record_id")).alias("fold"), occurrences.alias("occurrences"))
+    in_fold = lambda fold: F.sum(F.when(F.col("fold") == fold, F.col("occurrences")).otherwise(F.lit(0).cast("bigint"))).cast("bigint")
+    return rows.groupBy(*WORDS, "well_formed").agg(F.count(F.lit(1)).alias("records"), in_fold(0).alias("r0"), in_fold(1).alias("r1"))
+
+
+def corpus_profile(lines: DataFrame, alphabet: str = HEBREW, min_length: int = 2) -> DataFrame:
+    """``(metric, value)``: the seven audit figures of one model build, from a single pass over ``lines``."""
+    from nextword.plans.model import enrich_counts, pooled_with_total
+
+    outcomes = checkpoint(counted_outcomes(lines, alphabet, min_length))
+    counts = outcomes.where(F.col("w1").isNotNull()).select(*WORDS, "r0", "r1")
+    scored = score_trigrams(pooled_with_total(enrich_counts(counts, materialize=False)))
+    records = lambda which: F.coalesce(F.sum(F.when(which, F.col("records"))), F.lit(0)).cast("bigint")
+    valid = F.col("w1").isNotNull()
+    figures = (
+        outcomes.agg(
+            records(F.lit(True)).alias("records_read"),
+            records(F.col("well_formed")).alias("records_well_formed"),
+            records(valid).alias("records_valid"),
+            F.count_if(valid).cast("bigint").alias("distinct_trigrams"),
             F.coalesce(F.sum(F.col("r0") + F.col("r1")), F.lit(0)).cast("bigint").alias("n_total"),
         )
-        .crossJoin(classes.agg(F.count(F.lit(1)).cast("bigint").alias("classes")))
+        .crossJoin(frequency_classes(counts).agg(F.count(F.lit(1)).cast("bigint").alias("classes")))
         .crossJoin(scored.agg(F.count(F.lit(1)).cast("bigint").alias("scored_rows")))
     )
-    wide = line_figures.crossJoin(model_figures)
     pairs = ", ".join(f"'{m}', {m}" for m in PROFILE_METRICS)
-    return wide.select(F.expr(f"stack({len(PROFILE_METRICS)}, {pairs}) as (metric, value)"))
+    return figures.select(F.expr(f"stack({len(PROFILE_METRICS)}, {pairs}) as (metric, value)"))
 
 
 def shard_figures(lines: DataFrame, alphabet: str = HEBREW, min_length: int = 2) -> DataFrame:

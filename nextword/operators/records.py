@@ -90,6 +90,18 @@ def clean_records(
     return rows.select(*keep, "w1", "w2", "w3", lenient_count(F.col("count_text")).alias("occurrences"))
 
 
+def yearly_records(lines: DataFrame, alphabet: str = HEBREW, min_length: int = 2, line_col: str = "line") -> DataFrame:
+    """Valid records above 0 occurrences with a readable year: ``(w1, w2, w3, year, occurrences)``. The year is four ASCII digits."""
+
+    def dated(fields: Column) -> Column:
+        words = [in_alphabet(field(fields, i), alphabet, min_length) for i in range(3)]
+        ok = (F.size(fields) >= MIN_FIELDS) & words[0] & words[1] & words[2] & field(fields, 3).rlike(r"\A[0-9]{4}\z")
+        return _words_and_count(fields, ok).withField("year", field(fields, 3))
+
+    rows = rows_from_fields(lines, F.col(line_col), dated)
+    return rows.select(*WORDS, F.col("year").cast("int").alias("year"), lenient_count(F.col("count_text")).alias("occurrences")).where("occurrences > 0")
+
+
 def fold_of(key: Column) -> Column:
     """Fold of a record key: 0 when even, 1 otherwise (negative odd keys included)."""
     return F.when(key % 2 == 0, F.lit(0)).otherwise(F.lit(1)).cast("int")
@@ -109,27 +121,24 @@ def classify_lines(
     empty or has a code point outside the alphabet), ``length`` (a word is too short).
     An unreadable count does not reject a record; it counts as 0.
     """
-    parsed = with_fields(lines, line_col)
-    w = [field(F.col("_fields"), i) for i in range(3)]
-    in_abc = in_alphabet(w[0], alphabet) & in_alphabet(w[1], alphabet) & in_alphabet(w[2], alphabet)
-    long_ok = long_enough(w[0], min_length) & long_enough(w[1], min_length) & long_enough(w[2], min_length)
-    outcome = (
-        F.when(F.size("_fields") < MIN_FIELDS, F.lit("malformed"))
-        .when(~in_abc, F.lit("alphabet"))
-        .when(~long_ok, F.lit("length"))
-        .otherwise(F.lit("accepted"))
-    )
-    return parsed.select(
-        *lines.columns,
-        outcome.alias("outcome"),
-        w[0].alias("w1"),
-        w[1].alias("w2"),
-        w[2].alias("w3"),
-        field(F.col("_fields"), 4).alias("count_text"),
-    ).withColumn(
-        "occurrences",
-        F.when(F.col("outcome") == "accepted", lenient_count(F.col("count_text"))),
-    )
+
+    def outcome(fields: Column) -> Column:
+        words = [field(fields, i) for i in range(3)]
+        in_abc = in_alphabet(words[0], alphabet) & in_alphabet(words[1], alphabet) & in_alphabet(words[2], alphabet)
+        long_ok = long_enough(words[0], min_length) & long_enough(words[1], min_length) & long_enough(words[2], min_length)
+        reason = (
+            F.when(F.size(fields) < MIN_FIELDS, F.lit("malformed"))
+            .when(~in_abc, F.lit("alphabet"))
+            .when(~long_ok, F.lit("length"))
+            .otherwise(F.lit("accepted"))
+        )
+        return F.struct(
+            reason.alias("outcome"), *[word.alias(name) for name, word in zip(WORDS, words)],
+            field(fields, 4).alias("count_text"), F.lit(True).alias("keep_row"),
+        )
+
+    rows = rows_from_fields(lines, F.col(line_col), outcome, keep=lines.columns)
+    return rows.withColumn("occurrences", F.when(F.col("outcome") == "accepted", lenient_count(F.col("count_text"))))
 
 
 def unreadable_counts(lines: DataFrame, alphabet: str = HEBREW, min_length: int = 2) -> DataFrame:

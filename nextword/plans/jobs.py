@@ -125,16 +125,19 @@ def folded_records(spark: SparkSession, tables: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Store accepted records and rejected lines apart, return the rejects.
 
-    The two are tables of their own, ``accepted`` and ``rejected``, in one folder.
+    The two are folders of their own, ``kind=accepted`` and ``kind=rejected``, in one.
     """
     out = work_dir(spark, "quarantine")
-    classified = classify_lines(_lines(spark, tables))
-    accepted = classified.where(F.col("outcome") == "accepted")
-    accepted.select("record_id", "shard_id", "w1", "w2", "w3", "occurrences").write.parquet(f"{out}/accepted")
-    rejected = classified.where(F.col("outcome") != "accepted")
-    rejected = rejected.select("record_id", "shard_id", "line", F.col("outcome").alias("reason"))
-    rejected.write.parquet(f"{out}/rejected")
-    return spark.read.schema(rejected.schema).parquet(f"{out}/rejected")
+    # One pass writes both, each row into the folder of its outcome.
+    rows = classify_lines(_lines(spark, tables))
+    rejected = F.col("outcome") != "accepted"
+    whole = rows.select(
+        "record_id", "shard_id", *[F.when(~rejected, F.col(c)).alias(c) for c in ("w1", "w2", "w3", "occurrences")],
+        F.when(rejected, F.col("line")).alias("line"), F.when(rejected, F.col("outcome")).alias("reason"),
+        F.when(rejected, "rejected").otherwise("accepted").alias("kind"),
+    )
+    whole.write.partitionBy("kind").parquet(out)
+    return spark.read.schema(whole.schema).parquet(out).where("kind = 'rejected'").select("record_id", "shard_id", "line", "reason")
 
 
 def unreadable_count_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -197,10 +200,7 @@ def pooled_with_corpus_total(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_profile(spark: SparkSession, tables: str) -> DataFrame:
     """The seven audit figures of a Hebrew model build."""
-    lines = _lines(spark, tables)
-    counts = checkpoint(count_corpus(lines))
-    scored = score_trigrams(pooled_with_total(enrich_counts(counts, materialize=False)))
-    return audits.corpus_profile(lines, counts, frequency_classes(counts), scored)
+    return audits.corpus_profile(_lines(spark, tables))
 
 
 def estimator_agreement(spark: SparkSession, tables: str) -> DataFrame:
@@ -460,10 +460,7 @@ def document_openings_predictions(spark: SparkSession, tables: str) -> DataFrame
 
 def document_profile(spark: SparkSession, tables: str) -> DataFrame:
     """The audit figures of a model build over the prose corpus."""
-    lines = documents_to_lines(_documents(spark, tables))
-    counts = checkpoint(count_corpus(lines, LATIN_COMPAT))
-    scored = score_trigrams(pooled_with_total(enrich_counts(counts, materialize=False)))
-    return audits.corpus_profile(lines, counts, frequency_classes(counts), scored, LATIN, 2)
+    return audits.corpus_profile(documents_to_lines(_documents(spark, tables)), LATIN)
 
 
 # Delivery ------------------------------------------------------------------------------

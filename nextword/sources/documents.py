@@ -97,5 +97,5 @@ def document_openings(documents: DataFrame) -> DataFrame:
     """Distinct ``(w1, w2)``: the first two words of each document, as tokenized above."""
     words = documents.where(F.col("text").isNotNull()).select(document_words(F.col("text")).alias("t"))
     return words.where(F.size("t") >= 2).select(
-        F.element_at("t", 1).alias("w1"), F.element_at("t", 2).alias("w2")
+        F.get("t", F.lit(0)).alias("w1"), F.get("t", F.lit(1)).alias("w2")
     ).distinct()

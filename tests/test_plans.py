@@ -43,3 +43,13 @@ def test_counts_are_summed_inside_each_task_before_the_shuffle(spark, small_dir)
 
     text = plan_text(count_corpus(read_table(spark, small_dir, "trigram_lines"), ModelSettings()))
     assert "partial_sum" in text
+
+
+def test_a_profile_splits_each_line_once(spark, small_dir):
+    from nextword.operators.audits import counted_outcomes
+    from nextword.operators.records import classify_lines
+
+    lines = read_table(spark, small_dir, "trigram_lines")
+    for df in (counted_outcomes(lines), classify_lines(lines).where("outcome <> 'accepted'")):
+        optimized = df._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("split(") == 1

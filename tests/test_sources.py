@@ -49,6 +49,25 @@ def test_text_files_are_read_with_byte_offsets(spark):
     assert sorted(whole) == EXPECTED
 
 
+def test_large_text_files_are_split_between_tasks(spark, monkeypatch):
+    body = "".join(f"line {i} é{'x' * (i % 50)}" + ("\r\n", "\n", "\r", "\n\n")[i % 4] for i in range(3000)) + "last"
+    folder = work_dir(spark, "large-text").removeprefix("file:")
+    os.makedirs(folder)
+    with open(f"{folder}/one.txt", "wb") as handle:
+        handle.write(body.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = read_text_lines(spark, folder)
+        got = sorted(tuple(r) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    whole = lines_from_bodies(spark.createDataFrame([(1, body)], "shard_id int, body string")).select("record_id", "line")
+    assert got == sorted(tuple(r) for r in whole.collect())
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ExistingRDD" not in plan.replace("Scan ExistingRDD[_file", "")
+
+
 def test_sequence_files_keep_64_bit_keys_and_raw_text(spark):
     big = 1 << 40
     rows = [(big + 1, "a b c\t1\t2"), (big + 2, " lead\r"), (big + 3, ""), (big + 3, "")]

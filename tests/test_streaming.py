@@ -39,11 +39,7 @@ def test_counts_stream_survives_a_restart(spark, small_dir):
     assert _rows(table.counts()) == _rows(count_corpus(lines, ModelSettings()))
     assert _rows(table.model()) == _rows(model_frame(lines, ModelSettings()))
     assert first != _rows(table.counts())
-    counts = count_corpus(lines, ModelSettings())
-    scored = model_frame(lines, ModelSettings())
-    from nextword.operators.counts import frequency_classes
-    want = audits.corpus_profile(lines, counts, frequency_classes(counts), scored)
-    assert _rows(table.profile()) == _rows(want)
+    assert _rows(table.profile()) == _rows(audits.corpus_profile(lines))
 
 
 def test_replayed_epoch_is_not_applied_twice(spark, small_dir):
