@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from nextword.llm.cutting_stock import cutting_patterns
 from nextword.llm.texts import each_text, ids_and_texts
+from nextword.llm.token_counts import byte_signs
 from nextword.operators.ordering import with_position
 from nextword.session import checkpoint
 
@@ -22,27 +24,59 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 #: Lengths are grouped in steps of so many tokens, which bounds the linear program's size.
 STEP_TOKENS = 16
-_REMEMBERED = 600_000
+#: Letters of the stretches that one of the tokenizer's two memories holds; longer stretches are not kept.
+_REMEMBERED = 4_000_000
+_LONGEST = 64
+#: A word of Latin letters, with a full stop or comma at most: what most stretches are.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit integers; remembers stretches already met.
 
     The vocabulary drops white space and no token spans it, so a text's ids are those of its
-    stretches between spaces and line ends, one after the other.
+    stretches between spaces and line ends, one after the other. Once the memory is full it becomes the old one, from
+    which stretches that come again are taken over, so common ones stay and rare ones go.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.letters = 0
+        self.merged = self.tokenizer.model.tokenize
+        self.signs = dict(enumerate(byte_signs()))
+        self.ends = {end: self._encoded([end])[0] if end else b"" for end in ("", ".", ",")}
+        samples = ["Word", "naïve,", "Über.", "straße", "ABLE", "ciónñado."]
+        self.plain = [self._direct(_PLAIN.fullmatch(x)) for x in samples] == self._encoded(samples)
+
+    def _encoded(self, stretches: list[str]) -> list[bytes]:
+        """Ids by the whole tokenizer."""
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
+
+    def _direct(self, word: re.Match) -> bytes:
+        """Ids of a plain word by the model alone: in lower case, a sign for each byte."""
+        signs = word[1].lower().encode().decode("latin-1").translate(self.signs)
+        return array("I", [token.id for token in self.merged(signs)]).tobytes() + self.ends[word[2]]
 
     def ids(self, text: str) -> bytes:
         stretches = text.replace("\n", " ").split(" ")
-        if unmet := list(set(stretches).difference(self.known)):
-            if len(self.known) + len(unmet) > _REMEMBERED:
-                self.known, unmet = {}, list(set(stretches))
-            found = self.tokenizer.encode_batch_fast(unmet, add_special_tokens=False)
-            self.known.update((x, np.array(y.ids, "<u4").tobytes()) for x, y in zip(unmet, found))
+        long = {}
+        if missing := set(stretches).difference(self.known):
+            if self.letters > _REMEMBERED:
+                self.known, self.old, self.letters = {}, self.known, 0
+                missing = set(stretches)
+            again = {stretch for stretch in missing if stretch in self.old}
+            words = {stretch: _PLAIN.fullmatch(stretch) for stretch in missing - again} if self.plain else dict.fromkeys(missing - again)
+            other = [stretch for stretch, word in words.items() if not word]
+            found = dict(zip(other, self._encoded(other))) if other else {}
+            for stretch, word in words.items():
+                ids = self._direct(word) if word else found[stretch]
+                (self.known if len(stretch) <= _LONGEST else long)[stretch] = ids
+            self.known.update((stretch, self.old[stretch]) for stretch in again)
+            self.letters += sum(map(len, missing)) - sum(map(len, long))
+        if long:
+            return b"".join([long[x] if x in long else self.known[x] for x in stretches])
         return b"".join(map(self.known.__getitem__, stretches))
 
 
