@@ -316,3 +316,18 @@ def test_quotes_link_replies_and_are_dropped(spark):
     assert got[1, 4] == (None, 4, "New subject", 0) and got[1, 5] == (None, 5, "Hm", 1)
     assert [r.turn for r in sorted((r for r in rows if r.conv_id == 1), key=lambda r: r.position)] == [0, 1, 2, 3, 4, 5]
     assert got[2, 0] == (None, 0, "", 0) and len(rows) == len(made)
+
+
+def test_parts_of_several_messages_are_linked(spark):
+    # An invented exchange: whole, partial, several and interleaved quotes, and one whose lines were broken anew.
+    said = ["First point here.\nSecond point there.\nThanks", "A longer answer\nthat goes on.", "Thanks"]
+    made = [(7, i, "user", text) for i, text in enumerate(said)] + [
+        (7, 3, "user", "> second  POINT there.\nYes."), (7, 4, "user", "> Second point there.\nIndeed.\n> A longer answer that\n> goes on.\nNo."),
+        (7, 5, "user", "> Thanks\n> A longer answer\nWelcome."), (7, 6, "user", "> > A longer answer\n> never said\nHm."), (8, 3, "user", "> Thanks\nWrong room."),
+    ]
+    got = {(r.conv_id, r.turn): r for r in link_quotations(spark.createDataFrame(made, "conv_id bigint, turn int, role string, text string")).collect()}
+    assert (got[7, 3].reply_to, got[7, 3].text) == (0, "Yes.")
+    assert (got[7, 4].reply_to, got[7, 4].quoted_turns, got[7, 4].text) == (1, [0, 1], "Indeed.\nNo.")
+    assert (got[7, 5].reply_to, got[7, 5].quoted_turns) == (1, [0, 1])
+    assert (got[7, 6].reply_to, got[7, 6].thread) == (1, 1)
+    assert (got[8, 3].reply_to, got[8, 3].thread) == (None, 3)
