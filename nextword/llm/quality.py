@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextword.llm.texts import each_text
+from nextword.operators.ordering import broadcast_if_small
 from nextword.session import checkpoint
 
 MIN_WORDS = 10
@@ -177,6 +178,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     expected = F.col("n_words") * (1 - usual_others)
     allowed = F.col("bare_distance") * (MAX_SHARE_OF_BARE + F.try_divide(F.lit(CHANCE_ALLOWANCE), F.sqrt(F.greatest(expected, F.lit(0.0)))))
     word_distance = jensen_shannon(F.col("common"), F.col("usual_words"))
+    # One row per language, so the texts stay where they are however many share one.
+    references = broadcast_if_small(checkpoint(references))
     judged = found.join(references, "lang", "left").select(
         "doc_id", *_COUNTS,
         F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words").alias("base_failed"),
