@@ -6,7 +6,7 @@ columns; the last returns where each document's tokens lie in the sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.llm.decontamination import find_contamination
@@ -19,15 +19,30 @@ from nextword.operators.ordering import broadcast_if_small
 from nextword.session import checkpoint, work_dir
 
 
+def _row_id() -> Column:
+    """What tells rows apart, whether ids are null or repeated: id and text. It sorts by id, null ones last."""
+    text = F.coalesce("text", F.lit(""))
+    no_id = F.col("doc_id").isNull()
+    return F.struct(
+        no_id.alias("no_id"), F.when(no_id, F.lit(0)).otherwise(F.col("doc_id")).alias("doc_id"),
+        F.xxhash64(text).alias("a"), F.crc32(F.encode(text, "UTF-8")).alias("b"),
+    )
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with such an id in place of their own, for operators that report it."""
+    return docs.withColumn("doc_id", _row_id())
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but those whose ``doc_id`` is in ``dropped``; rows with a null one stay."""
-    dropped = checkpoint(dropped.select("doc_id").where(F.col("doc_id").isNotNull()).distinct())
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` but the rows whose ids by ``_by_row`` are in ``dropped``."""
+    dropped = checkpoint(dropped.select(F.col("doc_id").alias("_row")).distinct())
+    return docs.withColumn("_row", _row_id()).join(broadcast_if_small(dropped), "_row", "left_anti").select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _without(docs, judge_quality(docs).where(~F.col("kept")))
+    """Documents that pass the quality rules. Each row is judged by its own text, also where ids are null or repeated."""
+    return _without(docs, judge_quality(_by_row(docs)).where(~F.col("kept")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +55,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id <> component_id"))
+    """Of each group of near duplicates, the document with the smallest id; one without an id only if none has one.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    kept = _without(docs, near_duplicate_groups(_by_row(docs)).where("doc_id <> component_id"))
+    ids = kept.select(_row_id().alias("_row"))
+    repeated = checkpoint(ids.groupBy("_row").count().where("count > 1").select("_row"))
+    if repeated.isEmpty():
+        return kept
+    rows, repeated = kept.withColumn("_row", _row_id()), broadcast_if_small(repeated)
+    once = rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return rows.join(repeated, "_row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    return _without(docs, find_contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated"))
+    """Documents without a passage of the benchmark. Each row is judged by its own text, also where ids are null or repeated."""
+    return _without(docs, find_contamination(_by_row(docs), table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
