@@ -89,6 +89,8 @@ class TokenCounter(dict):
                 if (length := self.pieces.get(piece)) is None:
                     length = merged_length([self.signs[b] for b in piece.encode()], self.ranks)
                     if len(piece) <= 64:
+                        if len(self.pieces) >= _REMEMBERED:
+                            self.pieces.clear()
                         self.pieces[piece] = length
                 count += length
         return count

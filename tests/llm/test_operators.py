@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from nextword.llm import packing, token_counts
 from nextword.llm.conversations import link_quotations
 from nextword.llm.cutting_stock import cutting_patterns
 from nextword.llm.decontamination import find_contamination
@@ -90,6 +91,18 @@ def test_token_counts_equal_the_library_on_random_texts(vocabularies):
         assert counter.count(text) == len(library.encode(text, add_special_tokens=False).ids), repr(text)
 
 
+def test_memory_is_bounded_for_texts_without_spaces(vocabularies, monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED", 50)
+    monkeypatch.setattr(packing, "_REMEMBERED", 500)
+    counter, tokenizer = TokenCounter(vocabularies["byte_bpe_50k"]), packing.WordTokenizer(vocabularies["word_bpe_49k"])
+    for seed in range(40):
+        text = _prose(seed, 40).replace(" ", "-")
+        assert counter.count(text) > 0 and tokenizer.ids(text)
+        tokenizer.ids(_prose(seed, 20))
+    assert len(counter.pieces) <= 50
+    assert max(map(len, [*tokenizer.known, *tokenizer.old])) <= 64 and sum(map(len, [*tokenizer.known, *tokenizer.old])) < 1500
+
+
 def test_packing_places_every_token_once(docs, rows, vocabularies):
     library = Tokenizer.from_str(vocabularies["word_bpe_49k"])
     pieces = pack_documents(docs, vocabularies["word_bpe_49k"]).collect()
