@@ -3,58 +3,163 @@
 Counts are discounted by Good-Turing estimates, and what a context thereby gives up is spread over
 the words that never followed it, in proportion to their own probability. Every context's
 probabilities sum to exactly 1, one share of which stands for all unknown words.
+
+Texts are handled in batches. A batch sends each of its distinct words and word pairs once, as sorted and packed
+hashes, to the part of the count table that holds them, and gets the totals back in the same order. So a word
+that stands everywhere costs one entry a batch, and no part holds more than its share of the hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextword.llm.texts import each_text
 from nextword.llm.toxicity import held_out
-from nextword.session import checkpoint
+from nextword.session import work_dir
 
 #: Counts above this are trusted as they are (Katz, 1987).
 TRUSTED_COUNT = 5
 HELD_OUT_PARTS = 10
-_END = 0
-_MIXER = np.int64(0x1E3779B97F4A7C15)
+#: Texts of about so many bytes share a batch; a longer text is a batch by itself.
+BATCH_BYTES = 12_000_000
+#: Parts of the count tables hold about so many entries of all batches, or fewer.
+PART_ENTRIES = 2_000_000
+#: Stands after the last word and before the first. Hashes of words are odd, those of pairs even.
+_END = np.uint64(1)
+_ODD = np.uint64(1)
+_MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+
+_BATCH = "held array<boolean>, sizes array<bigint>, words binary, stream array<int>"
+_ASKED = "batch bigint, part bigint, keys binary, amounts binary"
+_ANSWERED = "batch bigint, part bigint, totals binary, first binary, spread array<bigint>, tokens bigint"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """8-byte numbers with all their first bytes first, then all second ones: alike bytes compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
 
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
-def word_pairs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(before, word, times)`` of the distinct neighbours in a text, words as 64-bit hashes.
 
-    Words are runs without ASCII white space, A-Z lower-cased. The end is a word too, and the one before the first.
+def word_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` with an end after each text, and the tokens of each, its end included.
+
+    Words are runs without ASCII white space, A-Z lower-cased.
     """
-    hashed = xxhash.xxh64_intdigest
-    words = np.array([_END, *map(hashed, text.encode().lower().split()), _END], np.uint64).view(np.int64)
-    before, word = words[:-1], words[1:]
-    # Equal pairs have equal sums, and one number sorts much faster than two columns.
-    order = np.argsort(before * _MIXER + word)
-    before, word = before[order], word[order]
-    firsts = np.flatnonzero(np.concatenate(([True], (before[1:] != before[:-1]) | (word[1:] != word[:-1]))))
-    return before[firsts], word[firsts], np.diff(firsts, append=len(word))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words, owner = split.flatten(), pc.list_parent_indices(split)
+    filled = pc.greater(pc.binary_length(words), 0)
+    words, owner = words.filter(filled).dictionary_encode(), owner.filter(filled)
+    hashes = np.array([xxhash.xxh64_intdigest(word) for word in words.dictionary.to_pylist()], np.uint64) | _ODD
+    sizes = np.bincount(owner.to_numpy(), minlength=len(texts)) + 1
+    stream = np.full(sizes.sum(), _END)
+    is_word = np.ones(len(stream), bool)
+    is_word[np.cumsum(sizes) - 1] = False
+    stream[is_word] = hashes[words.indices.to_numpy()]
+    return stream, sizes
+
+
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        ends = np.cumsum(pc.binary_length(rows.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.flatnonzero(np.diff(ends // BATCH_BYTES, prepend=0)).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(ends)]):
+            if start == end:
+                continue
+            part = rows.slice(start, end - start)
+            stream, sizes = word_stream(part.column("text"))
+            words, stream = np.unique(np.append(stream, _END), return_inverse=True)
+            whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    whole(part.column("doc_id")), whole(part.column("held_out")), whole(pa.array(sizes, pa.int64())),
+                    pa.array([words.tobytes()], pa.binary()), whole(pa.array(stream[:-1].astype(np.int32))),
+                ],
+                names=["ids", "held", "sizes", "words", "stream"],
+            )
+
+
+class _Batch:
+    """One stored batch: its distinct ``words``, then its distinct pairs, and where the tokens find theirs."""
 
+    def __init__(self, columns: dict[str, pa.Array]):
+        flat = lambda name: columns[name].flatten().to_numpy(zero_copy_only=False)
+        self.words = np.frombuffer(columns["words"][0].as_py(), np.uint64)
+        self.sizes, self.held, self.word = flat("sizes"), flat("held").astype(bool), flat("stream").astype(np.int64)
+        end = np.searchsorted(self.words, _END)
+        before = np.concatenate(([end], self.word[:-1]))
+        pairs, self.pair = np.unique(before * len(self.words) + self.word, return_inverse=True)
+        self.before, self.after = np.divmod(pairs, len(self.words))
+        mixed = self.words[self.before] * _MIXERS[0] + self.words[self.after]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIXERS[1]
+        self.keys = np.concatenate((self.words, (mixed ^ (mixed >> np.uint64(29))) & ~_ODD))
+        self.order = np.argsort(self.keys)
 
-def document_pairs(docs: DataFrame) -> DataFrame:
-    """``(row, trained, before, word, times)``: the word pairs of each row of ``docs(row, trained, text)``."""
+    def times(self) -> np.ndarray:
+        """How often each word and pair stands in texts to learn from."""
+        trained = np.repeat(~self.held, self.sizes).astype(float)
+        pairs = np.bincount(self.pair, trained, len(self.before))
+        return np.concatenate((np.bincount(self.word, trained, len(self.words)), pairs))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, trained = batch.column("row").to_pylist(), batch.column("trained").to_pylist()
-            for row, train, text in zip(rows, trained, each_text(batch)):
-                before, word, times = word_pairs(text)
-                columns = [np.full(len(word), row), np.full(len(word), train), before, word, times]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in columns], names=["row", "trained", "before", "word", "times"]
-                )
 
-    return docs.mapInArrow(run, "row bigint, trained boolean, before bigint, word bigint, times bigint")
+def _ask(batch: int, keys: np.ndarray, amounts: np.ndarray, parts: int) -> pa.Table:
+    """One row for each part of the hash range, with the sorted ``keys`` in it and their columns of ``amounts``."""
+    part = ((keys >> np.uint64(33)) * np.uint64(parts)) >> np.uint64(31)
+    starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+    ends = np.append(starts[1:], len(keys))
+    packed = [_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)]
+    sent = [_pack(amounts[:, a:b]) for a, b in zip(starts, ends)]
+    columns = [np.full(len(starts), batch), part[starts].astype(np.int64), pa.array(packed, pa.binary()), pa.array(sent, pa.binary())]
+    return pa.table(columns, names=["batch", "part", "keys", "amounts"])
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The sums of all batches for each batch's keys, and which batch is the first to hold a key.
+
+    ``spread`` says how many words, then pairs, that the batch holds first have a total of 0, 1 and so on; its last
+    number is for all greater totals. ``tokens`` sums the totals of those words.
+    """
+    asked = asked.sort_by("batch")
+    keys = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in asked.column("keys").to_pylist()]
+    sizes = [len(x) for x in keys]
+    amounts = [_unpack(x, float).reshape(-1, n) for x, n in zip(asked.column("amounts").to_pylist(), sizes)]
+    keys, amounts = np.concatenate(keys), np.concatenate(amounts, axis=1)
+    _, firsts, inverse = np.unique(keys, return_index=True, return_inverse=True)
+    first = np.zeros(len(keys), bool)
+    first[firsts] = True
+    totals = np.array([np.bincount(inverse, row)[inverse] for row in amounts])
+    capped = np.minimum(totals[0], TRUSTED_COUNT + 2).astype(np.int64) + np.where(keys & _ODD, 0, TRUSTED_COUNT + 3)
+    rows = []
+    for end, size in zip(np.cumsum(sizes), sizes):
+        own = slice(end - size, end)
+        spread = np.bincount(capped[own][first[own]], minlength=2 * (TRUSTED_COUNT + 3))
+        tokens = totals[0, own][first[own] & (keys[own] & _ODD > 0)].sum()
+        rows.append((_pack(totals[:, own]), np.packbits(first[own]).tobytes(), spread, int(tokens)))
+    packed, bits, spread, tokens = zip(*rows)
+    return pa.table(
+        [
+            asked.column("batch"), asked.column("part"), pa.array(packed, pa.binary()), pa.array(bits, pa.binary()),
+            pa.array(spread, pa.list_(pa.int64())), pa.array(tokens, pa.int64()),
+        ],
+        names=["batch", "part", "totals", "first", "spread", "tokens"],
+    )
+
+
+def _received(answers: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(totals, first)`` of a batch's keys in the order in which they were sent."""
+    answers = answers.sort_by("part")
+    totals = [_unpack(x, float).reshape(columns, -1) for x in answers.column("totals").to_pylist()]
+    bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=t.shape[1]) for x, t in zip(answers.column("first").to_pylist(), totals)]
+    return np.concatenate(totals, axis=1), np.concatenate(bits).astype(bool)
 
 
 def good_turing(sizes: dict[int, int], trusted: int = TRUSTED_COUNT) -> list[float]:
@@ -71,48 +176,84 @@ def good_turing(sizes: dict[int, int], trusted: int = TRUSTED_COUNT) -> list[flo
     return [(r - 0.5) / r for r in range(1, trusted + 1)]
 
 
-def _discounted(table: DataFrame, count: str = "count") -> Column:
-    """``count`` after discounting, as learned from the column's own counts of counts."""
-    sizes = {r[0]: r[1] for r in table.where(F.col(count) <= TRUSTED_COUNT + 1).groupBy(count).count().collect()}
-    kept = F.col(count).cast("double")
-    for r, factor in enumerate(good_turing(sizes), 1):
-        kept = F.when(F.col(count) == r, F.lit(r * factor)).otherwise(kept)
-    return kept
-
-
+@dataclass
 class BackoffModel:
-    """Tables of a bigram model: ``words``, ``contexts`` and ``pairs``, each partitioned by its key.
+    """What all batches need to know of the whole corpus; counts themselves stay in their partitioned tables."""
 
-    ``words(word, count, p)``: a word's probability by itself; ``unknown`` is that of all unseen words together.
-    ``contexts(before, total, backoff)``: the weight of ``p`` for words never seen after ``before``.
-    ``pairs(before, word, count, p)``: the probability of a seen pair, with the count of ``word`` alone.
-    """
+    tokens: int
+    distinct: int
+    word_factors: np.ndarray
+    pair_factors: np.ndarray
+    total: float
+    unknown: float
 
-    def __init__(self, counted: DataFrame):
-        """``counted(before, word, times)`` has one row per pair seen in training."""
-        words = checkpoint(counted.groupBy("word").agg(F.sum("times").alias("count")))
-        self.tokens, self.distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-        kept = _discounted(words)
-        given = words.agg(F.sum(kept)).first()[0] or 0.0
+    @classmethod
+    def learn(cls, spread: list[int], tokens: int) -> BackoffModel:
+        """``spread`` holds how many words, then pairs, have a total of 0, 1 and so on."""
+        words, pairs = np.array(spread).reshape(2, -1).tolist()
+        factors = [np.array([0.0, *good_turing(dict(enumerate(sizes[:-1]))), 1.0]) for sizes in (words, pairs)]
+        freed = sum(n * r * (1 - factors[0][r]) for r, n in enumerate(words[: TRUSTED_COUNT + 1]))
         # Unknown words get what discounting frees; where all counts are trusted, one more token makes room.
-        total = float(self.tokens + (given >= self.tokens))
-        self.words = words.withColumn("p", kept / F.lit(total))
-        self.unknown = 1.0 - given / total
-        pairs = counted.withColumn("kept", _discounted(counted, "times"))
-        pairs = pairs.join(self.words, "word")
-        contexts = pairs.groupBy("before").agg(
-            F.sum("times").alias("seen"), F.sum("kept").alias("kept"), F.sum("p").alias("covered")
-        )
+        total = float(tokens + (freed <= 0))
+        return cls(tokens, sum(words[1:]), *factors, total, 1.0 - (tokens - freed) / total)
+
+    def word_chances(self, counts: np.ndarray) -> np.ndarray:
+        """Each word's probability by itself; a word never seen has that of all unknown words together."""
+        return np.where(counts > 0, _discounted(counts, self.word_factors) / self.total, self.unknown)
+
+
+def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return counts * factors[np.minimum(counts, TRUSTED_COUNT + 1).astype(np.int64)]
+
+
+def _met(stored: pa.Table, answers: pa.Table) -> tuple[_Batch, np.ndarray, np.ndarray]:
+    """A batch with the counts of its words and pairs, and which of them it is the first to hold."""
+    batch = _Batch({name: stored.column(name).combine_chunks() for name in ("held", "sizes", "words", "stream")})
+    totals, first = _received(answers, 1)
+    counts, own = np.empty(len(batch.keys)), np.empty(len(batch.keys), bool)
+    counts[batch.order], own[batch.order] = totals[0], first
+    return batch, counts, own
+
+
+def _context_sums(model: BackoffModel, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Sends, for each word as a context, the count, the discounted count and the chance of the words after it."""
+
+    def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        batch, counts, own = _met(stored, answers)
+        size = len(batch.words)
+        seen, own = counts[size:], own[size:] & (counts[size:] > 0)
+        chances = model.word_chances(counts[:size])[batch.after]
+        amounts = [np.bincount(batch.before[own], x[own], size) for x in (seen, _discounted(seen, model.pair_factors), chances)]
+        return _ask(stored.column("batch")[0].as_py(), batch.words, np.array(amounts), parts)
+
+    return run
+
+
+def _scores(model: BackoffModel) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        of_context = answers.column("of_context")
+        batch, counts, _ = _met(stored, answers.filter(pc.invert(of_context)))
+        (seen, kept, covered), _ = _received(answers.filter(of_context), 3)
         # A context whose counts are all trusted gives nothing up; one more occurrence makes room.
-        total = F.col("seen") + F.when(F.col("kept") >= F.col("seen"), 1).otherwise(0)
-        contexts = contexts.withColumn("total", total)
-        self.contexts = checkpoint(
-            contexts.select("before", "total", ((1 - F.col("kept") / F.col("total")) / (1 - F.col("covered"))).alias("backoff"))
-        )
-        self.pairs = pairs.join(self.contexts, "before").select(
-            "before", "word", "count", (F.col("kept") / F.col("total")).alias("p")
+        total = seen + (kept >= seen)
+        backoff = np.where(seen > 0, (1 - kept / total) / (1 - covered), 1.0)
+        size = len(batch.words)
+        alone, pairs = model.word_chances(counts[:size]), counts[size:]
+        backed = backoff[batch.before] * alone[batch.after]
+        chance = np.where(pairs > 0, _discounted(pairs, model.pair_factors) / total[batch.before], backed)
+        base = np.log10((counts[:size] + 0.1) / (model.tokens + 0.1 * (model.distinct + 1)))
+        starts = np.cumsum(batch.sizes) - batch.sizes
+        known = np.add.reduceat((counts[:size] > 0)[batch.word].astype(np.int64), starts)
+        sums = [np.add.reduceat(x, starts) for x in (base[batch.word], np.log10(chance)[batch.pair])]
+        ids = stored.column("ids").combine_chunks().flatten()
+        trained = np.full(len(starts), model.tokens, np.int64)
+        return pa.table(
+            [ids, pa.array(batch.held), batch.sizes, known, trained, *sums],
+            names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )
 
+    return run
+
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log probability, base 10, of every row of ``docs(doc_id, text)``, learned from nine documents in ten.
@@ -123,41 +264,37 @@ def score_texts(docs: DataFrame) -> DataFrame:
     context's weight. Null and empty texts are one token, the end. Repeated rows are learned from as
     often as they occur and each keep their row; null ids count as the empty text when choosing who is held out.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", held_out(F.col("doc_id"), HELD_OUT_PARTS).alias("held_out"), F.xxhash64("doc_id", "text").alias("row"), "text"
-    )
-    pairs = document_pairs(rows.select("row", (~F.col("held_out")).alias("trained"), "text"))
-    counted = checkpoint(pairs.where("trained").groupBy("before", "word").agg(F.sum("times").alias("times")))
-    model = BackoffModel(counted)
-    count = F.coalesce("count", F.lit(0))
-    base = F.log10((count + 0.1) / F.lit(model.tokens + 0.1 * (model.distinct + 1)))
-    sums = lambda p: [
-        F.sum("times").alias("n_tokens"),
-        F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("times") * base).alias("base_score"),
-        F.sum(F.col("times") * F.log10(p)).alias("score"),
-    ]
-    met = pairs.join(model.pairs, ["before", "word"], "left")
-    seen = F.col("p").isNotNull()
-    open_pairs = F.collect_list(F.when(~seen, F.struct("before", "word", "times"))).alias("open")
-    parts = checkpoint(
-        met.groupBy("row").agg(
-            open_pairs, F.count(F.lit(1)).alias("rows"),
-            *[F.sum(F.when(seen, x)).alias(n) for n, x in (
-                ("n_tokens", F.col("times")), ("n_known", F.col("times")),
-                ("base_score", F.col("times") * base), ("score", F.col("times") * F.log10("p")),
-            )],
-        )
-    )
-    backed = parts.select("row", F.explode("open").alias("o")).select("row", "o.*")
-    backed = backed.join(model.words, "word", "left").join(model.contexts, "before", "left")
-    p = F.coalesce("backoff", F.lit(1.0)) * F.coalesce("p", F.lit(model.unknown))
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    both = parts.select("row", *names).union(backed.groupBy("row").agg(*sums(p)))
-    total = both.groupBy("row").agg(*[F.sum(n).alias(n) for n in names])
-    copies = rows.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
-    total = total.join(copies, "row").select("row", *[(F.col(n) / F.col("copies")).alias(n) for n in names])
-    return rows.drop("text").join(total, "row").select(
-        "doc_id", "held_out", F.col("n_tokens").cast("bigint").alias("n_tokens"), F.col("n_known").cast("bigint").alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
+    spark = docs.sparkSession
+    folder = work_dir(spark, "language-model")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", held_out(F.col("doc_id"), HELD_OUT_PARTS).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
+    made = rows.mapInArrow(_batches, f"ids array<{kind}>, {_BATCH}").withColumn("batch", F.monotonically_increasing_id())
+    # Few batches to a row group, so that readers hold few at a time.
+    made.write.option("compression", "zstd").option("parquet.block.row.count.limit", 2).parquet(f"{folder}/batches")
+    batches = spark.read.parquet(f"{folder}/batches")
+    entries = batches.agg(F.coalesce(F.sum(F.size("stream")), F.lit(0))).first()[0]
+    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), entries // PART_ENTRIES)
+
+    def ask(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for several in stored:
+            for i in range(len(several)):
+                row = several.slice(i, 1)
+                batch = _Batch({name: row.column(name) for name in row.schema.names})
+                yield from _ask(row.column("batch")[0].as_py(), batch.keys[batch.order], batch.times()[None, batch.order], parts).to_batches()
+
+    asked = batches.drop("ids").mapInArrow(ask, _ASKED)
+    asked.groupBy("part").applyInArrow(_answer, _ANSWERED).write.option("compression", "zstd").parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    spread = [F.coalesce(F.sum(F.get("spread", F.lit(i))), F.lit(0)) for i in range(2 * (TRUSTED_COUNT + 3))]
+    *spread, tokens = counts.agg(*spread, F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    model = BackoffModel.learn(spread, tokens)
+
+    answers = counts.select("batch", "part", "totals", "first")
+    by_batch = batches.groupBy("batch")
+    sums = by_batch.cogroup(answers.groupBy("batch")).applyInArrow(_context_sums(model, parts), _ASKED)
+    contexts = sums.groupBy("part").applyInArrow(_answer, _ANSWERED).select(*answers.columns)
+    both = answers.withColumn("of_context", F.lit(False)).union(contexts.withColumn("of_context", F.lit(True)))
+    return by_batch.cogroup(both.groupBy("batch")).applyInArrow(
+        _scores(model),
+        f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )

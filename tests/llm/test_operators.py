@@ -11,7 +11,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -19,7 +21,7 @@ from nextword.llm import packing, token_counts
 from nextword.llm.conversations import link_quotations
 from nextword.llm.cutting_stock import cutting_patterns
 from nextword.llm.decontamination import find_contamination
-from nextword.llm.language_model import BackoffModel, document_pairs, score_texts
+from nextword.llm.language_model import good_turing, score_texts, word_stream
 from nextword.llm.line_duplicates import remove_repeated_lines
 from nextword.llm.near_duplicates import fingerprint, near_duplicate_groups, near_fingerprints
 from nextword.llm.packing import pack_documents
@@ -277,19 +279,66 @@ def test_texts_without_common_words_are_rejected_and_prose_is_kept(spark):
 
 
 def test_language_model_contexts_sum_to_one(spark):
-    texts = [(i, True, " ".join(random.Random(i).choices("a b c d e f g".split(), [30, 20, 9, 5, 3, 2, 1], k=25))) for i in range(40)]
-    pairs = document_pairs(spark.createDataFrame(texts, "row bigint, trained boolean, text string"))
-    model = BackoffModel(pairs.groupBy("before", "word").agg(F.sum("times").alias("times")))
-    alone = {r.word: r.p for r in model.words.collect()}
-    seen = {}
-    for row in model.pairs.collect():
-        seen.setdefault(row.before, {})[row.word] = row.p
-    assert model.unknown > 0
-    for context in model.contexts.collect():
-        own = seen[context.before]
-        rest = model.unknown + sum(p for word, p in alone.items() if word not in own)
-        assert math.isclose(sum(own.values()) + context.backoff * rest, 1.0, abs_tol=1e-9)
-        assert context.backoff > 0
+    # Chances of one word after another, known from texts of up to two words up to a factor for each word, which
+    # leaves the matrix its greatest eigenvalue: 1 if and only if every context's chances sum to 1.
+    letters = "a b c d e f g".split()
+    texts = [" ".join(random.Random(i).choices(letters, [30, 20, 9, 5, 3, 2, 1], k=25)) for i in range(40)]
+    taught = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 10][:40]
+    asked = [i for i in range(5000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    words = ["", *letters, "unknown"]
+    pairs = {i: (x, y) for i, (x, y) in zip(asked, ((x, y) for x in words for y in words))}
+    rows = [*zip(taught, texts), *((i, f"{x} {y}") for i, (x, y) in pairs.items())]
+    scores = {pairs[r.doc_id]: 10**r.score for r in score_texts(spark.createDataFrame(rows, "doc_id int, text string")).collect() if r.held_out}
+    chances = np.array([[scores[x, y] / (scores[x, ""] if x else 1) for y in words] for x in words])
+    chances[1:, 0] = 1
+    assert math.isclose(max(abs(np.linalg.eigvals(chances))), 1.0, abs_tol=1e-9)
+
+
+def _katz_scores(taught, asked):
+    """Katz scores of lists of words, straight from the definition; every list starts and ends with None."""
+    pairs = Counter(p for text in taught for p in zip(text, text[1:]))
+    words = Counter(w for text in taught for w in text[1:])
+
+    def kept(counts):
+        factors = good_turing(Counter(counts.values()))
+        return {x: n * factors[n - 1] if n <= len(factors) else n for x, n in counts.items()}
+
+    word_kept, pair_kept = kept(words), kept(pairs)
+    room = sum(words.values()) + (sum(word_kept.values()) >= sum(words.values()))
+    alone = {w: n / room for w, n in word_kept.items()}
+    unknown = 1 - sum(alone.values())
+
+    def chance(before, word):
+        after = {w: n for (b, w), n in pair_kept.items() if b == before}
+        if not after:
+            return alone.get(word, unknown)
+        seen = sum(pairs[before, w] for w in after)
+        seen += sum(after.values()) >= seen
+        if word in after:
+            return after[word] / seen
+        return (1 - sum(after.values()) / seen) / (1 - sum(alone[w] for w in after)) * alone.get(word, unknown)
+
+    return [sum(math.log10(chance(*p)) for p in zip(text, text[1:])) for text in asked]
+
+
+@pytest.mark.parametrize("batch_bytes", [700, 12_000_000])
+def test_language_model_scores_equal_brute_force(spark, monkeypatch, batch_bytes):
+    monkeypatch.setattr("nextword.llm.language_model.BATCH_BYTES", batch_bytes)
+    chance = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(60)]
+    texts = {i: " ".join(chance.choices(vocabulary, [1 / (1 + k) for k in range(60)], k=chance.randint(0, 40))) for i in range(150)}
+    split = {i: [None, *text.split(), None] for i, text in texts.items()}
+    expected = _katz_scores([split[i] for i in texts if zlib.crc32(str(i).encode()) % 10], split.values())
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame([*texts.items()], "doc_id int, text string").repartition(3)).collect()}
+    assert len(got) == len(texts)
+    assert all(math.isclose(got[i], score, rel_tol=1e-9) for i, score in zip(texts, expected))
+
+
+def test_words_are_split_at_ascii_white_space_alone():
+    texts = ["", " \t\n\x0b\f\r ", "ÀB  c\x1cd\x85e\u2003f\n", "x" * 3_000_000, "x " * 500_000]
+    stream, sizes = word_stream(pa.array(texts))
+    expected = [[xxhash.xxh64_intdigest(w) | 1 for w in text.encode().lower().split()] + [1] for text in texts]
+    assert sizes.tolist() == [len(x) for x in expected] and stream.tolist() == sum(expected, [])
 
 
 def test_language_model_base_scores_equal_brute_force(docs, rows):
