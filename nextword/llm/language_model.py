@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,18 +37,29 @@ _END = np.uint64(1)
 _ODD = np.uint64(1)
 _MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
-_BATCH = "held array<boolean>, sizes array<bigint>, words binary, stream array<int>"
+_BATCH = "held array<boolean>, sizes array<bigint>, words binary, stream binary"
 _ASKED = "batch bigint, part bigint, keys binary, amounts binary"
 _ANSWERED = "batch bigint, part bigint, totals binary, first binary, spread array<bigint>, tokens bigint"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """8-byte numbers with all their first bytes first, then all second ones: alike bytes compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compressed numbers, with all their first bytes first, then all second ones, as alike bytes compress well."""
+    values = np.ascontiguousarray(values)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _pack_hashes(hashes: np.ndarray) -> bytes:
+    """Hashes that are mostly in ascending order, as the steps between them."""
+    return _pack(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpack_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
 
 
 def word_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,12 +89,16 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             part = rows.slice(start, end - start)
             stream, sizes = word_stream(part.column("text"))
-            words, stream = np.unique(np.append(stream, _END), return_inverse=True)
+            words, stream, times = np.unique(stream, return_inverse=True, return_counts=True)
+            # Common words get small numbers, which compress well; words about as common stay in order.
+            order = np.lexsort((words, -np.log2(times).astype(int)))
+            number = np.empty(len(words), np.uint32)
+            number[order] = np.arange(len(words))
             whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             yield pa.RecordBatch.from_arrays(
                 [
                     whole(part.column("doc_id")), whole(part.column("held_out")), whole(pa.array(sizes, pa.int64())),
-                    pa.array([words.tobytes()], pa.binary()), whole(pa.array(stream[:-1].astype(np.int32))),
+                    pa.array([_pack_hashes(words[order])], pa.binary()), pa.array([_pack(number[stream])], pa.binary()),
                 ],
                 names=["ids", "held", "sizes", "words", "stream"],
             )
@@ -93,10 +109,10 @@ class _Batch:
 
     def __init__(self, columns: dict[str, pa.Array]):
         flat = lambda name: columns[name].flatten().to_numpy(zero_copy_only=False)
-        self.words = np.frombuffer(columns["words"][0].as_py(), np.uint64)
-        self.sizes, self.held, self.word = flat("sizes"), flat("held").astype(bool), flat("stream").astype(np.int64)
-        end = np.searchsorted(self.words, _END)
-        before = np.concatenate(([end], self.word[:-1]))
+        self.words = _unpack_hashes(columns["words"][0].as_py())
+        self.word = _unpack(columns["stream"][0].as_py(), np.uint32).astype(np.int64)
+        self.sizes, self.held = flat("sizes"), flat("held").astype(bool)
+        before = np.roll(self.word, 1)  # a batch ends as its first text starts
         pairs, self.pair = np.unique(before * len(self.words) + self.word, return_inverse=True)
         self.before, self.after = np.divmod(pairs, len(self.words))
         mixed = self.words[self.before] * _MIXERS[0] + self.words[self.after]
@@ -116,7 +132,7 @@ def _ask(batch: int, keys: np.ndarray, amounts: np.ndarray, parts: int) -> pa.Ta
     part = ((keys >> np.uint64(33)) * np.uint64(parts)) >> np.uint64(31)
     starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
     ends = np.append(starts[1:], len(keys))
-    packed = [_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)]
+    packed = [_pack_hashes(keys[a:b]) for a, b in zip(starts, ends)]
     sent = [_pack(amounts[:, a:b]) for a, b in zip(starts, ends)]
     columns = [np.full(len(starts), batch), part[starts].astype(np.int64), pa.array(packed, pa.binary()), pa.array(sent, pa.binary())]
     return pa.table(columns, names=["batch", "part", "keys", "amounts"])
@@ -125,18 +141,20 @@ def _ask(batch: int, keys: np.ndarray, amounts: np.ndarray, parts: int) -> pa.Ta
 def _answer(asked: pa.Table) -> pa.Table:
     """The sums of all batches for each batch's keys, and which batch is the first to hold a key.
 
+    Where there are several columns of amounts, the last says which sums a batch wants back; others are 0.
     ``spread`` says how many words, then pairs, that the batch holds first have a total of 0, 1 and so on; its last
     number is for all greater totals. ``tokens`` sums the totals of those words.
     """
     asked = asked.sort_by("batch")
-    keys = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in asked.column("keys").to_pylist()]
+    keys = [_unpack_hashes(x) for x in asked.column("keys").to_pylist()]
     sizes = [len(x) for x in keys]
     amounts = [_unpack(x, float).reshape(-1, n) for x, n in zip(asked.column("amounts").to_pylist(), sizes)]
     keys, amounts = np.concatenate(keys), np.concatenate(amounts, axis=1)
     _, firsts, inverse = np.unique(keys, return_index=True, return_inverse=True)
     first = np.zeros(len(keys), bool)
     first[firsts] = True
-    totals = np.array([np.bincount(inverse, row)[inverse] for row in amounts])
+    wanted = amounts[-1:] if len(amounts) > 1 else 1
+    totals = np.array([np.bincount(inverse, row)[inverse] for row in amounts[: max(1, len(amounts) - 1)]]) * wanted
     capped = np.minimum(totals[0], TRUSTED_COUNT + 2).astype(np.int64) + np.where(keys & _ODD, 0, TRUSTED_COUNT + 3)
     rows = []
     for end, size in zip(np.cumsum(sizes), sizes):
@@ -215,16 +233,30 @@ def _met(stored: pa.Table, answers: pa.Table) -> tuple[_Batch, np.ndarray, np.nd
     return batch, counts, own
 
 
-def _context_sums(model: BackoffModel, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Sends, for each word as a context, the count, the discounted count and the chance of the words after it."""
+def _contexts(model: BackoffModel, batch: _Batch, counts: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(words, amounts)``: what a batch tells of words as contexts, and which it must be told about.
 
+    The amounts are what discounting frees in the pairs that the batch holds first, and the chance of their second
+    words alone. Only words with unseen pairs, or without any discounted one, need the sums of all batches.
+    """
+    size = len(batch.words)
+    pairs, own = counts[size:], own[size:] & (counts[size:] > 0)
+    freed = pairs - _discounted(pairs, model.pair_factors)
+    chances = model.word_chances(counts[:size])[batch.after]
+    freed_here, covered = (np.bincount(batch.before[own], x[own], size) for x in (freed, chances))
+    settled = np.bincount(batch.before, freed > 0, size) > 0
+    settled &= np.bincount(batch.before, pairs == 0, size) == 0
+    wanted = ~settled & (counts[:size] > 0)
+    sent = np.flatnonzero(wanted | (covered > 0))
+    sent = sent[np.argsort(batch.words[sent])]
+    return sent, np.array([freed_here, covered, wanted], float)[:, sent]
+
+
+def _context_sums(model: BackoffModel, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
         batch, counts, own = _met(stored, answers)
-        size = len(batch.words)
-        seen, own = counts[size:], own[size:] & (counts[size:] > 0)
-        chances = model.word_chances(counts[:size])[batch.after]
-        amounts = [np.bincount(batch.before[own], x[own], size) for x in (seen, _discounted(seen, model.pair_factors), chances)]
-        return _ask(stored.column("batch")[0].as_py(), batch.words, np.array(amounts), parts)
+        sent, amounts = _contexts(model, batch, counts, own)
+        return _ask(stored.column("batch")[0].as_py(), batch.words[sent], amounts, parts)
 
     return run
 
@@ -232,15 +264,21 @@ def _context_sums(model: BackoffModel, parts: int) -> Callable[[pa.Table, pa.Tab
 def _scores(model: BackoffModel) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
         of_context = answers.column("of_context")
-        batch, counts, _ = _met(stored, answers.filter(pc.invert(of_context)))
-        (seen, kept, covered), _ = _received(answers.filter(of_context), 3)
-        # A context whose counts are all trusted gives nothing up; one more occurrence makes room.
-        total = seen + (kept >= seen)
-        backoff = np.where(seen > 0, (1 - kept / total) / (1 - covered), 1.0)
+        batch, counts, own = _met(stored, answers.filter(pc.invert(of_context)))
+        sent, (_, _, wanted) = _contexts(model, batch, counts, own)
+        freed, covered = np.ones(len(batch.words)), np.zeros(len(batch.words))
+        if len(sent):
+            told = sent[wanted > 0]
+            freed[told], covered[told] = _received(answers.filter(of_context), 2)[0][:, wanted > 0]
+        # A word stands before another as often as it stands anywhere, as ends do before first words. A context
+        # whose counts are all trusted gives nothing up; one more occurrence makes room.
+        seen = counts[: len(batch.words)]
+        total = seen + (freed <= 0)
+        backoff = np.where(seen > 0, (1 - (seen - freed) / np.maximum(total, 1)) / (1 - covered), 1.0)
         size = len(batch.words)
         alone, pairs = model.word_chances(counts[:size]), counts[size:]
         backed = backoff[batch.before] * alone[batch.after]
-        chance = np.where(pairs > 0, _discounted(pairs, model.pair_factors) / total[batch.before], backed)
+        chance = np.where(pairs > 0, _discounted(pairs, model.pair_factors) / np.maximum(total, 1)[batch.before], backed)
         base = np.log10((counts[:size] + 0.1) / (model.tokens + 0.1 * (model.distinct + 1)))
         starts = np.cumsum(batch.sizes) - batch.sizes
         known = np.add.reduceat((counts[:size] > 0)[batch.word].astype(np.int64), starts)
@@ -272,7 +310,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     # Few batches to a row group, so that readers hold few at a time.
     made.write.option("compression", "zstd").option("parquet.block.row.count.limit", 2).parquet(f"{folder}/batches")
     batches = spark.read.parquet(f"{folder}/batches")
-    entries = batches.agg(F.coalesce(F.sum(F.size("stream")), F.lit(0))).first()[0]
+    entries = batches.agg(F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b)), F.lit(0))).first()[0]
     parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), entries // PART_ENTRIES)
 
     def ask(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
