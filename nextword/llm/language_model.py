@@ -39,7 +39,7 @@ _MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 _BATCH = "held array<boolean>, sizes array<bigint>, words binary, stream binary"
 _ASKED = "batch bigint, part bigint, keys binary, amounts binary"
-_ANSWERED = "batch bigint, part bigint, totals binary, first binary, spread array<bigint>, tokens bigint"
+_ANSWERED = "batch bigint, part bigint, totals binary, own binary, spread array<bigint>, tokens bigint"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -139,7 +139,9 @@ def _ask(batch: int, keys: np.ndarray, amounts: np.ndarray, parts: int) -> pa.Ta
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """The sums of all batches for each batch's keys, and which batch is the first to hold a key.
+    """The sums of all batches for each batch's keys, and which keys are its own.
+
+    A pair is that of the first batch to hold it; a word is a batch's own only if no other holds it.
 
     Where there are several columns of amounts, the last says which sums a batch wants back; others are 0.
     ``spread`` says how many words, then pairs, that the batch holds first have a total of 0, 1 and so on; its last
@@ -150,34 +152,36 @@ def _answer(asked: pa.Table) -> pa.Table:
     sizes = [len(x) for x in keys]
     amounts = [_unpack(x, float).reshape(-1, n) for x, n in zip(asked.column("amounts").to_pylist(), sizes)]
     keys, amounts = np.concatenate(keys), np.concatenate(amounts, axis=1)
-    _, firsts, inverse = np.unique(keys, return_index=True, return_inverse=True)
+    _, firsts, inverse, holders = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     first = np.zeros(len(keys), bool)
     first[firsts] = True
     wanted = amounts[-1:] if len(amounts) > 1 else 1
     totals = np.array([np.bincount(inverse, row)[inverse] for row in amounts[: max(1, len(amounts) - 1)]]) * wanted
     capped = np.minimum(totals[0], TRUSTED_COUNT + 2).astype(np.int64) + np.where(keys & _ODD, 0, TRUSTED_COUNT + 3)
+    is_word = keys & _ODD > 0
+    own = np.where(is_word, holders[inverse] == 1, first)
     rows = []
     for end, size in zip(np.cumsum(sizes), sizes):
-        own = slice(end - size, end)
-        spread = np.bincount(capped[own][first[own]], minlength=2 * (TRUSTED_COUNT + 3))
-        tokens = totals[0, own][first[own] & (keys[own] & _ODD > 0)].sum()
-        rows.append((_pack(totals[:, own]), np.packbits(first[own]).tobytes(), spread, int(tokens)))
+        sent = slice(end - size, end)
+        spread = np.bincount(capped[sent][first[sent]], minlength=2 * (TRUSTED_COUNT + 3))
+        tokens = totals[0, sent][first[sent] & is_word[sent]].sum()
+        rows.append((_pack(totals[:, sent]), np.packbits(own[sent]).tobytes(), spread, int(tokens)))
     packed, bits, spread, tokens = zip(*rows)
     return pa.table(
         [
             asked.column("batch"), asked.column("part"), pa.array(packed, pa.binary()), pa.array(bits, pa.binary()),
             pa.array(spread, pa.list_(pa.int64())), pa.array(tokens, pa.int64()),
         ],
-        names=["batch", "part", "totals", "first", "spread", "tokens"],
+        names=["batch", "part", "totals", "own", "spread", "tokens"],
     )
 
 
-def _received(answers: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(totals, first)`` of a batch's keys in the order in which they were sent."""
-    answers = answers.sort_by("part")
-    totals = [_unpack(x, float).reshape(columns, -1) for x in answers.column("totals").to_pylist()]
-    bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=t.shape[1]) for x, t in zip(answers.column("first").to_pylist(), totals)]
-    return np.concatenate(totals, axis=1), np.concatenate(bits).astype(bool)
+def _received(answers: pa.Array, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(totals, own)`` of a batch's keys in the order in which they were sent."""
+    answers = sorted(answers[0].as_py() or [], key=lambda answer: answer["part"])
+    totals = [np.zeros((columns, 0)), *(_unpack(x["totals"], float).reshape(columns, -1) for x in answers)]
+    bits = [np.unpackbits(np.frombuffer(x["own"], np.uint8), count=t.shape[1]) for x, t in zip(answers, totals[1:])]
+    return np.concatenate(totals, axis=1), np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool)
 
 
 def good_turing(sizes: dict[int, int], trusted: int = TRUSTED_COUNT) -> list[float]:
@@ -224,52 +228,65 @@ def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return counts * factors[np.minimum(counts, TRUSTED_COUNT + 1).astype(np.int64)]
 
 
-def _met(stored: pa.Table, answers: pa.Table) -> tuple[_Batch, np.ndarray, np.ndarray]:
-    """A batch with the counts of its words and pairs, and which of them it is the first to hold."""
-    batch = _Batch({name: stored.column(name).combine_chunks() for name in ("held", "sizes", "words", "stream")})
-    totals, first = _received(answers, 1)
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, pa.Array], _Batch]]:
+    """Stored batches one by one, as their columns and unpacked."""
+    for several in batches:
+        for i in range(len(several)):
+            columns = dict(zip(several.schema.names, several.slice(i, 1).columns))
+            yield columns, _Batch(columns)
+
+
+def _counted(batch: _Batch, answers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of a batch's words and pairs, and which of them are its own."""
+    totals, known = _received(answers, 1)
     counts, own = np.empty(len(batch.keys)), np.empty(len(batch.keys), bool)
-    counts[batch.order], own[batch.order] = totals[0], first
-    return batch, counts, own
+    counts[batch.order], own[batch.order] = totals[0], known
+    return counts, own
 
 
-def _contexts(model: BackoffModel, batch: _Batch, counts: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(words, amounts)``: what a batch tells of words as contexts, and which it must be told about.
+def _contexts(
+    model: BackoffModel, batch: _Batch, counts: np.ndarray, own: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(freed, covered, sent, wanted)`` of a batch's words as contexts.
 
-    The amounts are what discounting frees in the pairs that the batch holds first, and the chance of their second
-    words alone. Only words with unseen pairs, or without any discounted one, need the sums of all batches.
+    ``freed`` is what discounting takes off the batch's own pairs, and ``covered`` the chance of their second words
+    alone. They are sent for the words in ``sent``, to be summed over all batches; the sums are wanted back only for
+    words with unseen pairs, or without any discounted one. A word that no other batch holds needs neither.
     """
     size = len(batch.words)
-    pairs, own = counts[size:], own[size:] & (counts[size:] > 0)
-    freed = pairs - _discounted(pairs, model.pair_factors)
+    alone, pairs, mine = own[:size], counts[size:], own[size:] & (counts[size:] > 0)
+    taken = pairs - _discounted(pairs, model.pair_factors)
     chances = model.word_chances(counts[:size])[batch.after]
-    freed_here, covered = (np.bincount(batch.before[own], x[own], size) for x in (freed, chances))
-    settled = np.bincount(batch.before, freed > 0, size) > 0
+    freed, covered = (np.bincount(batch.before[mine], x[mine], size).astype(float) for x in (taken, chances))
+    settled = np.bincount(batch.before, taken > 0, size) > 0
     settled &= np.bincount(batch.before, pairs == 0, size) == 0
     wanted = ~settled & (counts[:size] > 0)
-    sent = np.flatnonzero(wanted | (covered > 0))
+    sent = np.flatnonzero((wanted | (covered > 0)) & ~alone)
     sent = sent[np.argsort(batch.words[sent])]
-    return sent, np.array([freed_here, covered, wanted], float)[:, sent]
+    return freed, covered, sent, wanted[sent]
 
 
-def _context_sums(model: BackoffModel, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        batch, counts, own = _met(stored, answers)
-        sent, amounts = _contexts(model, batch, counts, own)
-        return _ask(stored.column("batch")[0].as_py(), batch.words[sent], amounts, parts)
+def _context_sums(model: BackoffModel, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, batch in _each(batches):
+            freed, covered, sent, wanted = _contexts(model, batch, *_counted(batch, columns["answers"]))
+            amounts = np.array([freed[sent], covered[sent], wanted], float)
+            yield from _ask(columns["batch"][0].as_py(), batch.words[sent], amounts, parts).to_batches()
 
     return run
 
 
-def _scores(model: BackoffModel) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        of_context = answers.column("of_context")
-        batch, counts, own = _met(stored, answers.filter(pc.invert(of_context)))
-        sent, (_, _, wanted) = _contexts(model, batch, counts, own)
-        freed, covered = np.ones(len(batch.words)), np.zeros(len(batch.words))
-        if len(sent):
-            told = sent[wanted > 0]
-            freed[told], covered[told] = _received(answers.filter(of_context), 2)[0][:, wanted > 0]
+def _scores(model: BackoffModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, batch in _each(batches):
+            yield score(columns, batch)
+
+    def score(columns: dict[str, pa.Array], batch: _Batch) -> pa.RecordBatch:
+        counts, own = _counted(batch, columns["answers"])
+        freed, covered, sent, wanted = _contexts(model, batch, counts, own)
+        shared = ~own[: len(batch.words)]
+        freed[shared], covered[shared] = 1.0, 0.0  # where the sums are not wanted, they only must not be 0 and 1
+        freed[sent[wanted]], covered[sent[wanted]] = _received(columns["contexts"], 2)[0][:, wanted]
         # A word stands before another as often as it stands anywhere, as ends do before first words. A context
         # whose counts are all trusted gives nothing up; one more occurrence makes room.
         seen = counts[: len(batch.words)]
@@ -283,10 +300,9 @@ def _scores(model: BackoffModel) -> Callable[[pa.Table, pa.Table], pa.Table]:
         starts = np.cumsum(batch.sizes) - batch.sizes
         known = np.add.reduceat((counts[:size] > 0)[batch.word].astype(np.int64), starts)
         sums = [np.add.reduceat(x, starts) for x in (base[batch.word], np.log10(chance)[batch.pair])]
-        ids = stored.column("ids").combine_chunks().flatten()
         trained = np.full(len(starts), model.tokens, np.int64)
-        return pa.table(
-            [ids, pa.array(batch.held), batch.sizes, known, trained, *sums],
+        return pa.RecordBatch.from_arrays(
+            [columns["ids"].flatten(), *map(pa.array, (batch.held, batch.sizes, known, trained, *sums))],
             names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )
 
@@ -314,11 +330,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), entries // PART_ENTRIES)
 
     def ask(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for several in stored:
-            for i in range(len(several)):
-                row = several.slice(i, 1)
-                batch = _Batch({name: row.column(name) for name in row.schema.names})
-                yield from _ask(row.column("batch")[0].as_py(), batch.keys[batch.order], batch.times()[None, batch.order], parts).to_batches()
+        for columns, batch in _each(stored):
+            yield from _ask(columns["batch"][0].as_py(), batch.keys[batch.order], batch.times()[None, batch.order], parts).to_batches()
 
     asked = batches.drop("ids").mapInArrow(ask, _ASKED)
     asked.groupBy("part").applyInArrow(_answer, _ANSWERED).write.option("compression", "zstd").parquet(f"{folder}/counts")
@@ -327,12 +340,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     *spread, tokens = counts.agg(*spread, F.coalesce(F.sum("tokens"), F.lit(0))).first()
     model = BackoffModel.learn(spread, tokens)
 
-    answers = counts.select("batch", "part", "totals", "first")
-    by_batch = batches.groupBy("batch")
-    sums = by_batch.cogroup(answers.groupBy("batch")).applyInArrow(_context_sums(model, parts), _ASKED)
-    contexts = sums.groupBy("part").applyInArrow(_answer, _ANSWERED).select(*answers.columns)
-    both = answers.withColumn("of_context", F.lit(False)).union(contexts.withColumn("of_context", F.lit(True)))
-    return by_batch.cogroup(both.groupBy("batch")).applyInArrow(
+    def by_batch(answers: DataFrame, name: str) -> DataFrame:
+        return answers.groupBy("batch").agg(F.collect_list(F.struct("part", "totals", "own")).alias(name))
+
+    # Both uses of this join read the same two shuffles.
+    counted = batches.join(by_batch(counts, "answers"), "batch")
+    contexts = counted.mapInArrow(_context_sums(model, parts), _ASKED).groupBy("part").applyInArrow(_answer, _ANSWERED)
+    return counted.join(by_batch(contexts, "contexts"), "batch", "left").mapInArrow(
         _scores(model),
         f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
