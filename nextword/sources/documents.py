@@ -9,6 +9,11 @@ count and ``doc_id * 1000000 + first position`` as the key.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +21,8 @@ from nextword.functions.text import lenient_count, split_fields
 
 _SEPARATORS = r"[ \t\n\f\r]+"
 KEY_STRIDE = 1_000_000  # positions per document in the record key
+#: Trigrams of documents with about so many words in all are counted together.
+WORDS_AT_ONCE = 500_000
 
 
 def document_words(text: Column) -> Column:
@@ -27,32 +34,44 @@ def document_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _SEPARATORS), lambda word: word != "")
 
 
+def _counted_trigrams(part: pa.RecordBatch) -> pa.RecordBatch:
+    """Distinct trigrams of each row of ``part(doc_id, texts)``, how often they stand there, and their least position."""
+    texts = part.column("texts").flatten()
+    sizes = pc.list_value_length(texts).to_numpy(zero_copy_only=False)
+    words = texts.flatten().dictionary_encode()
+    codes, kinds = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    position = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = np.flatnonzero(text[2:] == text[:-2])  # where three words of one text begin
+    row = np.repeat(np.arange(len(part)), pc.list_value_length(part.column("texts")).to_numpy(zero_copy_only=False))[text[at]]
+    _, pair = np.unique(codes[at] * kinds + codes[at + 1], return_inverse=True)
+    distinct, trigram = np.unique(pair * kinds + codes[at + 2], return_inverse=True)
+    _, first, which, times = np.unique(row * len(distinct) + trigram, return_index=True, return_inverse=True, return_counts=True)
+    least = np.full(len(first), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, position[at])
+    found = [words.dictionary.take(pa.array(codes[at[first] + i])) for i in range(3)]
+    columns = [part.column("doc_id").take(pa.array(row[first])), *found, pa.array(times, pa.int64()), pa.array(least)]
+    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "w1", "w2", "w3", "occurrences", "first_pos"])
+
+
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # Whole documents of about so many words at a time.
+        words = [sum(map(len, texts)) for texts in batch.column("texts")]
+        cuts = np.flatnonzero(np.diff(np.cumsum(words) // WORDS_AT_ONCE, prepend=0)).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            if start < end:
+                yield _counted_trigrams(batch.slice(start, end - start))
+
+
 def documents_to_records(documents: DataFrame) -> DataFrame:
     """``(record_id, w1, w2, w3, occurrences)`` per document and distinct trigram."""
-    # Hash-partitioning the documents by id moves their text once; a document's trigrams
-    # are then born in the task that groups them, so grouping by (doc_id, trigram) needs
-    # no second shuffle of the far larger exploded rows. One document is one row, so no
-    # task holds more than whole documents.
-    words = (
-        documents.where(F.col("text").isNotNull())
-        .select("doc_id", "text")
-        .repartition("doc_id")
-        .select("doc_id", document_words(F.col("text")).alias("t"))
-    )
-    # Word i with words i+1 and i+2; the last two positions lack a third word.
-    following = F.arrays_zip(
-        F.col("t").alias("w1"),
-        F.slice("t", 2, F.size("t")).alias("w2"),
-        F.slice("t", 3, F.size("t")).alias("w3"),
-    )
-    grams = (
-        words.where(F.size("t") >= 3)
-        .select("doc_id", F.posexplode(following).alias("pos", "g"))
-        .select("doc_id", "pos", "g.w1", "g.w2", "g.w3")
-        .where(F.col("w3").isNotNull())
-    )
-    grouped = grams.groupBy("doc_id", "w1", "w2", "w3").agg(
-        F.count(F.lit(1)).cast("bigint").alias("occurrences"), F.min("pos").alias("first_pos")
+    # A document's trigrams are counted where its text is. As rows of their own, grouped over all documents
+    # of a task, they take many times the space of the texts and spill to disk.
+    texts = documents.where(F.col("text").isNotNull()).groupBy("doc_id").agg(F.collect_list("text").alias("texts"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    grouped = texts.select("doc_id", F.transform("texts", document_words).alias("texts")).mapInArrow(
+        _count_trigrams, f"doc_id {kind}, w1 string, w2 string, w3 string, occurrences bigint, first_pos bigint"
     )
     return grouped.select(
         (F.col("doc_id") * F.lit(KEY_STRIDE) + F.col("first_pos")).cast("bigint").alias("record_id"),
