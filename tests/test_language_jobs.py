@@ -104,3 +104,12 @@ def test_pruning_drops_what_saves_too_little_and_still_sums_to_one(spark):
             new = reserve if len(keep) == len(own) else (1 - sum(p for p, *_ in keep)) / (1 - sum(q for _, q, _ in keep))
             assert (pruned[3, *w].probability, pruned[3, *w].reserve) == (p, pytest.approx(new))
     assert {w for w in pruned if w[0] < 3} == {w for w in rows if w[0] < 3} and 0 < sum(w[0] == 3 for w in pruned) < len(counts)
+
+
+def test_exploded_prefixes_are_never_broadcast(spark):
+    from nextword.operators import completion
+
+    counts = spark.createDataFrame([("a", "b", w, n) for n, w in enumerate(["c", "cd", "cde", "e"], 1)], "w1 string, w2 string, w3 string, count bigint")
+    rows = completion.keystrokes(counts, counts)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
