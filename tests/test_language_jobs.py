@@ -113,3 +113,13 @@ def test_exploded_prefixes_are_never_broadcast(spark):
     rows = completion.keystrokes(counts, counts)
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_long_sides_of_a_smoothed_model_are_not_broadcast(spark, monkeypatch):
+    from nextword.operators import ordering, smoothing
+
+    counts = spark.createDataFrame([("a", "b", w, n) for n, w in enumerate(["c", "cd", "cde", "e"], 1)], "w1 string, w2 string, w3 string, count bigint")
+    monkeypatch.setattr(ordering, "WORD_BROADCAST_ROWS", 0)
+    rows = smoothing.prune_model(smoothing.smoothed_model(counts))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
