@@ -16,7 +16,7 @@ from nextword.operators.estimate import attach_class_stats, fold_class_columns,
 from nextword.operators.ordering import broadcast_if_small
 from nextword.operators.ranking import model_order, quantize_scores, sort_model
 from nextword.plans.model import ModelSettings, count_corpus, keep_settings, pooled_with_total, stage_folder
-from nextword.session import checkpoint, work_dir
+from nextword.session import checkpoint, list_names, work_dir
 from nextword.sources import stages, versions
 
 RUN = ["run_id"]
@@ -95,11 +95,14 @@ def write_per_run(spark: SparkSession, rows: DataFrame, folders: dict[int, str],
     """
     staged = work_dir(spark, f"runs-{stage}")
     rows.write.partitionBy("run_id").parquet(staged)
+    stored, columns = set(list_names(spark, staged)), rows.drop("run_id").schema
     for run_id, folder in sorted(folders.items()):
         if versions.finished(spark, f"{folder}/{stage}"):
             continue
         target = versions.unused(spark, f"{folder}/{stage}")
-        part = spark.read.schema(rows.schema).parquet(staged).where(F.col("run_id") == F.lit(run_id))
+        # Reading the whole table for each run would list the files of all runs every time.
+        own = f"run_id={run_id}"
+        part = spark.read.schema(columns).parquet(f"{staged}/{own}") if own in stored else spark.createDataFrame([], columns)
         if ordered:
             part.repartition(1).sortWithinPartitions(*model_order()).select("line").write.text(target)
         else:
