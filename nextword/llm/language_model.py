@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextword.llm.packed_numbers import pack as _pack
+from nextword.llm.packed_numbers import unpack as _unpack
 from nextword.llm.toxicity import held_out
 from nextword.session import work_dir
 
@@ -42,17 +43,6 @@ _ASKED = "batch bigint, part bigint, keys binary, amounts binary"
 _ANSWERED = "batch bigint, part bigint, totals binary, own binary, spread array<bigint>, tokens bigint"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compressed numbers, with all their first bytes first, then all second ones, as alike bytes compress well."""
-    values = np.ascontiguousarray(values)
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
 def _pack_hashes(hashes: np.ndarray) -> bytes:
     """Hashes that are mostly in ascending order, as the steps between them."""
     return _pack(np.diff(hashes, prepend=np.uint64(0)))

@@ -1,37 +1,54 @@
 """Exact repeated passages across documents, by suffix arrays.
 
 Every string of ``LENGTH`` bytes is filed under the smallest hash of the grams inside it, so equal strings
-meet in the same shard wherever they stand. Only strings whose gram occurs in several documents travel. A shard
-sorts the suffixes of its strings; neighbours that share ``LENGTH`` bytes are the same string.
+meet in the same shard wherever they stand. Texts are handled in batches. A batch first sends the distinct hashes
+of its strings, packed, and learns which of them other texts have too. Only strings under those travel, each once
+a batch. A shard sorts the suffixes of its strings; neighbours that share ``LENGTH`` bytes are the same string. Each
+batch gets the smallest holders back in the order in which it sent the strings.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextword.llm.packed_numbers import pack, unpack
 from nextword.llm.suffix_arrays import STOP, common_prefixes, suffix_array
-from nextword.llm.texts import each_text
 from nextword.session import work_dir
 
 LENGTH = 50
 GRAM_BYTES = 16
-#: Suffixes are sorted in blocks of so many bytes; a shard's blocks are merged by binary search.
+#: Texts of about so many bytes share a batch; a longer text is a batch by itself.
+BATCH_BYTES = 4_000_000
+#: Suffixes are sorted in blocks of so many bytes; longer lists under one hash are merged by binary search.
 BLOCK_BYTES = 1_000_000
+#: So many blocks travel together as one shard.
+BLOCKS_TOGETHER = 8
+#: Grams of so many places are hashed at once, which keeps the arrays short.
+HASHED_AT_ONCE = 1 << 18
+#: Hashes of texts of about so many bytes are compared in one group.
+COMPARED_BYTES = 32_000_000
 _PLACE_BITS = np.uint64(31)
 _MULTIPLIERS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
+#: Strings are filed by the first 48 bits of a gram's hash; more would only take space.
+_UNUSED_BITS = np.uint64(16)
 
+_BATCH = "holders array<bigint>, sizes array<bigint>, texts binary"
+_ASKED = "batch bigint, part bigint, keys binary, several binary"
+_SHARED = "batch bigint, part bigint, shared binary, amount bigint, found bigint"
+_SENT = "batch bigint, shard bigint, blocks binary, sizes binary, holders binary, strings binary"
+_HELD = "batch bigint, shard bigint, changes binary, places binary, holders binary"
 
-def filed_strings(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(key, start, end)``: runs of string starts in ``data`` that are filed under the same gram."""
-    count = len(data) - length + 1
-    if count < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+def _least_grams(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(key, place)`` of the gram with the smallest hash in each string of ``length`` bytes."""
     keys = data.astype(np.uint64) + np.uint64(1)
     for i, multiplier in enumerate(_MULTIPLIERS):  # grams of 2, 4, 8 and 16 bytes
         keys = keys[: -(1 << i)] * multiplier + keys[1 << i :]
@@ -44,8 +61,29 @@ def filed_strings(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, n
     if window > width:
         least = np.minimum(least[: width - window], least[window - width :])
     chosen = (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
-    starts = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))
-    return keys[chosen[starts]].view(np.int64), starts, np.append(starts[1:], count)
+    return keys[chosen], chosen
+
+
+def filed_strings(data: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """``(key, start, end, text)``: runs of string starts in ``data`` that are filed under the same gram.
+
+    Texts of ``sizes`` bytes begin at ``firsts``, with at least one other byte after each. No string leaves its text.
+    """
+    behind = firsts + np.maximum(sizes - length + 1, 0)
+    borders = np.unique(np.concatenate((firsts, behind)))
+    found = []
+    for low in range(0, len(data) - length + 1, HASHED_AT_ONCE):
+        keys, chosen = _least_grams(data[low : low + HASHED_AT_ONCE + length - 1], length)
+        cut = np.concatenate(([True], chosen[1:] != chosen[:-1]))
+        cut[borders[slice(*np.searchsorted(borders, (low, low + len(cut))))] - low] = True
+        starts = np.flatnonzero(cut)
+        found.append((keys[starts] >> _UNUSED_BITS, starts + low, np.append(starts[1:], len(cut)) + low))
+    if not found:
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    keys, starts, ends = (np.concatenate(x) for x in zip(*found))
+    text = np.searchsorted(firsts, starts, "right") - 1
+    inside = starts < behind[text]
+    return keys[inside], starts[inside], ends[inside], text[inside]
 
 
 def first_holders(strings: list[bytes], holders: np.ndarray, length: int = LENGTH) -> list[np.ndarray]:
@@ -91,66 +129,202 @@ def first_holders(strings: list[bytes], holders: np.ndarray, length: int = LENGT
     return found
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [np.unique(filed_strings(np.frombuffer(text.encode(), np.uint8))[0]) for text in each_text(batch)]
-        sizes = np.array([len(keys) for keys in found], np.int64)
-        columns = [np.repeat(batch.column(name).to_numpy(), sizes) for name in ("row", "doc_id")]
-        columns.append(np.concatenate([np.zeros(0, np.int64), *found]))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["row", "doc_id", "key"])
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, ids, wanted = (batch.column(x).to_pylist() for x in ("row", "doc_id", "keys"))
-        for row, doc_id, shared, text in zip(rows, ids, wanted, each_text(batch)):
-            data = text.encode()
-            keys, starts, ends = filed_strings(np.frombuffer(data, np.uint8))
-            chosen = np.flatnonzero(np.isin(keys, np.array(shared, np.int64)))
-            cut = [data[a : b + LENGTH - 1] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
-            columns = [np.full(len(cut), row), np.full(len(cut), doc_id), keys[chosen], starts[chosen]]
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        sizes = pc.binary_length(rows.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES, prepend=0)).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
+            if start == end:
+                continue
+            part = rows.slice(start, end - start)
+            stop = bytes([STOP])
+            data = stop.join(part.column("text").cast(pa.binary()).to_pylist()) + stop
+            whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, columns), pa.array(cut, pa.binary())], names=["row", "doc_id", "key", "start", "string"]
+                [
+                    whole(part.column("doc_id")), whole(part.column("holder")), whole(pa.array(sizes[start:end])),
+                    pa.array([zstandard.compress(data)], pa.binary()),
+                ],
+                names=["ids", "holders", "sizes", "texts"],
             )
 
 
-def _shard(group: pa.Table) -> pa.Table:
-    """``(key, own, places, holders)``: where in each string the smallest holder changes, and to which.
+def _scaled(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal parts of the range of keys holds each key."""
+    return ((keys >> _UNUSED_BITS) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
-    A last place just behind the string's starts has no holder, which is written as the greatest number.
-    """
-    found = first_holders(group.column("string").to_pylist(), group.column("holder").to_numpy())
-    sizes = np.array([len(x) + 1 for x in found])
-    ends = np.cumsum(sizes)
-    firsts = ends - sizes
-    flat = np.empty(ends[-1], np.int64)
-    last = np.zeros(len(flat), bool)
-    last[ends - 1] = True
-    flat[last], flat[~last] = np.iinfo(np.int64).max, np.concatenate(found)
-    changed = np.concatenate(([True], flat[1:] != flat[:-1])) | last
+
+def _pieces(numbers: np.ndarray) -> list[tuple[int, int]]:
+    """``(start, end)`` of each run of equal values in the ascending ``numbers``."""
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
+    return list(zip(starts, [*starts[1:], len(numbers)]))
+
+
+def _listed(firsts: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Places of the entries of the lists ``which``, one list after the other; list i has ``sizes[i]`` from ``firsts[i]``."""
+    own = sizes[which]
+    return np.arange(own.sum()) + np.repeat(firsts[which] - np.cumsum(own) + own, own)
+
+
+class _Batch:
+    """One stored batch: its texts with a stop after each, and the runs of strings filed under each key, in their order."""
+
+    def __init__(self, columns: dict[str, pa.Array]):
+        self.number = columns["batch"][0].as_py()
+        self.sizes = columns["sizes"].flatten().to_numpy()
+        self.firsts = np.cumsum(self.sizes + 1) - self.sizes - 1
+        self.bytes = zstandard.decompress(columns["texts"][0].as_py())
+        self.data = np.frombuffer(self.bytes, np.uint8)
+        holders = columns["holders"].flatten()
+        named = holders.is_valid().to_numpy(zero_copy_only=False)
+        runs = filed_strings(self.data, self.firsts, self.sizes)
+        runs = [x[named[runs[3]]] for x in runs]
+        order = np.argsort(runs[0], kind="stable")
+        self.keys, self.starts, self.ends, self.text = (x[order] for x in runs)
+        self.holders = holders.fill_null(0).to_numpy()[self.text]
+        self.fresh = np.diff(self.keys, prepend=np.uint64(1 << 63)) != 0
+
+    def share(self, answers: list[dict] | None) -> None:
+        """Keep only runs whose key other texts have too, and number their different strings in ``which``."""
+        answers = sorted(answers or [], key=lambda x: x["part"])
+        bits = [np.unpackbits(np.frombuffer(x["shared"], np.uint8), count=x["amount"]) for x in answers]
+        shared = np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool)[np.cumsum(self.fresh) - 1]
+        self.keys, self.starts, self.ends, self.holders = (x[shared] for x in (self.keys, self.starts, self.ends, self.holders))
+        numbers: dict[bytes, int] = {}
+        ends = (self.ends + LENGTH - 1).tolist()
+        found = [numbers.setdefault(self.bytes[a:b], len(numbers)) for a, b in zip(self.starts.tolist(), ends)]
+        self.strings, self.which = list(numbers), np.array(found, np.int64)
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, pa.Array], _Batch]]:
+    """Stored batches one by one, as their columns and unpacked."""
+    for several in batches:
+        for i in range(len(several)):
+            columns = dict(zip(several.schema.names, several.slice(i, 1).columns))
+            yield columns, _Batch(columns)
+
+
+def _keys(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each batch's distinct keys by parts of their range, and which of them several of its texts have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, batch in _each(batches):
+            firsts = np.flatnonzero(batch.fresh)
+            lasts = np.append(firsts[1:], len(batch.keys))[: len(firsts)] - 1
+            keys, several = batch.keys[firsts], batch.text[firsts] != batch.text[lasts]
+            part = _scaled(keys, parts)
+            rows = [
+                (batch.number, int(part[a]), pack(np.diff(keys[a:b], prepend=np.uint64(0))), np.packbits(several[a:b]).tobytes())
+                for a, b in _pieces(part)
+            ]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["batch", "part", "keys", "several"])
+
+    return run
+
+
+def _shared(asked: pa.Table) -> pa.Table:
+    """For each batch's keys, whether more than one text has them."""
+    keys = [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in asked.column("keys").to_pylist()]
+    sizes = [len(x) for x in keys]
+    bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(asked.column("several").to_pylist(), sizes)]
+    _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    shared = (np.bincount(inverse, 1 + np.concatenate(bits)) > 1)[inverse]
+    own = [shared[end - size : end] for end, size in zip(np.cumsum(sizes), sizes)]
+    packed, found = pa.array([np.packbits(x).tobytes() for x in own], pa.binary()), pa.array([int(x.sum()) for x in own], pa.int64())
+    columns = [asked.column("batch"), asked.column("part"), packed, pa.array(sizes, pa.int64()), found]
+    return pa.table(columns, names=["batch", "part", "shared", "amount", "found"])
+
+
+def _strings(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each batch's different strings under shared keys by shard, with the smallest document that has them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, batch in _each(batches):
+            batch.share(columns["answers"][0].as_py())
+            holders = np.full(len(batch.strings), np.iinfo(np.int64).max)
+            np.minimum.at(holders, batch.which, batch.holders)
+            block = np.zeros(len(batch.strings), np.int64)
+            block[batch.which] = _scaled(batch.keys, blocks)
+            sizes = np.array([len(x) for x in batch.strings], np.uint32)
+            for a, b in _pieces(block // BLOCKS_TOGETHER):
+                packed = [pack((block[a:b] % BLOCKS_TOGETHER).astype(np.uint8)), pack(sizes[a:b]), pack(holders[a:b])]
+                packed.append(zstandard.compress(b"".join(batch.strings[a:b])))
+                row = [batch.number, int(block[a]) // BLOCKS_TOGETHER, *packed]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x]) for x in row], names=["batch", "shard", "blocks", "sizes", "holders", "strings"]
+                )
+
+    return run
+
+
+def _shard(sent: pa.Table) -> pa.Table:
+    """For each batch's strings, the places in them where the smallest holder changes, and to which."""
+    numbers: dict[bytes, int] = {}
+    which, holders, blocks = [], [], []
+    for row in sent.select(["blocks", "sizes", "holders", "strings"]).to_pylist():
+        ends = np.cumsum(unpack(row["sizes"], np.uint32), dtype=np.int64).tolist()
+        data = zstandard.decompress(row["strings"])
+        which.append(np.array([numbers.setdefault(data[a:b], len(numbers)) for a, b in zip([0, *ends], ends)]))
+        holders.append(unpack(row["holders"], np.int64))
+        blocks.append(unpack(row["blocks"], np.uint8))
+    strings, every = list(numbers), np.concatenate(which)
+    least = np.full(len(strings), np.iinfo(np.int64).max)
+    np.minimum.at(least, every, np.concatenate(holders))
+    block = np.zeros(len(strings), np.int64)
+    block[every] = np.concatenate(blocks)
+    found = [np.zeros(0, np.int64)] * len(strings)
+    for number in np.unique(block):
+        chosen = np.flatnonzero(block == number).tolist()
+        for i, own in zip(chosen, first_holders([strings[i] for i in chosen], least[chosen])):
+            found[i] = own
+    sizes = np.array([len(x) for x in found])
+    firsts = np.cumsum(sizes) - sizes
+    flat = np.concatenate(found)
+    changed = np.concatenate(([True], flat[1:] != flat[:-1]))
     changed[firsts] = True
-    offsets = pa.array(np.concatenate(([0], np.cumsum(changed)[ends - 1])), pa.int32())
-    places = (np.arange(len(flat)) - np.repeat(firsts, sizes))[changed]
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (places, flat[changed])]
-    return pa.table([group.column("key"), group.column("own"), *lists], names=["key", "own", "places", "holders"])
+    places = (np.arange(len(flat)) - np.repeat(firsts, sizes))[changed].astype(np.uint32)
+    changes, flat = np.add.reduceat(changed, firsts, dtype=np.int64), flat[changed]
+    firsts = np.cumsum(changes) - changes
+    rows = []
+    for own in which:
+        listed = _listed(firsts, changes, own)
+        rows.append((pack(changes[own].astype(np.uint32)), pack(places[listed]), pack(flat[listed])))
+    columns = [sent.column("batch"), sent.column("shard"), *(pa.array(x, pa.binary()) for x in zip(*rows))]
+    return pa.table(columns, names=["batch", "shard", "changes", "places", "holders"])
+
+
+def _removed(batch: _Batch, held: list[dict]) -> np.ndarray:
+    """Which bytes of a batch lie in a string that an earlier document has."""
+    held = sorted(held, key=lambda x: x["shard"])
+    column = lambda name, kind: np.concatenate([np.zeros(0, kind), *(unpack(x[name], kind) for x in held)]).astype(np.int64)
+    changes, places, holders = column("changes", np.uint32), column("places", np.uint32), column("holders", np.int64)
+    firsts = np.cumsum(changes) - changes
+    until = np.append(places[1:], 0)
+    until[firsts + changes - 1] = np.iinfo(np.int64).max  # the last holder's part goes on to the end of the run
+    listed = _listed(firsts, changes, batch.which)
+    run = np.repeat(np.arange(len(batch.which)), changes[batch.which])
+    earlier = holders[listed] < batch.holders[run]
+    listed, run = listed[earlier], run[earlier]
+    begins = batch.starts[run] + places[listed]
+    ends = np.minimum(until[listed], (batch.ends - batch.starts)[run]) + batch.starts[run] + LENGTH - 1
+    edges = np.zeros(len(batch.data) + 1, np.int32)
+    np.add.at(edges, begins, 1)
+    np.add.at(edges, ends, -1)
+    return np.cumsum(edges, dtype=np.int32)[:-1] > 0
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        runs = (batch.column(name).to_pylist() for name in ("begins", "ends"))
-        for text, begins, ends in zip(each_text(batch), *runs):
-            data = np.frombuffer(text.encode(), np.uint8)
-            edges = np.zeros(len(data) + 1, np.int64)
-            np.add.at(edges, np.array(begins or [], np.int64), 1)
-            np.add.at(edges, np.array(ends or [], np.int64) + LENGTH - 1, -1)
-            gone = np.cumsum(edges)[:-1] > 0
-            spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
-            out.append((len(data), int(gone.sum()), int(spans), data[~gone].tobytes()))
-        sizes, removed, spans, kept = zip(*out) if out else [()] * 4
+    for columns, batch in _each(batches):
+        batch.share(columns["answers"][0].as_py())
+        gone = _removed(batch, columns["held"][0].as_py() or [])
+        begun = gone & ~np.concatenate(([False], gone[:-1]))
+        removed, spans = (np.add.reduceat(x, batch.firsts, dtype=np.int64) for x in (gone, begun))
+        texts = zip(batch.firsts.tolist(), (batch.firsts + batch.sizes).tolist())
+        kept = [batch.data[a:b][~gone[a:b]].tobytes() for a, b in texts]
         digests = [hashlib.sha256(x).hexdigest() for x in kept]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(digests, pa.string()), pa.array(kept, pa.binary())],
+            [columns["ids"].flatten(), *map(pa.array, (batch.sizes, removed, spans)), pa.array(digests), pa.array(kept, pa.binary())],
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
         )
 
@@ -165,37 +339,28 @@ def remove_repeated_passages(docs: DataFrame, shard_bytes: int = BLOCK_BYTES) ->
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "repeated-passages")
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
-    named = rows.where(F.col("doc_id").isNotNull()).select("row", F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    keys = named.select("row", "doc_id", "text").mapInArrow(_keys, "row bigint, doc_id bigint, key bigint")
-    spread = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = keys.join(spread.where("low < high").select("key"), "key", "left_semi")
-    wanted = shared.groupBy("row").agg(F.collect_set("key").alias("keys"))
-    strings = named.join(wanted, "row").mapInArrow(
-        _strings, "row bigint, doc_id bigint, key bigint, start bigint, string binary"
-    )
-    # From here on, a string goes by its gram's hash and its own; its bytes travel once, to its shard.
-    strings.withColumn("own", F.xxhash64("string")).write.option("compression", "zstd").parquet(f"{folder}/strings")
-    strings = spark.read.parquet(f"{folder}/strings")
-    distinct = strings.groupBy("key", "own").agg(F.min("doc_id").alias("holder"), F.first("string").alias("string"))
-    total = strings.agg(F.coalesce(F.sum(F.octet_length("string")), F.lit(0))).first()[0]
-    shard = F.pmod(F.xxhash64("key"), F.lit(1 + total // shard_bytes))
-    held = distinct.groupBy(shard.alias("shard")).applyInArrow(
-        _shard, "key bigint, own bigint, places array<bigint>, holders array<bigint>"
-    )
-    # Where runs of strings that an earlier document holds begin, and the places just after their last starts.
-    is_earlier = lambda i: F.coalesce(F.get("holders", i) < F.col("doc_id"), F.lit(False))
-    changes = F.sequence(F.lit(0), F.size("holders") - 1)
-    begins = F.filter(changes, lambda i: is_earlier(i) & ~is_earlier(i - 1))
-    ends = F.filter(changes, lambda i: ~is_earlier(i) & is_earlier(i - 1))
-    shifted = lambda found: F.transform(found, lambda i: F.get("places", i) + F.col("start"))
-    # A string's first holder keeps it all, unless parts of it stand in other strings of earlier documents.
-    later = strings.drop("string").join(held, ["key", "own"]).where(F.array_min("holders") < F.col("doc_id"))
-    runs = later.select("row", shifted(begins).alias("begins"), shifted(ends).alias("ends"))
-    runs = runs.where(F.size("begins") > 0).groupBy("row")
-    runs = runs.agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("begins", "ends")])
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.join(runs, "row", "left").select("doc_id", "text", "begins", "ends").mapInArrow(
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", F.col("doc_id").cast("bigint").alias("holder"), F.coalesce("text", F.lit("")).alias("text"))
+    made = rows.mapInArrow(_batches, f"ids array<{kind}>, {_BATCH}").withColumn("batch", F.monotonically_increasing_id())
+    # Few batches to a row group, so that readers hold few at a time.
+    made.write.option("compression", "zstd").option("parquet.block.row.count.limit", 2).parquet(f"{folder}/batches")
+    batches = spark.read.parquet(f"{folder}/batches")
+    size = batches.agg(F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b)), F.lit(0))).first()[0]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(2 * tasks, size // COMPARED_BYTES)
+    asked = batches.drop("ids").mapInArrow(_keys(parts), _ASKED)
+    asked.groupBy("part").applyInArrow(_shared, _SHARED).write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    # A string with its neighbours under the same key takes about LENGTH and half as many bytes.
+    strings = shared.agg(F.coalesce(F.sum("found"), F.lit(0))).first()[0]
+    blocks = 1 + strings * LENGTH * 3 // 2 // shard_bytes
+    answers = shared.groupBy("batch").agg(F.collect_list(F.struct("part", "shared", "amount")).alias("answers"))
+    # Both uses of this join read the same two shuffles.
+    known = batches.join(answers, "batch", "left")
+    # A named number of tasks is kept: packed strings look too small for the work that they make.
+    sent = known.drop("ids").mapInArrow(_strings(blocks), _SENT).repartition(tasks, "shard")
+    held = sent.groupBy("shard").applyInArrow(_shard, _HELD)
+    held = held.groupBy("batch").agg(F.collect_list(F.struct("shard", "changes", "places", "holders")).alias("held"))
+    return known.join(held, "batch", "left").mapInArrow(
         _kept, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     )

@@ -26,10 +26,11 @@ from nextword.llm.line_duplicates import remove_repeated_lines
 from nextword.llm.near_duplicates import fingerprint, near_duplicate_groups, near_fingerprints
 from nextword.llm.packing import pack_documents
 from nextword.llm.quality import judge_quality
-from nextword.llm.repeated_passages import LENGTH, first_holders, remove_repeated_passages
+from nextword.llm.repeated_passages import LENGTH, filed_strings, first_holders, remove_repeated_passages
 from nextword.llm.suffix_arrays import STOP, suffix_array
 from nextword.llm.token_counts import TokenCounter, count_tokens
 from nextword.llm.toxicity import score_toxicity, train_weights
+from nextword.session import shared_root
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, component_id string, row string"
 SPACES = " \t\n\x0b\f\r"
@@ -187,6 +188,28 @@ def test_repeated_passages_equal_brute_force(docs, rows):
         assert (row.n_bytes, row.n_removed, row.n_spans, row.kept_sha256) == expected
 
 
+def test_strings_of_several_texts_are_filed_by_their_bytes_alone(monkeypatch):
+    monkeypatch.setattr("nextword.llm.repeated_passages.HASHED_AT_ONCE", 97)
+    texts = [_prose(i % 4, 30).encode()[i:] for i in range(9)] + [b"", b"short", b"x" * LENGTH]
+    sizes = np.array([len(text) for text in texts])
+    firsts = np.cumsum(sizes + 1) - sizes - 1
+    data = b"".join(text + bytes([STOP]) for text in texts)
+    filed, places = {}, []
+    for key, start, end, text in zip(*filed_strings(np.frombuffer(data, np.uint8), firsts, sizes)):
+        for place in range(start, end):
+            assert filed.setdefault(data[place : place + LENGTH], key) == key
+            places.append((text, place - firsts[text]))
+    assert sorted(places) == [(i, at) for i, text in enumerate(texts) for at in range(len(text) - LENGTH + 1)]
+
+
+def test_repeated_passages_keep_less_on_disk_than_the_texts_take(spark):
+    made = spark.createDataFrame([(i, _prose(i // 2, 3000)) for i in range(60)], "doc_id bigint, text string").cache()
+    size = sum(row.n_bytes for row in remove_repeated_passages(made).select("n_bytes").collect())
+    folders = os.path.join(shared_root(spark).removeprefix("file:"), "jobs")
+    newest = max((os.path.join(folders, x) for x in os.listdir(folders) if x.startswith("repeated-passages")), key=os.path.getmtime)
+    assert 0 < sum(os.path.getsize(os.path.join(top, x)) for top, _, names in os.walk(newest) for x in names) < size
+
+
 def test_suffix_array_and_blocks_merged_by_search(monkeypatch):
     data = np.frombuffer(b"".join(_prose(i % 3, 30).encode() + bytes([STOP]) for i in range(5)), np.uint8)
     order, rank = suffix_array(data)
