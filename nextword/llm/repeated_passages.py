@@ -77,7 +77,8 @@ def filed_strings(data: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, lengt
         cut = np.concatenate(([True], chosen[1:] != chosen[:-1]))
         cut[borders[slice(*np.searchsorted(borders, (low, low + len(cut))))] - low] = True
         starts = np.flatnonzero(cut)
-        found.append((keys[starts] >> _UNUSED_BITS, starts + low, np.append(starts[1:], len(cut)) + low))
+        # The smallest hashes crowd at the low end; mixed once more, they fill the range of keys evenly.
+        found.append((keys[starts] * _MULTIPLIERS[1] >> _UNUSED_BITS, starts + low, np.append(starts[1:], len(cut)) + low))
     if not found:
         return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     keys, starts, ends = (np.concatenate(x) for x in zip(*found))
