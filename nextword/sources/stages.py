@@ -66,18 +66,15 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select("line").write.text(path)
 
 
-def write_single_file(lines: DataFrame, order: Sequence[Column], path: str) -> None:
-    """Write ``lines`` in ``order`` as exactly one text file in the folder ``path``.
+def write_single_file(model: DataFrame, order: Sequence[Column], path: str) -> None:
+    """Write the text lines of ``model`` in ``order`` as exactly one text file in the folder ``path``.
 
     One task sorts and writes all rows. Joining partitions that were sorted before would not do: Spark
-    promises no order among those that one task reads.
+    promises no order among those that one task reads. Lines are made after sorting, as each repeats its row's words
+    and would nearly double what the task holds.
     """
-    lines.repartition(1).sortWithinPartitions(*order).select("line").write.text(path)
-
-
-def model_lines_in_order(model: DataFrame) -> DataFrame:
-    """Model rows with their text line, keeping the order columns."""
-    return model.select("w1", "w2", "w3", "probability", scored_line().alias("line"))
+    rows = model.select("w1", "w2", "w3", "probability")
+    scored_lines(rows.repartition(1).sortWithinPartitions(*order)).write.text(path)
 
 
 def write_model_text(model: DataFrame, path: str, single_file: bool = True) -> None:
@@ -88,11 +85,10 @@ def write_model_text(model: DataFrame, path: str, single_file: bool = True) -> N
     """
     from nextword.operators.ranking import model_order
 
-    lines = model_lines_in_order(model)
     if single_file:
-        write_single_file(lines, model_order(), path)
+        write_single_file(model, model_order(), path)
     else:
-        lines.orderBy(*model_order()).select("line").write.text(path)
+        scored_lines(model.orderBy(*model_order())).write.text(path)
 
 
 def write_stage_text(df: DataFrame, path: str, stage: str) -> None:
