@@ -23,6 +23,8 @@ _SEPARATORS = r"[ \t\n\f\r]+"
 KEY_STRIDE = 1_000_000  # positions per document in the record key
 #: Trigrams of documents with about so many words in all are counted together.
 WORDS_AT_ONCE = 500_000
+#: Texts of about so many bytes in all go to one task, which holds their distinct trigrams in memory when it adds them up.
+BYTES_PER_TASK = 16_000_000
 
 
 def document_words(text: Column) -> Column:
@@ -64,11 +66,21 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield _counted_trigrams(batch.slice(start, end - start))
 
 
+def _dealt(documents: DataFrame) -> DataFrame:
+    """``documents`` dealt out by ``doc_id`` to as many tasks as their texts need, however large the corpus is.
+
+    Spark would merge parts by their compressed size. The trigrams of such a part take many times that and spill.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(-(-size // BYTES_PER_TASK), documents.sparkSession.sparkContext.defaultParallelism)
+    return documents.repartition(tasks, "doc_id")
+
+
 def documents_to_records(documents: DataFrame) -> DataFrame:
     """``(record_id, w1, w2, w3, occurrences)`` per document and distinct trigram."""
     # A document's trigrams are counted where its text is. As rows of their own, grouped over all documents
     # of a task, they take many times the space of the texts and spill to disk.
-    texts = documents.where(F.col("text").isNotNull()).groupBy("doc_id").agg(F.collect_list("text").alias("texts"))
+    texts = _dealt(documents.where(F.col("text").isNotNull())).groupBy("doc_id").agg(F.collect_list("text").alias("texts"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     grouped = texts.select("doc_id", F.transform("texts", document_words).alias("texts")).mapInArrow(
         _count_trigrams, f"doc_id {kind}, w1 string, w2 string, w3 string, occurrences bigint, first_pos bigint"

@@ -36,3 +36,12 @@ def test_documents_are_counted_in_parts_of_bounded_size(monkeypatch):
     assert len(parts) > 1
     rows = [(r["doc_id"], r["w1"] + r["w2"] + r["w3"], r["occurrences"], r["first_pos"]) for part in parts for r in part.to_pylist()]
     assert sorted(rows) == [(1, "abc", 1, 0), (1, "bcd", 1, 1), (2, "abc", 1, 0), (4, "abc", 2, 0), (4, "bca", 1, 1), (4, "cab", 1, 2)]
+
+
+def test_texts_go_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(source, "BYTES_PER_TASK", 1_000)
+    for count in (100, 400):
+        docs = spark.createDataFrame([(i, "one two three four " * 10) for i in range(count)], "doc_id bigint, text string")
+        records = source.documents_to_records(docs)
+        assert records.rdd.getNumPartitions() == count * 190 // 1_000
+        assert records.count() == 4 * count
